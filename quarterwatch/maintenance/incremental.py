@@ -1,0 +1,88 @@
+"""Following new, late and revised observations by recomputing only the series they belong to.
+
+Every step is idempotent and finds its work in the arriving rows, never in what an earlier step
+changed. After a stop at any point, applying the same rows again completes the update.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarterwatch.operators.scoring import is_event
+from quarterwatch.plans import silver, statistical
+from quarterwatch.plans.silver import OBSERVATION_KEY
+from quarterwatch.sources.tables import KeyedTable
+
+
+class ObservationStore:
+    """The current observations with their release times, so that an old release arriving late loses."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.table = KeyedTable(spark, path, ["series_id"], buckets)
+
+    def absorb(self, raw: DataFrame) -> None:
+        self.table.fold_in(silver.readable_observations(raw), silver.current_observations, keys=series_in(raw))
+
+
+class SeriesView:
+    """A stored result whose rows for a series depend only on that series' observations."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        derive: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+    ):
+        self.store = ObservationStore(spark, f"{root}/observations", buckets)
+        self.table = KeyedTable(spark, f"{root}/{name}", ["series_id"], buckets)
+        self._derive = derive
+
+    def update(self, raw: DataFrame) -> None:
+        """Take in raw rows, and derive the rows of the series that received any anew."""
+        self.store.absorb(raw)
+        touched = series_in(raw)
+        self.table.replace_keys(touched, self._derive(_rows_of(self.store.table, touched)))
+
+
+class StoredScores(SeriesView):
+    """Anomaly scores that follow the observations. A revised quarter also regrades those after it."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        super().__init__(spark, root, "anomaly_scores", statistical.anomaly_scores, buckets)
+
+    def rescore(self, raw: DataFrame) -> DataFrame:
+        """Update the scores, and return the events that this raised, withdrew or regraded."""
+        touched = series_in(raw)
+        before = _rows_of(self.table, touched) if self.table.exists() else None
+        self.update(raw)
+        after = _rows_of(self.table, touched)
+        return severity_changes(after.where(F.lit(False)) if before is None else before, after)
+
+
+def series_in(raw: DataFrame) -> DataFrame:
+    """The series that raw rows name, found without parsing any other cell."""
+    return raw.where("series_id IS NOT NULL").select(F.trim("series_id").alias("series_id")).distinct()
+
+
+def severity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys whose severity differs and that are an event on either side. Keys never disappear."""
+    old = before.select(*OBSERVATION_KEY, F.col("severity").alias("old_severity"))
+    new = after.select(*OBSERVATION_KEY, F.col("severity").alias("new_severity"))
+    was_event, is_event_now = is_event("old_severity"), is_event("new_severity")
+    return (
+        new.join(old, list(OBSERVATION_KEY), "left")
+        .where(F.expr("old_severity IS DISTINCT FROM new_severity") & (was_event | is_event_now))
+        .select(
+            *OBSERVATION_KEY,
+            "old_severity",
+            "new_severity",
+            F.when(~was_event, "RAISED").when(~is_event_now, "WITHDRAWN").otherwise("REGRADED").alias("change"),
+        )
+    )
+
+
+def _rows_of(table: KeyedTable, series: DataFrame) -> DataFrame:
+    return table.read_near(series).join(series, "series_id", "left_semi")
