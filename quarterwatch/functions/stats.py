@@ -43,18 +43,15 @@ def direction_of(change: str) -> Column:
 
 
 def mean_of(values: Sequence[str], count: str) -> Column:
-    return ratio(_sum(values), count)
+    return F.expr(f"{values[0]} + try_divide({' + '.join(_offsets(values))}, {count})")
 
 
 def stddev_of(values: Sequence[str], count: str) -> Column:
-    """The sample standard deviation; null for fewer than two values.
-
-    Measuring from the first value keeps precision at any level and gives exactly 0 for equal values.
-    """
-    offsets = [f"({value} - {values[0]})" for value in values[1:]]
-    squares = _sum([f"{offset} * {offset}" for offset in offsets])
-    variance = f"({squares} - power({_sum(offsets)}, 2) / {count}) / ({count} - 1)"
-    return F.expr(f"CASE WHEN {count} > 1 THEN sqrt(greatest({variance}, 0D)) END")
+    """The sample standard deviation; null for fewer than two values."""
+    offsets = _offsets(values)
+    total, squares = " + ".join(offsets), " + ".join(f"{offset} * {offset}" for offset in offsets)
+    spread = f"abs({squares} - power({total}, 2) / greatest({count}, 1))"
+    return F.expr(f"sqrt(try_divide({spread}, greatest({count} - 1, 0)))")
 
 
 def in_ascending_order(values: Sequence[str]) -> Column:
@@ -68,5 +65,10 @@ def quantile_of(ascending: str, count: str, share: float) -> Column:
     return F.expr(f"get({ascending}, int(ceil({share!r}D * {count})) - 1)")
 
 
-def _sum(terms: Sequence[str]) -> str:
-    return "(" + (" + ".join(f"coalesce({term}, 0D)" for term in terms) or "0D") + ")"
+def _offsets(values: Sequence[str]) -> list[str]:
+    """Each value's distance from the first, and 0 for a missing one.
+
+    Sums of these keep their precision at any level, and are exactly 0 for equal values. Free of
+    nulls and branches, they also keep the generated method small enough for the JVM to compile.
+    """
+    return [f"coalesce({value} - {values[0]}, 0D)" for value in values[1:]] or ["0D"]

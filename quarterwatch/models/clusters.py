@@ -28,7 +28,8 @@ def movement_shares(observations: DataFrame, min_quarters: int = 8) -> DataFrame
 def cluster_series(shares: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add each series' k-means ``cluster`` and its ``distance`` from the mean of that cluster's members."""
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(materialize(shares))
-    if points.isEmpty():
+    # k-means cannot be fitted to a single distinct point.
+    if points.select(*SHARES).distinct().limit(2).count() < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points).transform(points)

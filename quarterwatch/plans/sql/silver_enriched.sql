@@ -4,5 +4,5 @@ SELECT o.* EXCLUDE (period_type),
 FROM silver_observations o
 LEFT JOIN silver_series s ON s.series_id = o.series_id
 LEFT JOIN (
-    SELECT * FROM silver_population QUALIFY row_number() OVER (PARTITION BY year ORDER BY nation_id NULLS LAST) = 1
+    SELECT year, list(population ORDER BY nation_id NULLS LAST)[1] AS population FROM silver_population GROUP BY year
 ) p ON p.year = o.year

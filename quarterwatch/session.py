@@ -76,6 +76,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list folders with a few tasks per core, instead of one task for each directory."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks or buckets suit these rows: one per core at least, and more as the data grows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.plans.bronze import DATA_FILE
-from quarterwatch.session import scratch_folder
+from quarterwatch.session import batched_listing, scratch_folder
 from quarterwatch.sources.filesystem import Location
 from quarterwatch.sources.landing import land_responses
 from quarterwatch.sources.raw_tables import read_table
@@ -29,7 +29,8 @@ def stream_bronze_files(
     dealt = files.withColumn("delivery", F.pmod(F.xxhash64("source_url"), F.lit(deliveries)))
     for delivery in range(deliveries):
         land_responses(dealt.where(F.col("delivery") == delivery), f"{job.root}/inbox")
-        job.start(f"{job.root}/inbox").awaitTermination()
+        with batched_listing(spark):
+            job.start(f"{job.root}/inbox").awaitTermination()
     return job.result()
 
 
