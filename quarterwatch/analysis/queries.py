@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.analysis import incidents, questions, seasons, sectors, sketches, vintages
+from quarterwatch.analysis import incidents, levels, questions, seasons, sectors, sketches, vintages
 from quarterwatch.functions.cells import is_finite
 from quarterwatch.operators import history, scoring
 from quarterwatch.plans import queries as layers
@@ -44,6 +44,12 @@ def series_period_population(
     return questions.period_across_years(layers.fact_observations(spark, data_dir), series_id, period)
 
 
+def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2019) -> DataFrame:
+    """All index series on one base year, so that their levels can be compared."""
+    observations = layers.silver_observations(spark, data_dir)
+    return levels.rebase_indexes(observations, _series_codes(spark, data_dir), base_year)
+
+
 def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes on the quarter and the year before by the calendar, null where that quarter is missing."""
     values = layers.silver_observations(spark, data_dir).select(*silver.OBSERVATION_KEY, "value")
@@ -87,6 +93,11 @@ def revision_history(spark: SparkSession, data_dir: str, output: str | None = No
     return publish(vintages.versions(_readable(spark, data_dir)), path)
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each series is revised, which tells how much to trust an alert on a fresh figure."""
+    return vintages.revision_tendencies(vintages.versions(_readable(spark, data_dir)))
+
+
 def observations_as_of(
     spark: SparkSession, data_dir: str, output: str | None = None, days: Sequence[date] = REPORT_DAYS
 ) -> DataFrame:

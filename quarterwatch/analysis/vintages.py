@@ -22,17 +22,16 @@ from quarterwatch.sources.tables import PartitionedTable
 _GRADING_DEPTH = 8
 
 
-def released_values(readable: DataFrame) -> DataFrame:
-    """The value of each figure in each dated release; the greatest where files disagree."""
-    dated = readable.where("released_at IS NOT NULL")
-    return dated.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max("value").alias("value"))
-
-
 def versions(readable: DataFrame) -> DataFrame:
-    """Each value that a figure has had, numbered, with the time during which it held."""
+    """Each value that a figure has had, numbered, with the time during which it held.
+
+    Where the files of one release disagree, the greatest value counts.
+    """
     by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
     return (
-        released_values(readable)
+        readable.where("released_at IS NOT NULL")
+        .groupBy(*OBSERVATION_KEY, "released_at")
+        .agg(F.max("value").alias("value"))
         .withColumn("earlier", F.lag("value").over(by_release))
         .where("value IS DISTINCT FROM earlier")
         .select(
@@ -46,6 +45,22 @@ def versions(readable: DataFrame) -> DataFrame:
     )
 
 
+def revision_tendencies(history: DataFrame) -> DataFrame:
+    """Per series, how many figures of a table of ``versions`` were revised, how far and in which direction."""
+    figures = history.groupBy(*OBSERVATION_KEY).agg(
+        F.expr("max(version) - 1 AS revisions"),
+        F.expr("IF(max(version) > 1, max_by(value, version) - min_by(value, version), NULL) AS net"),
+    )
+    return figures.groupBy("series_id").agg(
+        F.count("*").alias("figure_count"),
+        F.count("net").alias("revised_count"),
+        F.max("revisions").alias("most_revisions"),
+        F.avg("net").alias("mean_revision"),
+        F.expr("avg(abs(net)) AS mean_abs_revision"),
+        F.expr("avg(int(net > 0)) AS upward_share"),
+    )
+
+
 def known_on(readable: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each ``as_of`` day, the clean observations from the rows loaded before it. One shuffle serves all days."""
     days = sorted(set(days))
@@ -86,10 +101,9 @@ def grades_at_first_release(readable: DataFrame) -> DataFrame:
     )
     members = _with_vintages(graded_today.where("first_released_at IS NOT NULL"))
     as_published = (
-        members.join(released_values(quarters), list(OBSERVATION_KEY))
-        .where("released_at <= vintage")
-        .groupBy(*members.columns)
-        .agg(F.max_by("value", "released_at").alias("value"))
+        members.join(versions(quarters), list(OBSERVATION_KEY))
+        .where("valid_from <= vintage AND (valid_to IS NULL OR vintage < valid_to)")
+        .select(*members.columns, "value")
     )
     history = with_history(as_published, ["series_id", "vintage"], ["year", "period"], "value", scoring.HISTORY_DEPTH)
     return scoring.score_history(history.where("vintage = first_released_at")).select(

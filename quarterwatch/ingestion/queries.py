@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterwatch.ingestion import changes, files, listing, monitoring, population
 from quarterwatch.ingestion.audit import AuditLog
+from quarterwatch.ingestion.sites import RecordedSite
 from quarterwatch.session import scratch_folder
 from quarterwatch.sources.landing import FILES_FOLDER, POPULATION_FOLDER, landed_size, landing_path
 from quarterwatch.sources.raw_tables import RawTables, read_table
@@ -36,6 +37,11 @@ def download_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.decide_by_directory(pages, file_change_status(spark, data_dir))
 
 
+def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that the publisher has taken down, but whose landed copies still feed the bronze layer."""
+    return changes.no_longer_listed(listing_manifest(spark, data_dir), read_table(spark, data_dir, "ingestion_log"))
+
+
 def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every past ingestion run."""
     return monitoring.summarize_runs(read_table(spark, data_dir, "ingestion_log"))
@@ -57,9 +63,9 @@ def retry_queue(spark: SparkSession, data_dir: str, output: str | None = None) -
 def ingest_source_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the new and changed files of every directory, and return the attempts added to the audit table."""
     output = output or scratch_folder(spark, "ingestion")
-    pages, responses, audit, raw_folder = _open_site(spark, data_dir, output)
-    run = files.ingest_files(pages, responses, audit, raw_folder)
-    files.report_run(run, pages, f"{output}/run_report")
+    site, audit, raw_folder = _open_site(spark, data_dir, output)
+    run = files.ingest_files(site, audit, raw_folder)
+    files.report_run(run, site.pages, f"{output}/run_report")
     return audit.read().where(F.col("ingestion_run_id") == run.run_id)
 
 
@@ -69,10 +75,10 @@ def ingest_restart(spark: SparkSession, data_dir: str, output: str | None = None
     For each listed file, reports how the last two runs classed it, the audit rows that all three
     added, and the size of its landed copy.
     """
-    pages, responses, audit, raw_folder = _open_site(spark, data_dir, output or scratch_folder(spark, "ingestion"))
-    stopped = files.land_changed_files(pages, responses, audit, raw_folder)
-    restart = files.ingest_files(pages, responses, audit, raw_folder)
-    rerun = files.ingest_files(pages, responses, audit, raw_folder)
+    site, audit, raw_folder = _open_site(spark, data_dir, output or scratch_folder(spark, "ingestion"))
+    stopped = files.land_changed_files(site, audit, raw_folder)
+    restart = files.ingest_files(site, audit, raw_folder)
+    rerun = files.ingest_files(site, audit, raw_folder)
 
     added = audit.read().where(F.col("ingestion_run_id").isin(stopped.run_id, restart.run_id, rerun.run_id))
     return (
@@ -94,8 +100,8 @@ def ingest_population(spark: SparkSession, data_dir: str, output: str | None = N
     return population.save_newest_document(read_table(spark, data_dir, "population_responses"), folder)
 
 
-def _open_site(spark: SparkSession, data_dir: str, output: str) -> tuple[DataFrame, DataFrame, AuditLog, str]:
+def _open_site(spark: SparkSession, data_dir: str, output: str) -> tuple[RecordedSite, AuditLog, str]:
     raw = RawTables(spark, data_dir)
     audit = AuditLog(spark, f"{output}/ingestion_log")
     audit.create(history=raw["ingestion_log"])
-    return raw["listing_pages"], raw["file_responses"], audit, f"{output}/raw/{FILES_FOLDER}"
+    return RecordedSite(raw["listing_pages"], raw["file_responses"]), audit, f"{output}/raw/{FILES_FOLDER}"

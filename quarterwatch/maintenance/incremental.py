@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from quarterwatch.operators.scoring import is_event
 from quarterwatch.plans import silver, statistical
 from quarterwatch.plans.silver import OBSERVATION_KEY
-from quarterwatch.sources.tables import KeyedTable
+from quarterwatch.session import cached
+from quarterwatch.sources.keyed_table import KeyedTable
 
 
 class ObservationStore:
@@ -43,8 +44,8 @@ class SeriesView:
     def update(self, raw: DataFrame) -> None:
         """Take in raw rows, and derive the rows of the series that received any anew."""
         self.store.absorb(raw)
-        touched = series_in(raw)
-        self.table.replace_keys(touched, self._derive(_rows_of(self.store.table, touched)))
+        with cached(series_in(raw)) as touched:
+            self.table.replace_keys(touched, self._derive(_rows_of(self.store.table, touched)))
 
 
 class StoredScores(SeriesView):

@@ -16,8 +16,8 @@ from quarterwatch.plans import bronze, silver
 from quarterwatch.plans.queries import silver_observations, silver_series
 from quarterwatch.session import scratch_folder, spread
 from quarterwatch.sources.delimited import select_cells, to_sheets
+from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.raw_tables import COLUMNS, OBSERVATION_CELLS, RawTables, conform, is_good_response
-from quarterwatch.sources.tables import KeyedTable
 
 
 def observations_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.session import materialize
-from quarterwatch.sources.tables import KeyedTable
+from quarterwatch.sources.keyed_table import KeyedTable
 
 
 def upsert(table: KeyedTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

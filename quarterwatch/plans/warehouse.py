@@ -147,7 +147,7 @@ class Warehouse:
 class DerivedTables:
     """All tables as plans over the raw tables, for when no warehouse has been written.
 
-    The ``shared`` tables are computed once, because several others are built from them.
+    The ``shared`` tables are computed once and bucketed by series, because several others are built from them.
     """
 
     def __init__(self, raw: Tables, shared: Iterable[str] = ()):
@@ -161,5 +161,5 @@ class DerivedTables:
         if name not in self._built:
             definition = DEFINITIONS[name]
             rows = definition.build(*(self[source] for source in definition.inputs))
-            self._built[name] = materialize(rows) if name in self._shared else rows
+            self._built[name] = materialize(rows, bucket_by="series_id") if name in self._shared else rows
         return self._built[name]

@@ -100,6 +100,13 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.missing_quarters(silver_observations(spark, data_dir))
 
 
+def declared_span_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose data ends early or runs past their metadata, which points to lost files or stale metadata."""
+    raw = RawTables(spark, data_dir)
+    observations = silver.readable_observations(raw["observations_raw"])
+    return integrity.span_mismatches(observations, silver.clean_series(raw["series_raw"]))
+
+
 def annual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published annual figure matches the mean of its four quarters."""
     return integrity.reconcile_annual_figures(silver_observations(spark, data_dir))

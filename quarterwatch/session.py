@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatch.sources import catalog
 from quarterwatch.sources.filesystem import Location
 
 SETTINGS = {
@@ -50,21 +51,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write Parquet to a folder that must not exist yet, and return the rows as written."""
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, where the loss of an executor cannot touch them.
 
-    The folder made for them is removed when the application ends.
+    They can be stored in partitions, to filter by, or else in buckets, to group and join by. The
+    folder made for them is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, "intermediate")
-    written = write_new(rows, folder, partition_by)
-    Location(rows.sparkSession, folder).remove_on_exit()
-    return written
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    bucketing = catalog.Bucketing(bucket_by, task_count(rows), [bucket_by]) if bucket_by else None
+    if bucketing:
+        catalog.write_bucketed(rows, folder, bucketing)
+    else:
+        rows.write.parquet(folder, partitionBy=partition_by)
+    Location(spark, folder).remove_on_exit()
+    return catalog.read_folder(spark, catalog.ParquetFolder(folder, rows.schema.toNullable(), bucketing))
 
 
 @contextmanager

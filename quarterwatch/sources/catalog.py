@@ -34,12 +34,14 @@ def sql_text(text: str) -> str:
 def write_bucketed(rows: DataFrame, path: str, bucketing: Bucketing) -> None:
     """Write one sorted file per bucket. Spark skips the shuffle for rows that are bucketed already."""
     spark = rows.sparkSession
+    # Computed measures hardly ever repeat, so building dictionaries of them is wasted work.
+    plain = {f"parquet.enable.dictionary#{column}": "false" for column, kind in rows.dtypes if kind == "double"}
     with _passing_table_name(spark) as name:
         (
             rows.repartition(bucketing.count, bucketing.column)
             .write.bucketBy(bucketing.count, bucketing.column)
             .sortBy(*bucketing.sort_by)
-            .saveAsTable(name, format="parquet", path=Location(spark, path).qualified)
+            .saveAsTable(name, format="parquet", path=Location(spark, path).qualified, **plain)
         )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.functions.cells import quoted, strip_white_space
+from quarterwatch.functions.cells import strip_white_space
 from quarterwatch.operators.groups import join_lookup
 from quarterwatch.session import materialize
 from quarterwatch.sources.landing import landed_url, scan_folder
@@ -66,10 +66,8 @@ def select_cells(
         .select(*keep, "_positions", F.explode_outer("lines").alias("_line"))
         .where("_line IS NOT NULL")
         .withColumn("_cells", F.split("_line", "\t"))
-        .selectExpr(
-            *keep,
-            *(f"nullif(get(_cells, int(_positions[{i}]) - 1), '') AS {quoted(name)}" for i, name in enumerate(names)),
-        )
+        .selectExpr(*keep, *(f"nullif(get(_cells, int(_positions[{place}]) - 1), '')" for place in range(len(names))))
+        .toDF(*keep, *names)
     )
 
 

@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -58,5 +61,8 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"Cannot move {self.qualified} to {target.qualified}")
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -1,0 +1,100 @@
+"""A table spread over hash buckets of its key, so that an update rewrites only the buckets it touches."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarterwatch.functions.cells import quoted
+from quarterwatch.session import BYTES_PER_TASK, MAX_TASKS, task_count
+from quarterwatch.sources.tables import PartitionedTable
+
+_BUCKET = "bucket"
+# Buckets may outgrow their size by this factor before the table is spread over more of them.
+_SLACK = 4
+
+
+class KeyedTable:
+    """It starts with ``buckets``, or as many as suit the first write, and takes more as it grows."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_by: Sequence[str],
+        buckets: int | None = None,
+        bucket_bytes: int = BYTES_PER_TASK,
+    ):
+        self.storage = PartitionedTable(spark, path, _BUCKET)
+        self._bucket_by = list(bucket_by)
+        self._first_count = buckets
+        self._bucket_bytes = bucket_bytes
+
+    def exists(self) -> bool:
+        return self.storage.exists()
+
+    def bucket_count(self) -> int:
+        return self.storage.version().properties["buckets"]
+
+    def read(self) -> DataFrame:
+        return self.storage.read().drop(_BUCKET)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets in which these keys fall."""
+        return self.storage.read(self._touched(keys, self.bucket_count())).drop(_BUCKET)
+
+    def create(self, rows: DataFrame) -> bool:
+        """Write the first contents unless the table exists, and say whether they were written."""
+        if self.exists():
+            return False
+        count = self._first_count or task_count(rows)
+        self._write(rows.repartition(count, *self._bucket_by), [], count)
+        return True
+
+    def fold_in(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
+    ) -> None:
+        """Merge rows in with ``combine``, an aggregation by key that can be applied to its own result.
+
+        ``keys`` can name the affected keys, or more than those, where that is cheaper than computing the rows.
+        """
+        arrivals = combine(rows)
+        if self.create(arrivals):
+            return
+        count = self.bucket_count()
+        if touched := self._touched(rows if keys is None else keys, count):
+            together = self.storage.read(touched).drop(_BUCKET).unionByName(arrivals)
+            self._update(combine(together.repartition(count, *self._bucket_by)), touched, count)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that match ``keys``, which must cover all new rows."""
+        if self.create(rows):
+            return
+        count = self.bucket_count()
+        if touched := self._touched(keys, count):
+            # Inside a struct, a null key matches a null key.
+            key = F.struct(*map(quoted, keys.columns)).alias("_key")
+            stored = self.storage.read(touched).select("*", key)
+            others = stored.join(keys.select(key), "_key", "left_anti").drop("_key", _BUCKET)
+            self._update(others.unionByName(rows).repartition(count, *self._bucket_by), touched, count)
+
+    def _update(self, clustered: DataFrame, touched: list[int], count: int) -> None:
+        """Replace the touched buckets. Their new size tells whether the whole table has outgrown its buckets."""
+        table_bytes = self._write(clustered, touched, count) / len(touched) * count
+        needed = math.ceil(table_bytes / self._bucket_bytes)
+        if needed > _SLACK * count and count < MAX_TASKS:
+            wider = min(needed, MAX_TASKS)
+            self._write(self.read().repartition(wider, *self._bucket_by), range(count), wider)
+
+    def _write(self, clustered: DataFrame, replaced: Sequence[int], count: int) -> int:
+        bucketed = clustered.withColumn(_BUCKET, self._bucket(count))
+        return self.storage.replace(bucketed, replaced, properties={"buckets": count})
+
+    def _bucket(self, count: int) -> Column:
+        """The hash that ``repartition`` uses, so that each task writes exactly one bucket."""
+        return F.pmod(F.hash(*self._bucket_by), F.lit(count))
+
+    def _touched(self, keys: DataFrame, count: int) -> list[int]:
+        """The numbers of the buckets that hold the keys: at most ``count`` integers."""
+        return [row[0] for row in keys.select(self._bucket(count)).distinct().collect()]

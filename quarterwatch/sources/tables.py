@@ -4,21 +4,22 @@ Overwriting a folder in place leaves it half empty when a job stops. Here Spark
 to a new folder, and a small pointer file in ``_versions`` then names the folders that make up the
 table. Readers follow the newest pointer. A table takes one writer at a time.
 
-Nothing is ever deleted, so running readers are safe. ``unused_folders`` lists what storage
-retention may expire.
+Replaced folders stay, so running readers are safe, and ``unused_folders`` lists them for storage
+retention to expire. Only a long-running writer removes any: its own, a day after replacing them.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterwatch.functions.cells import quoted
-from quarterwatch.session import task_count
 from quarterwatch.sources import catalog
 from quarterwatch.sources.filesystem import Location
 
@@ -37,6 +38,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -53,9 +57,13 @@ class _VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that have not been published."""
-        used = {folder.split("/")[0] for folders in self.version().folders.values() for folder in folders}
         written = [name for name in Location(self.spark, self.path).child_names() if name.startswith("data-")]
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        stored = {folder for name in written for folder in self._partition_folders(name).values() or [name]}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - self.version().all_folders())]
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        """The folder of each partition that one write has filled."""
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._at(folder).child_names() if "=" in name}
 
     def _published(self) -> Version:
         version = self.version()
@@ -124,9 +132,12 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 class PartitionedTable(_VersionedTable):
     """A table with separate folders for each value of one non-null integer or date column."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    def __init__(self, spark: SparkSession, path: str, column: str, retention: timedelta = timedelta(days=1)):
         super().__init__(spark, path)
         self.column = column
+        self._retention = retention
+        self._own_folders: set[str] = set()
+        self._own_replaced: deque[tuple[float, set[str]]] = deque()
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions without even listing the others."""
@@ -142,10 +153,11 @@ class PartitionedTable(_VersionedTable):
         partitions: Iterable,
         verify: Callable[[DataFrame], None] | None = None,
         properties: dict | None = None,
-    ) -> None:
+    ) -> int:
         """Drop the given partitions and add the rows, in one step. Other partitions are not touched.
 
         ``verify`` sees the rows as written, and can prevent their publication by raising.
+        Returns the number of bytes written.
         """
         base = self.version()
         folder = self._new_folder(base)
@@ -153,15 +165,17 @@ class PartitionedTable(_VersionedTable):
         rows.withColumn(_PARTITION_COPY, F.col(self.column)).write.parquet(
             f"{self.path}/{folder}", partitionBy=self.column
         )
-        written = {
-            name.partition("=")[2]: [f"{folder}/{name}"] for name in self._at(folder).child_names() if "=" in name
-        }
+        written = {value: [leaf] for value, leaf in self._partition_folders(folder).items()}
         if verify:
             verify(self._scan(schema, self._paths(written)))
         dropped = set(map(str, partitions))
         kept = {value: folders for value, folders in base.folders.items() if value not in dropped}
         merged = {value: kept.get(value, []) + written.get(value, []) for value in kept | written}
-        self._publish(Version(base.number + 1, schema, merged, properties or base.properties))
+        version = Version(base.number + 1, schema, merged, properties or base.properties)
+        self._publish(version)
+        self._own_folders.update(leaf for (leaf,) in written.values())
+        self._expire_own_folders(version)
+        return self._at(folder).total_bytes()
 
     def file_sizes(self) -> DataFrame:
         """One row per data file: its ``partition``, as text, and its size in ``bytes``."""
@@ -172,6 +186,15 @@ class PartitionedTable(_VersionedTable):
         files = self.spark.read.format("binaryFile").load(paths)
         return files.select(partition.alias("partition"), F.col("length").alias("bytes"))
 
+    def _expire_own_folders(self, current: Version) -> None:
+        """Remove what this object itself wrote, once it has been out of use for the retention time."""
+        replaced, now = self._own_folders - current.all_folders(), time.monotonic()
+        self._own_folders -= replaced
+        self._own_replaced.append((now, replaced))
+        while self._own_replaced and now - self._own_replaced[0][0] >= self._retention.total_seconds():
+            for folder in self._own_replaced.popleft()[1]:
+                self._at(folder).remove()
+
     def _paths(self, folders: dict[str, list[str]], partitions: Iterable | None = None) -> list[str]:
         values = folders if partitions is None else map(str, partitions)
         return [f"{self.path}/{folder}" for value in values for folder in folders.get(value, [])]
@@ -182,73 +205,3 @@ class PartitionedTable(_VersionedTable):
         for column in columns:
             stored.add(_PARTITION_COPY if column.name == self.column else column.name, column.dataType)
         return self.spark.read.schema(stored).parquet(*paths).toDF(*columns.names)
-
-
-class KeyedTable:
-    """A table spread over hash buckets of its key, so that an update rewrites only the buckets it touches.
-
-    The number of buckets is fixed by the first write: as given, or to suit the size of that write.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None):
-        self.storage = PartitionedTable(spark, path, "bucket")
-        self._bucket_by = list(bucket_by)
-        self._initial_buckets = buckets
-
-    def exists(self) -> bool:
-        return self.storage.exists()
-
-    def read(self) -> DataFrame:
-        return self.storage.read().drop("bucket")
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets in which these keys fall."""
-        return self.storage.read(self._touched(keys, self._bucket_count(keys))).drop("bucket")
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first contents, unless the table exists."""
-        if not self.exists():
-            count = self._bucket_count(rows)
-            self._write(rows.repartition(count, *self._bucket_by), [], count)
-
-    def fold_in(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
-    ) -> None:
-        """Merge rows in with ``combine``, an aggregation by key that can be applied to its own result.
-
-        ``keys`` can offer the rows' bucket columns, or more of them, at a lower cost than the rows do.
-        """
-        if not self.exists():
-            self.create(combine(rows))
-            return
-        count = self._bucket_count(rows)
-        if touched := self._touched(rows if keys is None else keys, count):
-            together = self.storage.read(touched).drop("bucket").unionByName(combine(rows))
-            self._write(combine(together.repartition(count, *self._bucket_by)), touched, count)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the stored rows that match ``keys``, which must cover all new rows."""
-        if not self.exists():
-            self.create(rows)
-            return
-        count = self._bucket_count(rows)
-        if touched := self._touched(keys, count):
-            key = F.struct(*map(quoted, keys.columns)).alias("_key")
-            stored = self.storage.read(touched).select("*", key)
-            others = stored.join(keys.select(key), "_key", "left_anti").drop("_key", "bucket")
-            self._write(others.unionByName(rows).repartition(count, *self._bucket_by), touched, count)
-
-    def _write(self, clustered: DataFrame, replaced: list[int], count: int) -> None:
-        bucketed = clustered.withColumn("bucket", self._bucket(count))
-        self.storage.replace(bucketed, replaced, properties={"buckets": count})
-
-    def _bucket_count(self, rows: DataFrame) -> int:
-        return self.storage.version().properties.get("buckets") or self._initial_buckets or task_count(rows)
-
-    def _bucket(self, count: int) -> Column:
-        """The hash that ``repartition`` uses, so that each task writes exactly one bucket."""
-        return F.pmod(F.hash(*self._bucket_by), F.lit(count))
-
-    def _touched(self, keys: DataFrame, count: int) -> list[int]:
-        """The numbers of the buckets that hold the keys: at most ``count`` integers."""
-        return [row[0] for row in keys.select(self._bucket(count)).distinct().collect()]

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quarterwatch.functions.instants import utc_hour, utc_month
 from quarterwatch.ingestion.listing import listed_files
 from quarterwatch.ingestion.monitoring import hourly_health
+from quarterwatch.maintenance.compaction import compact
 from quarterwatch.maintenance.incremental import ObservationStore, SeriesView
 from quarterwatch.operators import scoring
 from quarterwatch.operators.groups import with_group_totals
@@ -23,9 +24,10 @@ from quarterwatch.plans import bronze, gold, silver, statistical
 from quarterwatch.session import cached
 from quarterwatch.sources.delimited import select_cells, to_sheets
 from quarterwatch.sources.filesystem import Location
+from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.landing import watch_folder
 from quarterwatch.sources.raw_tables import OBSERVATION_CELLS, schema_of
-from quarterwatch.sources.tables import KeyedTable, PartitionedTable
+from quarterwatch.sources.tables import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -188,10 +190,11 @@ class ListingStream(TableStream):
 class IngestionHealthStream(TableStream):
     """Keeps hourly failure figures over the distinct rows of the audit stream.
 
-    Rows not seen before are appended to a table by month, and only their hours are counted again.
+    Rows not seen before are appended to a table by month, and the hours that a batch spans are counted again.
     """
 
     source = "ingestion_log"
+    appends_between_compactions = 100
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -214,6 +217,8 @@ class IngestionHealthStream(TableStream):
         self.seen.append(dated.distinct().subtract(known).hint("rebalance", "month"))
         with cached(hourly_health(self.seen.read(months).where(in_span))) as figures:
             self.hours.replace_keys(figures.select("hour_start"), figures)
+        if self.seen.version().number % self.appends_between_compactions == 0:
+            compact(self.seen)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -5,8 +5,8 @@ from quarterwatch.maintenance import compaction, queries
 from quarterwatch.maintenance.archive import ObservationArchive
 from quarterwatch.maintenance.incremental import SeriesView, StoredScores
 from quarterwatch.maintenance.upsert import upsert, with_actions
+from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.raw_tables import read_table
-from quarterwatch.sources.tables import KeyedTable
 from tests.compare import Sql, assert_same_rows
 from tests.rows import frame, lines, tuples
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quarterwatch.plans import bronze
 from quarterwatch.sources import delimited, landing
 from quarterwatch.sources.catalog import Bucketing
-from quarterwatch.sources.tables import KeyedTable, PartitionedTable, SnapshotTable
+from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.sources.tables import PartitionedTable, SnapshotTable
 from tests.rows import SITE, frame, plan_of, tuples
 
 
