@@ -28,7 +28,8 @@ def population_stats(
 ) -> DataFrame:
     """Mean and standard deviation of the yearly population. The years used are written as ``population_years``."""
     years = questions.population_years(layers.silver_population(spark, data_dir), first_year, last_year)
-    return questions.population_summary(publish(years, f"{output or scratch_folder(spark, 'analysis')}/population_years"))
+    path = f"{output or scratch_folder(spark, 'analysis')}/population_years"
+    return questions.population_summary(publish(years, path))
 
 
 def best_year_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""What was known when: the revisions of each figure, past states of the data, and real-time grades.
-
-Reprints are first reduced to one row per figure and release time, so the rows of a figure grow with
-the publication calendar and not with the number of files that carry it.
-"""
+"""What was known when: the revisions of each figure, past states of the data, and real-time grades."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,35 +9,31 @@ from pyspark.sql import functions as F
 from quarterwatch.functions.instants import is_before
 from quarterwatch.functions.periods import is_quarter
 from quarterwatch.operators import scoring
-from quarterwatch.operators.history import with_history
+from quarterwatch.operators.blocks import separate_hot_groups
+from quarterwatch.operators.history import back, with_history, with_long_history
+from quarterwatch.operators.ranking import with_rank
 from quarterwatch.plans import statistical
 from quarterwatch.plans.silver import OBSERVATION_KEY, OBSERVATION_RANKING
+from quarterwatch.session import materialize
 from quarterwatch.sources.tables import PartitionedTable
 
 # No signal of a grade looks further back than its eight-quarter baseline.
 _GRADING_DEPTH = 8
 
 
-def versions(readable: DataFrame) -> DataFrame:
+def versions(readable: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Each value that a figure has had, numbered, with the time during which it held.
 
     Where the files of one release disagree, the greatest value counts.
     """
-    by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
-    return (
-        readable.where("released_at IS NOT NULL")
-        .groupBy(*OBSERVATION_KEY, "released_at")
-        .agg(F.max("value").alias("value"))
-        .withColumn("earlier", F.lag("value").over(by_release))
-        .where("value IS DISTINCT FROM earlier")
-        .select(
-            *OBSERVATION_KEY,
-            F.row_number().over(by_release).alias("version"),
-            "value",
-            F.col("released_at").alias("valid_from"),
-            F.lead("released_at").over(by_release).alias("valid_to"),
-            F.expr("value - earlier AS revision"),
-        )
+    dated = readable.where("released_at IS NOT NULL")
+    releases = materialize(dated.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max("value").alias("value")))
+    ordinary, hot = separate_hot_groups(releases, OBSERVATION_KEY, ["released_at"], block_rows)
+    numbered = _number_changes(ordinary)
+    if hot is not None:
+        numbered = numbered.unionByName(_number_changes_by_block(hot, block_rows))
+    return numbered.selectExpr(
+        *OBSERVATION_KEY, "version", "value", "released_at AS valid_from", "valid_to", "value - earlier AS revision"
     )
 
 
@@ -117,6 +109,26 @@ def grades_at_first_release(readable: DataFrame) -> DataFrame:
     )
 
 
+def _number_changes(releases: DataFrame) -> DataFrame:
+    """The releases that changed a figure, each with the ``earlier`` value, its ``version`` and ``valid_to``."""
+    by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
+    return (
+        releases.withColumn("earlier", F.lag("value").over(by_release))
+        .where("value IS DISTINCT FROM earlier")
+        .withColumns({"version": F.row_number().over(by_release), "valid_to": F.lead("released_at").over(by_release)})
+    )
+
+
+def _number_changes_by_block(releases: DataFrame, block_rows: int | None) -> DataFrame:
+    """``_number_changes`` for figures that so many files reprint that one task should not sort them."""
+    compared = with_long_history(releases, OBSERVATION_KEY, ["released_at"], "value", 1, block_rows)
+    changes = compared.selectExpr(*releases.columns, f"{back(1)} AS earlier").where("value IS DISTINCT FROM earlier")
+    ranked = with_rank(materialize(changes), OBSERVATION_KEY, ["released_at"], block_rows)
+    numbered = materialize(ranked.selectExpr(*changes.columns, "int(rank) AS version"))
+    successors = numbered.selectExpr(*OBSERVATION_KEY, "version - 1 AS version", "released_at AS valid_to")
+    return numbered.join(successors, [*OBSERVATION_KEY, "version"], "left")
+
+
 def _with_vintages(figures: DataFrame) -> DataFrame:
     """Repeat each figure for every ``vintage`` in which a new quarter can look back on it.
 

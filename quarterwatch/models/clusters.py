@@ -17,12 +17,9 @@ def movement_shares(observations: DataFrame, min_quarters: int = 8) -> DataFrame
     graded = statistical.score_quarters(observations).where("baseline_ready")
     magnitude = gold.movement_magnitude()
     tests = (F.col("movement_direction") == "INCREASE", magnitude == "STABLE", magnitude == "LARGE", scoring.is_event())
-    return (
-        graded.groupBy("series_id")
-        .agg(F.count("*").alias("quarters"), *(F.avg(test.cast("int")).alias(name) for name, test in zip(SHARES, tests)))
-        .where(F.col("quarters") >= min_quarters)
-        .drop("quarters")
-    )
+    shares = (F.avg(test.cast("int")).alias(name) for name, test in zip(SHARES, tests))
+    per_series = graded.groupBy("series_id").agg(F.count("*").alias("quarters"), *shares)
+    return per_series.where(F.col("quarters") >= min_quarters).drop("quarters")
 
 
 def cluster_series(shares: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

@@ -31,9 +31,8 @@ def forecast_next_quarters(observations: DataFrame, train_until: int = 2021, las
     """
     quarters = gold.quarterly_history(observations).where(f"{history.trailing_count(12)} = 12")
     signals, guides = _signals(quarters)
-    terms = {
-        f"{guide}_by_{weight}": F.expr(f"{guide} * {weight}") for guide in guides for weight in ("1", "rough", "unseasonal")
-    }
+    weights = ("1", "rough", "unseasonal")
+    terms = {f"{guide}_by_{weight}": F.expr(f"{guide} * {weight}") for guide in guides for weight in weights}
     rows = materialize(signals).withColumns(terms)
 
     training = rows.where(f"year <= {train_until} AND moves").withColumn(
@@ -46,14 +45,9 @@ def forecast_next_quarters(observations: DataFrame, train_until: int = 2021, las
         assemble = VectorAssembler(inputCols=list(terms), outputCol="features")
         model = Pipeline(stages=[assemble, LinearRegression(solver="normal", regParam=1e-3)]).fit(training)
         predicted = model.transform(later)
-    forecast = "previous_value + prediction * scale"
-    return predicted.select(
-        *OBSERVATION_KEY,
-        "value",
-        "previous_value",
-        F.when(F.col("moves") & is_finite(forecast), F.expr(forecast)).otherwise(F.col("previous_value")).alias("forecast"),
-        "scale",
-    )
+    modelled = "previous_value + prediction * scale"
+    forecast = F.when(F.col("moves") & is_finite(modelled), F.expr(modelled)).otherwise(F.col("previous_value"))
+    return predicted.select(*OBSERVATION_KEY, "value", "previous_value", forecast.alias("forecast"), "scale")
 
 
 def backtest_errors(forecasts: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_series(clusters.movement_shares(silver_observations(spark, data_dir)))
 
 
-def approx_similar_series(spark: SparkSession, data_dir: str, first_year: int = 2019, last_year: int = 2024) -> DataFrame:
+def approx_similar_series(
+    spark: SparkSession, data_dir: str, first_year: int = 2019, last_year: int = 2024
+) -> DataFrame:
     """For each series, another whose quarterly changes in the span are almost the same."""
     return similarity.similar_series(silver_observations(spark, data_dir), first_year, last_year)
 

@@ -103,7 +103,8 @@ def fit_normal_behaviour(points: DataFrame, refits: int = 2) -> NormalBehaviour:
 
 def rank_departures(points: DataFrame, model: NormalBehaviour) -> DataFrame:
     """Add each point's ``departure``, the ``main_signal`` behind it and its ``departure_rank`` among all."""
-    parts = (f"struct({part} AS part, '{name.removesuffix('_signal')}' AS name)" for name, part in zip(SIGNALS, model.contributions()))
+    names = [signal.removesuffix("_signal") for signal in SIGNALS]
+    parts = (f"struct({part} AS part, '{name}' AS name)" for name, part in zip(names, model.contributions()))
     scored = points.withColumns({"everything": F.lit(True), "closeness": -F.sqrt(model.squared_distance())})
     return with_rank(scored, ["everything"], ["closeness", *OBSERVATION_KEY]).selectExpr(
         *points.columns,

@@ -34,6 +34,7 @@ def cut_into_blocks(
     """Cut every group with more than about ``block_rows`` rows into consecutive ranges of its order.
 
     A sample chooses the cut points. It decides only the balance of the work, never a result.
+    The input is read several times, so it should be a stored table or a cheap view of one.
     """
     total = rows.count()
     if block_rows is None:
@@ -57,6 +58,17 @@ def cut_into_blocks(
     return Blocks(marked, tuple(order), any_cut=True)
 
 
+def separate_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take, and those of the others if there are any."""
+    blocks = cut_into_blocks(rows, keys, order, block_rows)
+    if not blocks.any_cut:
+        return rows, None
+    ordinary, hot = blocks.rows.where(~F.col(IS_CUT)), blocks.rows.where(IS_CUT)
+    return drop_block_columns(ordinary), materialize(drop_block_columns(hot))
+
+
 def drop_block_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(BLOCK, IS_CUT, _COPY)
 

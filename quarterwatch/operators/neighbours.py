@@ -69,7 +69,7 @@ def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFra
 def _search_whole_buckets(crowds: DataFrame, settled: DataFrame, search: Search) -> DataFrame:
     """Compare the unsettled members of crowded buckets, a tile at a time, with every chunk of their bucket."""
     crowds = materialize(crowds)
-    unsettled = materialize(crowds.join(settled, "id", "left_anti").drop("chunk").withColumnRenamed("chunks", "targets"))
+    unsettled = materialize(crowds.join(settled, "id", "left_anti").withColumnRenamed("chunks", "targets"))
     tiles = _oversized(unsettled, search.tile_size, at_least=1)
     queries = _with_chunks(unsettled, tiles).selectExpr(
         *_BUCKET, "chunk AS query_tile", "explode(sequence(0, targets - 1)) AS chunk", "id", "vector"
@@ -116,9 +116,8 @@ def _best_matches(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     cosines = _to_matrix(queries["vector"]) @ _to_matrix(candidates["vector"]).T
     own_place = pc.index_in(queries["id"], candidates["id"]).fill_null(-1).to_numpy()
     cosines[own_place >= 0, own_place[own_place >= 0]] = -np.inf
-    best = cosines.max(axis=1)
-    matches = pa.table({"id": queries["id"], "similarity": best, "partner": candidates["id"].take(cosines.argmax(axis=1))})
-    return matches.filter(np.isfinite(best))
+    best, partners = cosines.max(axis=1), candidates["id"].take(cosines.argmax(axis=1))
+    return pa.table({"id": queries["id"], "similarity": best, "partner": partners}).filter(np.isfinite(best))
 
 
 def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.session import materialize
-from quarterwatch.sources.delimited import read_sheets, select_cells
+from quarterwatch.session import materialize, task_count
+from quarterwatch.sources.delimited import in_pieces, read_sheets, select_cells
 from quarterwatch.sources.landing import scan_folder
 from quarterwatch.sources.population_json import DOCUMENT_NAME, flatten_documents
 from quarterwatch.sources.raw_tables import CODE_LISTS, COLUMNS, OBSERVATION_CELLS
@@ -60,7 +60,8 @@ class LandedFiles:
     """The delimited files of a raw folder, opened once and then offered as one table per file name."""
 
     def __init__(self, spark: SparkSession, raw_folder: str):
-        self._sheets = materialize(read_sheets(spark, raw_folder, list(FILE_TABLES)).hint("rebalance"), "file_name")
+        sheets = in_pieces(read_sheets(spark, raw_folder, list(FILE_TABLES)))
+        self._sheets = materialize(sheets.coalesce(task_count(sheets)), partition_by="file_name")
         names = self._sheets.select("file_name", F.explode("header").alias("name")).where("name != ''")
         self._names = names.distinct().take(MAX_HEADER_NAMES + 1)
         if len(self._names) > MAX_HEADER_NAMES:

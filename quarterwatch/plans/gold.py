@@ -15,7 +15,13 @@ from quarterwatch.plans import silver
 SERIES_NAMES = ("sector_name", "class_text", "measure_text")
 LABELS = ("series_label", *SERIES_NAMES)
 
-MOVEMENT_COLUMNS = ("movement_direction", "baseline_deviation", "baseline_deviation_pct", "z_score", "movement_magnitude")
+MOVEMENT_COLUMNS = (
+    "movement_direction",
+    "baseline_deviation",
+    "baseline_deviation_pct",
+    "z_score",
+    "movement_magnitude",
+)
 DIRECTIONS = ("INCREASE", "DECREASE", "NO_CHANGE")
 MAGNITUDES = ("UNKNOWN", "STABLE", "MODERATE", "LARGE")
 # The quarterly change, in per cent, from which a move is MODERATE and from which it is LARGE.

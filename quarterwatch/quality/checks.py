@@ -35,15 +35,15 @@ class TableChecks:
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """One row per check, with the number ``observed`` and whether it ``passed``."""
-        results = [
-            f"struct('{name}', row_count, row_count > 0)" if name in self.populated else f"struct('{name}', {name}, {name} = 0)"
-            for name in self.descriptions()
-        ]
-        layout = "STRUCT<check_name STRING, observed BIGINT, passed BOOLEAN>"
-        return self._totals(rows).select(
+        totals = self._totals(rows).selectExpr("*", *(f"row_count AS {name}" for name in self.populated))
+        results = totals.unpivot([], list(self.descriptions()), "check_name", "observed")
+        needs_rows = F.col("check_name").isin(*self.populated)
+        return results.select(
             F.lit(self.layer).alias("layer"),
             F.lit(self.table).alias("table_name"),
-            F.expr(f"inline(array({', '.join(f'CAST({result} AS {layout})' for result in results)}))"),
+            "check_name",
+            "observed",
+            F.when(needs_rows, F.expr("observed > 0")).otherwise(F.expr("observed = 0")).alias("passed"),
         )
 
     def _totals(self, rows: DataFrame) -> DataFrame:

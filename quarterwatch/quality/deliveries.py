@@ -56,7 +56,7 @@ def checksums(responses: DataFrame) -> DataFrame:
 
 def volume_alerts(raw: DataFrame, releases: int = 4, min_releases: int = 3, factor: float = 2.0) -> DataFrame:
     """Flag releases whose row count is off by more than ``factor`` from the median of the releases before."""
-    sizes = (
+    sizes = materialize(
         raw.where("released_at IS NOT NULL")
         .groupBy("source_url", "released_at", "loaded_at")
         .count()
@@ -70,7 +70,7 @@ def volume_alerts(raw: DataFrame, releases: int = 4, min_releases: int = 3, fact
                      WHEN row_count > usual_rows * {factor!r}D THEN 'HIGH'
                      ELSE 'OK' END"""
     return (
-        history.with_history(sizes, ["source_url"], ["released_at"], "row_count", releases)
+        history.with_long_history(sizes, ["source_url"], ["released_at"], "row_count", releases)
         .withColumn("ascending", stats.in_ascending_order(history.trailing_values(releases)))
         .select(*sizes.columns, median.cast("long").alias("usual_rows"))
         .withColumn("alert", F.expr(alert))

@@ -115,7 +115,7 @@ def quarters_only(checks: Sequence[TableChecks] = CHECKS) -> list[TableChecks]:
     """The same checks for a source that should hold no annual rows: any other period than a quarter offends."""
     strict = {"period_valid": f"period NOT IN {QUARTERS}"}
     return [
-        replace(each, offending_rows={**each.offending_rows, **strict}) if "period_valid" in each.offending_rows else each
+        replace(each, offending_rows={name: strict.get(name, rule) for name, rule in each.offending_rows.items()})
         for each in checks
     ]
 

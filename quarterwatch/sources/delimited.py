@@ -50,6 +50,13 @@ def read_sheets(
     return sheets.unionByName(_read_in_splits(spark, raw_folder, name_glob, whole_file_bytes))
 
 
+def in_pieces(sheets: DataFrame, lines_per_piece: int = 200) -> DataFrame:
+    """The same lines in sheets of bounded size, which can be stored and read back in large batches."""
+    starts = F.expr(f"explode(sequence(1, greatest(size(lines), 1), {lines_per_piece}))")
+    pieces = sheets.withColumn("_start", starts)
+    return pieces.withColumn("lines", F.slice("lines", "_start", lines_per_piece)).drop("_start")
+
+
 def select_cells(
     sheets: DataFrame, cells: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = ("source_url",)
 ) -> DataFrame:

@@ -82,10 +82,8 @@ def schema_of(name: str, columns: Iterable[str] | None = None) -> str:
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The rows in a table's declared layout: matched by name, missing columns null, others left out."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}" for column, kind in COLUMNS[name].items())
-    )
+    sources = {column: column if column in rows.columns else "NULL" for column in COLUMNS[name]}
+    return rows.selectExpr(*(f"CAST({sources[column]} AS {kind}) {column}" for column, kind in COLUMNS[name].items()))
 
 
 def has_good_status() -> Column:

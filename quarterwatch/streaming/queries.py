@@ -80,8 +80,8 @@ def _backfill(
     dealt.write.parquet(waiting, partitionBy="delivery")
 
     folders = [name for name in Location(spark, waiting).child_names() if name.startswith("delivery=")]
-    for name in folders:
-        Location(spark, f"{waiting}/{name}").move_to_unused(Location(spark, f"{inbox}/{backfill}-{name.partition('=')[2]}"))
+    for number, name in enumerate(folders):
+        Location(spark, f"{waiting}/{name}").move_to_unused(Location(spark, f"{inbox}/{backfill}-{number}"))
         job.start(inbox).awaitTermination()
     if not folders:
         # A stream without files has no batch, and so would leave no table.

@@ -31,8 +31,8 @@ class Sql:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, repeats included. Floats may differ by rounding."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if pa.types.is_floating(left.type):

@@ -71,7 +71,8 @@ def clean_series(spark, values_by_series: dict[str, list], first_year=2000):
         for series, values in values_by_series.items()
         for year, period, value in _quarters(values, first_year)
     ]
-    return classify_periods(frame(spark, "series_id string, year int, period string, value double, footnote_codes string", rows))
+    layout = "series_id string, year int, period string, value double, footnote_codes string"
+    return classify_periods(frame(spark, layout, rows))
 
 
 def listing(*entries: tuple[str, str]) -> str:
@@ -92,4 +93,5 @@ def plan_of(rows) -> str:
 
 
 def _quarters(values, first_year):
-    return [(first_year + step // 4, f"Q0{step % 4 + 1}", value) for step, value in enumerate(values) if value is not None]
+    dated = [(first_year + step // 4, f"Q0{step % 4 + 1}", value) for step, value in enumerate(values)]
+    return [quarter for quarter in dated if quarter[-1] is not None]

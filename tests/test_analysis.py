@@ -76,7 +76,10 @@ def test_coverage_is_exact_for_small_counts(spark, data_dir, sql):
 
 def test_coverage_estimates_are_close_and_ignore_order_and_repeats(spark):
     rows = spark.range(0, 200_000, numPartitions=1).selectExpr(
-        "string(id div 2) AS series_id", "int(id % 2) AS year", "'Q01' AS period", "timestamp_seconds(id % 2 * 3e6) AS loaded_at"
+        "string(id div 2) AS series_id",
+        "int(id % 2) AS year",
+        "'Q01' AS period",
+        "timestamp_seconds(id % 2 * 3e6) AS loaded_at",
     )
     estimates = tuples(sketches.monthly_coverage(rows).drop("row_count"))
     assert estimates[1][1:] == pytest.approx((100_000, 100_000, 100_000, 200_000), rel=0.05)

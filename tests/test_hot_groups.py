@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterwatch.analysis import vintages
 from quarterwatch.operators import history
 from quarterwatch.operators.blocks import BLOCK, cut_into_blocks
 from quarterwatch.operators.groups import join_lookup, with_group_totals
 from quarterwatch.operators.neighbours import Search, nearest_neighbours
 from quarterwatch.operators.ranking import exact_quantiles, with_rank
+from quarterwatch.plans import silver
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, frame, plan_of, tuples
+from tests.rows import arrow_table, frame, line, lines, plan_of, tuples
 
 LAYOUT = "key string, time int, value double"
 
@@ -60,18 +62,32 @@ def test_no_block_holds_a_hot_key_or_a_group_of_copies_whole(spark):
 @pytest.mark.parametrize("block_rows", [25, None])
 def test_ranks_and_quantiles_are_exact(spark, block_rows):
     rows = skewed_rows(copies=200)
+    table = frame(spark, LAYOUT, rows)
     values = {key: sorted(value for _, value in members) for key, members in by_key(rows).items()}
     ranks = [(key, value, rank, len(group)) for key, group in values.items() for rank, value in enumerate(group, 1)]
     assert_same_rows(
-        with_rank(frame(spark, LAYOUT, rows), ["key"], ["value"], block_rows).select("key", "value", "rank", "group_size"),
+        with_rank(table, ["key"], ["value"], block_rows).select("key", "value", "rank", "group_size"),
         arrow_table("key string, value double, rank bigint, group_size bigint", ranks),
     )
-    quantiles = exact_quantiles(frame(spark, LAYOUT, rows), ["key"], "value", {"least": 0.0, "high": 0.75}, (), block_rows)
+    quantiles = exact_quantiles(table, ["key"], "value", {"least": 0.0, "high": 0.75}, (), block_rows)
     assert set(tuples(quantiles)) == {
         (key, len(group), group[0], group[math.ceil(0.75 * len(group)) - 1]) for key, group in values.items()
     }
 
 
+def test_versions_of_a_figure_that_every_file_reprints_are_numbered_across_blocks(spark):
+    generator = random.Random(2)
+    reprints = [
+        line("hot", 2020, "Q01", generator.choice([1, 1, 1, 2]), released=f"2024-01-01T{hour:02d}:{minute:02d}")
+        for hour in range(6)
+        for minute in range(60)
+    ]
+    readable = silver.readable_observations(frame(spark, "observations_raw", reprints + lines("quiet", [1, 2])))
+    in_one_window = vintages.versions(readable)
+    assert in_one_window.count() > 100
+    assert_same_rows(vintages.versions(readable, block_rows=20), in_one_window)
+
+
 def test_group_totals_reach_every_row(spark):
     rows = frame(spark, "key string, id int", [("hot", number) for number in range(50)] + [("alone", 99)])
     totals = with_group_totals(rows, ["key"], ["id"], {"size": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))})
@@ -101,7 +117,7 @@ def test_neighbours_are_found_beside_a_crowd_of_copies(spark, tile_size):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
 
-    rows = spark.createDataFrame([(str(place), vector) for place, vector in enumerate(vectors.tolist())], ["id", "vector"])
+    rows = spark.createDataFrame([(str(place), row) for place, row in enumerate(vectors.tolist())], ["id", "vector"])
     matches = nearest_neighbours(rows, Search(tile_size=tile_size)).collect()
     found = {int(match.id): match.similarity for match in matches}
     assert len(found) == len(matches)

@@ -45,7 +45,8 @@ def test_latest_release_wins_whenever_it_was_loaded(spark):
 
 
 def test_labels_skip_null_parts_but_keep_empty_ones(series):
-    assert tuples(gold.series_dimension(series), "series_id", "series_label", "is_manufacturing", "is_seasonally_adjusted") == [
+    dimension = gold.series_dimension(series)
+    assert tuples(dimension, "series_id", "series_label", "is_manufacturing", "is_seasonally_adjusted") == [
         ("A", "Toy Manufacturing: : Hours", True, True),
         ("B", "", False, False),
     ]
@@ -53,7 +54,8 @@ def test_labels_skip_null_parts_but_keep_empty_ones(series):
 
 def test_facts_are_dated_by_period_and_not_multiplied_by_nations(spark, series, population):
     rows = [line("A", 2000, period, 1) for period in ("Q03", "A01", "Q05")] + [line("unknown", 10000, "Q01", 1)]
-    facts = gold.observation_facts(silver.clean_observations(frame(spark, "observations_raw", rows)), series, population)
+    observations = silver.clean_observations(frame(spark, "observations_raw", rows))
+    facts = gold.observation_facts(observations, series, population)
     assert tuples(facts, "period", "period_type", "quarter", "observation_date", "population") == [
         ("A01", "ANNUAL", None, date(2000, 1, 1), 3),
         ("Q01", "QUARTERLY", 1, None, None),
@@ -64,7 +66,8 @@ def test_facts_are_dated_by_period_and_not_multiplied_by_nations(spark, series,
 
 def test_changes_count_rows_and_divide_by_the_size_of_the_earlier_value(spark):
     metrics = gold.quarterly_metrics(clean_series(spark, {"A": [-2, -1, None, 0, 5, 6]}))
-    assert [row[2:] for row in tuples(metrics, "year", "period", "qoq_change_pct", "yoy_change", "rolling_4_period_avg")] == [
+    in_time = tuples(metrics, "year", "period", "qoq_change_pct", "yoy_change", "rolling_4_period_avg")
+    assert [row[2:] for row in in_time] == [
         (None, None, None),
         (50.0, None, -2.0),
         (100.0, None, -1.5),

@@ -65,7 +65,10 @@ def test_incremental_scores_equal_a_rebuild_and_report_the_changed_events(spark,
 
 def test_only_series_that_received_rows_are_derived_again(spark, tmp_path):
     def update(label, rows):
-        view = SeriesView(spark, str(tmp_path), "sizes", lambda seen: seen.groupBy("series_id").count().selectExpr("*", f"'{label}' AS label"), 1)
+        def sizes(observations):
+            return observations.groupBy("series_id").count().selectExpr("*", f"'{label}' AS label")
+
+        view = SeriesView(spark, str(tmp_path), "sizes", sizes, buckets=1)
         view.update(frame(spark, "observations_raw", rows))
         return tuples(view.table.read())
 

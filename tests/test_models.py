@@ -58,7 +58,8 @@ def test_seasonal_forecast_equals_weighted_least_squares(spark, data_dir, sql):
         design = np.c_[time - time[-1], np.eye(4)[time % 4]]
         slope, *constants = np.linalg.lstsq(design * root_weight[:, None], rows.value * root_weight)[0]
         for horizon, then in enumerate(range(time[-1] + 1, time[-1] + 5), 1):
-            expected.append((series_id, horizon, then // 4, f"Q0{then % 4 + 1}", slope * horizon + constants[then % 4], slope))
+            forecast = slope * horizon + constants[then % 4]
+            expected.append((series_id, horizon, then // 4, f"Q0{then % 4 + 1}", forecast, slope))
     layout = "series_id string, horizon int, year int, period string, forecast double, slope double"
     assert_same_rows(queries.seasonal_trend_forecast(spark, data_dir), arrow_table(layout, expected))
 
@@ -69,8 +70,12 @@ def test_clipping_equals_plain_recursion(spark, data_dir, sql):
         rest = [each for each in kept if round(abs(each - mean) / spread, 6) < 3] if (spread or 0) > 1e-6 else kept
         return (len(kept), passes, mean, spread) if rest == kept else clip(rest, passes + 1)
 
-    expected = [(name, len(rows), *clip(list(rows.qoq_change), 0)) for name, rows in each_series(sql, "qoq_change IS NOT NULL")]
-    layout = "series_id string, change_count bigint, kept_count bigint, rounds int, clipped_mean double, clipped_stddev double"
+    changes = each_series(sql, "qoq_change IS NOT NULL")
+    expected = [(name, len(rows), *clip(list(rows.qoq_change), 0)) for name, rows in changes]
+    layout = (
+        "series_id string, change_count bigint, kept_count bigint, rounds int, "
+        "clipped_mean double, clipped_stddev double"
+    )
     assert max(row[3] for row in expected) > 2
     assert_same_rows(queries.clipped_baselines(spark, data_dir), arrow_table(layout, expected))
 
@@ -137,21 +142,23 @@ def test_pooled_forecast_beats_the_previous_value(spark, larger_dir, larger_sql,
     expected = larger_sql(
         """SELECT series_id, year, period, value, previous_value, rolling_12_period_stddev AS scale
            FROM quarterly_metrics
-           QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY year, period) > 12 AND year BETWEEN 2022 AND 2100"""
+           QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY year, period) > 12
+               AND year BETWEEN 2022 AND 2100"""
     )
     assert_same_rows(forecasts.drop_columns("forecast"), expected.drop_columns("scale"))
     assert np.isfinite(forecasts["forecast"].to_numpy()).all()
     rows = forecasts.to_pandas().merge(expected.to_pandas()).query("scale > 1e-6")
     errors = [((rows.value - guess).abs() / rows.scale).mean() for guess in (rows.forecast, rows.previous_value)]
     assert errors[0] <= 0.9 * errors[1]
-    assert tuple(SnapshotTable(spark, f"{tmp_path}/forecast_backtest").read().first()) == pytest.approx((len(rows), *errors))
+    report = SnapshotTable(spark, f"{tmp_path}/forecast_backtest").read()
+    assert tuple(report.first()) == pytest.approx((len(rows), *errors))
 
 
 def test_forecast_does_not_see_its_own_or_later_values(spark, data_dir):
     observations = silver_observations(spark, data_dir)
     altered = observations.withColumn("value", F.expr("IF(year >= 2023, 5 - 3 * value, value)"))
     first, second = (
-        pooled.forecast_next_quarters(rows).where("year = 2022 OR (year, period) = (2023, 'Q01')").select(*KEY, "forecast")
+        pooled.forecast_next_quarters(rows).where("year = 2022 OR (year, period) = (2023, 'Q01')").drop("value")
         for rows in (observations, altered)
     )
     assert_same_rows(first, second)

@@ -13,7 +13,8 @@ KEY = "series_id string, year int, period string"
 FAULTY = {
     "silver_observations": (
         f"{KEY}, value double, period_type string",
-        [(None, None, None, None, "OTHER")] * 3 + [("A", 1899, "Q01", 1.0, "ANNUAL"), ("A", 2100, "A01", 1.0, "ANNUAL")],
+        [(None, None, None, None, "OTHER")] * 3
+        + [("A", 1899, "Q01", 1.0, "ANNUAL"), ("A", 2100, "A01", 1.0, "ANNUAL")],
         {"populated": 5, "unique_grain": 1, "year_valid": 1, "period_valid": 1}
         | {f"{column}_not_null": 3 for column in ("series_id", "year", "period", "value")},
     ),
@@ -24,12 +25,16 @@ FAULTY = {
     ),
     "fact_observations": (
         f"{KEY}, period_type string, quarter int, observation_date string",
-        [("A", 1, "Q01", "QUARTERLY", None, None), ("A", 2, "Q01", "QUARTERLY", 5, "x"), ("A", 1, "Q05", "OTHER", None, None)],
+        [
+            ("A", 1, "Q01", "QUARTERLY", None, None),
+            ("A", 2, "Q01", "QUARTERLY", 5, "x"),
+            ("A", 1, "Q05", "OTHER", None, None),
+        ],
         {"populated": 3, "unique_grain": 0, "quarter_valid": 2, "date_present": 1},
     ),
     "annual_metrics": (
         "series_id string, year int, is_best_year boolean",
-        [("none", 1, False), ("none", 1, None), ("two", 1, True), ("two", 2, True), ("one", 1, True), ("one", 2, False)],
+        [("A", 1, False), ("A", 1, None), ("B", 1, True), ("B", 2, True), ("C", 1, True), ("C", 2, False)],
         {"populated": 6, "unique_grain": 1, "one_best_year": 2},
     ),
     "series_movement": (
@@ -80,7 +85,8 @@ def test_lost_quarters_are_unexpected_gaps(spark):
 
 def test_files_that_lack_a_column_are_quarantined_unchanged(spark, data_dir, sql, tmp_path):
     queries.schema_drift(spark, data_dir, str(tmp_path))
-    expected = "SELECT source_url, body FROM schema_drift JOIN file_responses USING (source_url) WHERE verdict = 'QUARANTINE'"
+    expected = """SELECT source_url, body FROM schema_drift JOIN file_responses USING (source_url)
+                  WHERE verdict = 'QUARANTINE'"""
     folder = tmp_path / "quarantined_files"
     assert sum(path.is_file() for path in folder.rglob("*")) == sql(expected).num_rows
     assert_same_rows(scan_folder(spark, str(folder)).select("source_url", "body"), sql(f"{expected} AND body != ''"))

@@ -85,7 +85,8 @@ def test_unreadable_table_fails_only_its_own_checks(spark, warehouse, tmp_path):
     tables = {name: warehouse[name] for name in suite.COUNTED_TABLES if name != "dim_series"}
     tables["fact_observations"] = spark.read.schema(tables["fact_observations"].schema).parquet(str(tmp_path))
     report = suite.run_suite(spark, tables, str(tmp_path / "report"))
-    unread = report.where("observed IS NULL").groupBy("table_name", "passed", report.details.startswith("Cannot be read"))
+    explained = report.details.startswith("Cannot be read")
+    unread = report.where("observed IS NULL").groupBy("table_name", "passed", explained)
     assert tuples(unread.count()) == [("dim_series", False, True, 3), ("fact_observations", False, True, 5)]
     assert report.count() == 54
 
@@ -96,7 +97,7 @@ def test_full_refresh_builds_28_tables_from_landed_files(spark, data_dir, sql, t
 
     lookup = "SELECT code AS {0}_code, code_text AS {1} FROM bronze_lookups WHERE list_name = '{0}'"
     loaded = {
-        "observations_raw": "SELECT *, NULL::TIMESTAMP AS released_at, released_at AS loaded_at FROM bronze_observations",
+        "observations_raw": "SELECT *, NULL::TIMESTAMP released_at, released_at loaded_at FROM bronze_observations",
         "series_raw": "SELECT * EXCLUDE (source_url) FROM bronze_series",
         "sector_raw": lookup.format("sector", "sector_name"),
         "class_raw": lookup.format("class", "class_text"),

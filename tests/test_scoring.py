@@ -40,15 +40,17 @@ def test_score_and_severity(last_rows, name):
 
 
 def test_reasons_name_the_signals_in_order(spark):
-    events = scoring.explained_events(statistical.score_quarters(clean_series(spark, {"A": [1000, 1001, 1002, 1200, 1005]})))
+    observations = clean_series(spark, {"A": [1000, 1001, 1002, 1200, 1005]})
+    events = scoring.explained_events(statistical.score_quarters(observations))
     rules = scoring.DEFAULT_RULES
     assert tuples(events, "anomaly_reason") == [(f"{rules.iqr.reason}; {rules.qoq.reason}",)]
 
 
 def test_any_columns_and_rules_can_be_used(spark):
-    rows = frame(spark, "site string, meter int, step int, kwh int", [(None, 1, step, 100 + 2 * step) for step in range(3)])
+    readings = [(None, 1, step, 100 + 2 * step) for step in range(3)]
+    rows = frame(spark, "site string, meter int, step int, kwh int", readings).withColumnRenamed("kwh", "used kWh")
     rules = replace(scoring.DEFAULT_RULES, qoq=scoring.Signal(1.0, 3.0, "Jumped"), min_history=1)
-    scored = scoring.score_series(rows.withColumnRenamed("kwh", "used kWh"), ["site", "meter"], ["step"], "used kWh", rules)
+    scored = scoring.score_series(rows, ["site", "meter"], ["step"], "used kWh", rules)
     assert tuples(scored, "step", "severity") == [(0, "INSUFFICIENT_HISTORY"), (1, "HIGH"), (2, "HIGH")]
 
 
@@ -58,8 +60,8 @@ VALUES = st.integers(-10**6, 10**6).map(lambda thousandths: thousandths / 1000)
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(VALUES, min_size=1, max_size=30), min_size=8, max_size=8))
 def test_baselines_equal_plain_python(spark, paths):
-    baselines = statistical.series_baselines(clean_series(spark, {str(place): path for place, path in enumerate(paths)}))
-    for row in baselines.collect():
+    observations = clean_series(spark, {str(place): path for place, path in enumerate(paths)})
+    for row in statistical.series_baselines(observations).collect():
         past = paths[int(row.series_id)][: 4 * (row.year - 2000) + int(row.period[-1]) - 1]
         assert row.baseline_observation_count == len(past[-12:])
         for size in (8, 12):

@@ -1,5 +1,6 @@
 """Landing files, reading them back, and publishing tables."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ def responses(spark, bodies: dict[str, str]):
 
 def test_any_address_lands_inside_the_folder_and_comes_back(spark, tmp_path):
     # Made-up hostile addresses.
-    urls = [f"{SITE}../../../../x", "/etc/x", f"{SITE}_a/.b/_c", f"{SITE}a//b c+d%20/é!/x.gz", f"{SITE}[a]/{{b}}*?/x:1"]
+    urls = ["/etc/x", *(SITE + path for path in ("../../../../x", "_a/.b/_c", "a//b c+d%20/é!/x.gz", "[a]/{b}*?/x:1"))]
     bodies = {url: f"line\r\nof {url}" for url in urls}
     folder = tmp_path / "raw folder%41"
     landing.land_responses(responses(spark, bodies), str(folder))
@@ -64,7 +65,8 @@ def test_bronze_keeps_every_named_column_of_every_file(spark, tmp_path):
     landing.land_responses(responses(spark, bodies), str(tmp_path))
     files = bronze.LandedFiles(spark, str(tmp_path))
     assert files.header_names("pr.class") == ["CLASS_CODE", "a.b", "class_code"]
-    assert tuples(files.table("pr.class"), "class_code", "CLASS_CODE_", "`a.b`") == [(" 5", None, "4"), ("1", "2", None)]
+    table = files.table("pr.class")
+    assert tuples(table, "class_code", "CLASS_CODE_", "`a.b`") == [(" 5", None, "4"), ("1", "2", None)]
 
 
 def test_failed_write_leaves_the_earlier_contents(spark, tmp_path):
@@ -119,3 +121,27 @@ def test_keyed_update_rewrites_only_the_bucket_it_touches(spark, tmp_path):
     assert [n for (n,) in tuples(table.read(), "n")] == [*range(1, 40), 99]
     assert len({Path(file).parent for file in before}) == len(before) == 5
     assert len(before & set(table.read().inputFiles())) == 4
+
+
+def test_keyed_table_takes_more_buckets_as_it_grows(spark, tmp_path):
+    def rows(start, stop):
+        return spark.range(start, stop).selectExpr("md5(string(id)) AS key")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, bucket_bytes=10_000)
+    table.create(rows(0, 10))
+    table.fold_in(rows(5, 2000), lambda both: both.distinct())
+    assert table.bucket_count() > 4
+    table.fold_in(rows(1999, 2001), lambda both: both.distinct())
+    assert tuples(table.read()) == tuples(rows(0, 2001))
+
+
+def test_writer_expires_only_folders_that_it_wrote_itself(spark, tmp_path):
+    def rows(text):
+        return frame(spark, "part int, text string", [(1, text)])
+
+    PartitionedTable(spark, str(tmp_path), "part").append(rows("earlier run"))
+    table = PartitionedTable(spark, str(tmp_path), "part", retention=timedelta(0))
+    for text in ("replaced", "current"):
+        table.replace(rows(text), partitions=[1])
+    assert tuples(table.read(), "text") == [("current",)]
+    assert tuples(spark.read.parquet(*table.unused_folders()), "text") == [("earlier run",)]

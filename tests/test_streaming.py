@@ -53,11 +53,13 @@ def test_audit_rows_count_once_across_batches_however_late(spark, deliver, tmp_p
         return "pr.a", f"{SITE}pr.a", None, at(time), None, status, None, None, "1" * 20
 
     job = jobs.IngestionHealthStream(spark, str(tmp_path / "state"))
+    job.appends_between_compactions = 2
     deliver(job, [attempt("2022-01-31T23:00"), attempt("2022-01-31T23:59"), attempt("2025-01-01", "SUCCESS")])
     assert tuples(deliver(job, [attempt("2022-01-31T23:00"), attempt("2022-01-31T23:30")])) == [
         (at("2022-01-31T23:00"), 3, 3, 1.0, True),
         (at("2025-01-01"), 1, 0, 0.0, False),
     ]
+    assert (job.seen.read().count(), len(job.seen.read().inputFiles())) == (4, 2)
 
 
 def test_running_stream_loads_each_file_once(spark, tmp_path):
