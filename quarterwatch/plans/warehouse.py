@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterwatch.functions.cells import quoted
 from quarterwatch.operators import scoring
 from quarterwatch.plans import bronze, gold, serving, silver, statistical
-from quarterwatch.session import materialize
+from quarterwatch.session import materialize, new_run_id
+from quarterwatch.sources.filesystem import Location
 from quarterwatch.sources.raw_tables import CODE_LISTS, COLUMNS, conform
 from quarterwatch.sources.tables import SnapshotTable
 
@@ -133,6 +134,16 @@ class Warehouse:
         # A file has no say in when it was released or loaded, whatever its header claims.
         return conform(loaded.drop("released_at", "loaded_at"), name)
 
+    def begin_run(self, run_id: str | None = None) -> str:
+        """Record the start of a run, new or resumed, so that it can be found even if it publishes nothing."""
+        run_id = run_id or new_run_id()
+        Location(self.spark, f"{self.root}/_runs/{run_id}").make_folder()
+        return run_id
+
+    def latest_run_id(self) -> str | None:
+        """The run that started last: the one to resume after a stop."""
+        return Location(self.spark, f"{self.root}/_runs/*").last_match()
+
     def written_tables(self) -> list[str]:
         return [name for name in (*bronze.TABLES, *DEFINITIONS) if self.table(name).exists()]
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterwatch.plans import bronze, jobs
-from quarterwatch.plans.refresh import latest_run_id, refresh_tables
+from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import DEFINITIONS, Warehouse, tables_of, with_upstream
 from quarterwatch.quality import suite
 from quarterwatch.sources.raw_tables import RawTables
@@ -27,7 +27,7 @@ def resumed(spark, data_dir, tmp_path_factory):
     with pytest.raises(InterruptedError):
         refresh_tables(warehouse, on_published=stop_after_fact)
     while_stopped = {name: warehouse[name].count() for name in ("fact_observations", "quarterly_metrics")}
-    return warehouse, while_stopped, refresh_tables(warehouse, run_id=latest_run_id(warehouse))
+    return warehouse, while_stopped, refresh_tables(warehouse, run_id=warehouse.latest_run_id())
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,15 @@ def test_resumed_run_builds_only_what_is_left(resumed):
     assert {warehouse.table(name).version().number for name in DEFINITIONS} == {2}
 
 
+def test_run_that_stopped_before_its_first_table_can_be_resumed(spark, data_dir, tmp_path):
+    working = Warehouse(spark, str(tmp_path), RawTables(spark, data_dir))
+    refresh_tables(working, ["silver_population"])
+    with pytest.raises(KeyError):
+        refresh_tables(Warehouse(spark, str(tmp_path), raw={}), ["silver_population"])
+    assert refresh_tables(working, ["silver_population"], working.latest_run_id()) == ["silver_population"]
+    assert refresh_tables(working, ["silver_population"], working.latest_run_id()) == []
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_written_table_matches_its_statement(warehouse, sql, name):
     widened = name in ("quarterly_metrics", "series_movement", "series_baselines", "anomaly_scores")
