@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +33,9 @@ def incident_probabilities(observations: DataFrame, reviews: DataFrame, train_un
         scored = later.withColumn("incident_probability", F.col("anomaly_score") / scoring.DEFAULT_RULES.max_score)
     else:
         assemble = VectorAssembler(inputCols=["anomaly_score", *names], outputCol="features")
-        model = Pipeline(stages=[assemble, LogisticRegression(regParam=1e-3, tol=1e-5)]).fit(training)
-        scored = model.transform(later).withColumn("incident_probability", vector_to_array("probability")[1])
+        # Newton steps reach the optimum in a few passes, and reach the same one on every run.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-2, predictionCol="incident_probability")
+        scored = Pipeline(stages=[assemble, logistic]).fit(training).transform(later)
     return scored.select(*OBSERVATION_KEY, "anomaly_score", "verdict", "incident_probability")
 
 

@@ -7,7 +7,7 @@ history is, so that one linear model can follow a trend, revert to a mean or rep
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +43,7 @@ def forecast_next_quarters(observations: DataFrame, train_until: int = 2021, las
         predicted = later.withColumn("prediction", F.lit(0.0))
     else:
         assemble = VectorAssembler(inputCols=list(terms), outputCol="features")
-        model = Pipeline(stages=[assemble, LinearRegression(solver="normal", regParam=1e-3)]).fit(training)
+        model = Pipeline(stages=[assemble, GeneralizedLinearRegression(regParam=1e-3)]).fit(training)
         predicted = model.transform(later)
     modelled = "previous_value + prediction * scale"
     forecast = F.when(F.col("moves") & is_finite(modelled), F.expr(modelled)).otherwise(F.col("previous_value"))

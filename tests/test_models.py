@@ -11,7 +11,7 @@ from quarterwatch.plans.queries import silver_observations
 from quarterwatch.sources.raw_tables import read_table
 from quarterwatch.sources.tables import SnapshotTable
 from tests.compare import Sql, assert_same_rows
-from tests.rows import arrow_table, clean_series, frame, line, lines, tuples, write_tables
+from tests.rows import arrow_table, at, clean_series, frame, line, lines, tuples, write_tables
 
 KEY = ["series_id", "year", "period"]
 
@@ -190,6 +190,15 @@ def test_later_verdicts_do_not_influence_probabilities(spark, data_dir):
     assert_same_rows(first, second)
 
 
+def test_classifier_copes_with_verdicts_that_are_perfectly_separable(spark):
+    observations = clean_series(spark, {"A": [1, 2, 3, 4, 5, 6, 7, 900, *range(9, 22), 900]}, first_year=2016)
+    reviews = [(1, "A", 2017, "Q03", False, at("2020-01-01")), (2, "A", 2017, "Q04", True, at("2020-01-01"))]
+    scored = classifier.incident_probabilities(observations, frame(spark, "incident_reviews", reviews))
+    probabilities = [row[-1] for row in tuples(scored)]
+    assert all(0 <= probability <= 1 for probability in probabilities)
+    assert probabilities[-2] < 0.5 < probabilities[-1]
+
+
 def test_models_fall_back_when_there_is_nothing_to_train_on(spark):
     recent = clean_series(spark, {"A": [*range(1, 13), 900]}, first_year=2022)
     assert tuples(pooled.forecast_next_quarters(recent), "value", "forecast") == [(900.0, 12.0)]
