@@ -95,7 +95,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def ingest_population(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every response of the population service, and save the newest valid one as the raw document."""
+    """Validate every response of the population service, and save the newest valid one as the raw document."""
     folder = f"{output or scratch_folder(spark, 'ingestion')}/raw/{POPULATION_FOLDER}"
     return population.save_newest_document(read_table(spark, data_dir, "population_responses"), folder)
 

@@ -13,17 +13,17 @@ from quarterwatch.operators.scoring import is_event
 from quarterwatch.plans import silver, statistical
 from quarterwatch.plans.silver import OBSERVATION_KEY
 from quarterwatch.session import cached
-from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.sources.keyed_table import KeyedTable, MergingTable
 
 
 class ObservationStore:
     """The current observations with their release times, so that an old release arriving late loses."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.table = KeyedTable(spark, path, ["series_id"], buckets)
+        self.table = MergingTable(spark, path, ["series_id"], silver.current_observations, buckets)
 
     def absorb(self, raw: DataFrame) -> None:
-        self.table.fold_in(silver.readable_observations(raw), silver.current_observations, keys=series_in(raw))
+        self.table.merge(silver.readable_observations(raw), keys=series_in(raw))
 
 
 class SeriesView:
@@ -45,7 +45,7 @@ class SeriesView:
         """Take in raw rows, and derive the rows of the series that received any anew."""
         self.store.absorb(raw)
         with cached(series_in(raw)) as touched:
-            self.table.replace_keys(touched, self._derive(_rows_of(self.store.table, touched)))
+            self.table.replace_keys(touched, self._derive(self.store.table.read_matching(touched)))
 
 
 class StoredScores(SeriesView):
@@ -57,9 +57,9 @@ class StoredScores(SeriesView):
     def rescore(self, raw: DataFrame) -> DataFrame:
         """Update the scores, and return the events that this raised, withdrew or regraded."""
         touched = series_in(raw)
-        before = _rows_of(self.table, touched) if self.table.exists() else None
+        before = self.table.read_matching(touched) if self.table.exists() else None
         self.update(raw)
-        after = _rows_of(self.table, touched)
+        after = self.table.read_matching(touched)
         return severity_changes(after.where(F.lit(False)) if before is None else before, after)
 
 
@@ -83,7 +83,3 @@ def severity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             F.when(~was_event, "RAISED").when(~is_event_now, "WITHDRAWN").otherwise("REGRADED").alias("change"),
         )
     )
-
-
-def _rows_of(table: KeyedTable, series: DataFrame) -> DataFrame:
-    return table.read_near(series).join(series, "series_id", "left_semi")

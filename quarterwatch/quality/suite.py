@@ -135,37 +135,18 @@ def run_suite(spark: SparkSession, tables: Tables, output: str, checks: Sequence
 
     A table that cannot be read fails its own checks and holds up no others.
     """
-
-    def lost_keys(fact: str) -> DataFrame:
-        return missing_keys(tables["silver_observations"], tables[fact]).withColumn("missing_in_gold", F.lit(True))
-
-    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        measured = [submit(pool, spark, _results, each, tables.__getitem__) for each in checks]
-        measured.append(submit(pool, spark, _results, _CROSS_LAYER, lost_keys))
-        counted = [
-            submit(pool, spark, _results, TableChecks(layer, name), tables.__getitem__)
-            for name, layer in COUNTED_TABLES.items()
-            if not any(each.table == name and "populated" in each.populated for each in checks)
-        ]
-    results = [result for table in measured for result in table.result()]
-    sizes = [
-        {**result, "row_count": result["observed"]}
-        for table in (*measured, *counted)
-        for result in table.result()
-        if result["check_name"] == "populated"
-    ]
-
+    results, volumes = _measure_tables(spark, tables, checks)
     failed = [result for result in results if not result["passed"]]
-    log.info("Quality: %d checks, %d passed, %d failed", len(results), len(results) - len(failed), len(failed))
+    passed_count = len(results) - len(failed)
+    log.info("Quality: %d checks, %d passed, %d failed", len(results), passed_count, len(failed))
     for result in failed:
         log.warning("Failed %(layer)s check %(table_name)s.%(check_name)s: %(details)s", result)
 
-    volumes = spark.createDataFrame(pa.Table.from_pylist(sizes, _VOLUME_SCHEMA))
-    publish(_in_order(volumes, "layer", "table_name"), f"{output}/table_volumes")
-    report = spark.createDataFrame(pa.Table.from_pylist(results, _REPORT_SCHEMA)).withColumn(
-        "pass_rate_pct", F.lit(100 * (len(results) - len(failed)) / len(results))
-    )
-    return publish(_in_order(report, "layer", "check_name", "table_name"), f"{output}/quality_report")
+    sizes = spark.createDataFrame(pa.Table.from_pylist(volumes, _VOLUME_SCHEMA))
+    publish(_in_order(sizes, "layer", "table_name"), f"{output}/table_volumes")
+    report = spark.createDataFrame(pa.Table.from_pylist(results, _REPORT_SCHEMA))
+    rated = report.withColumn("pass_rate_pct", F.lit(100 * passed_count / len(results)))
+    return publish(_in_order(rated, "layer", "check_name", "table_name"), f"{output}/quality_report")
 
 
 def assert_quality(report: DataFrame) -> None:
@@ -175,6 +156,24 @@ def assert_quality(report: DataFrame) -> None:
         raise QualityError(f"{len(failed)} quality checks failed: {', '.join(failed)}")
 
 
+def _measure_tables(spark: SparkSession, tables: Tables, checks: Sequence[TableChecks]) -> tuple[list, list]:
+    """The result of every check and the size of every table, from one job per table."""
+
+    def lost_keys(fact: str) -> DataFrame:
+        return missing_keys(tables["silver_observations"], tables[fact]).withColumn("missing_in_gold", F.lit(True))
+
+    # The check that a table is populated gives its size, so only the other tables need a count.
+    sized = {each.table for each in checks if "populated" in each.populated}
+    counts = [TableChecks(layer, name) for name, layer in COUNTED_TABLES.items() if name not in sized]
+    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
+        checked = [submit(pool, spark, _results, each, tables.__getitem__) for each in checks]
+        checked.append(submit(pool, spark, _results, _CROSS_LAYER, lost_keys))
+        counted = [submit(pool, spark, _results, each, tables.__getitem__) for each in counts]
+    results = [result for job in checked for result in job.result()]
+    figures = results + [result for job in counted for result in job.result()]
+    return results, [{**each, "row_count": each["observed"]} for each in figures if each["check_name"] == "populated"]
+
+
 def _results(checks: TableChecks, read: Callable[[str], DataFrame]) -> list[dict]:
     """The few report rows of one table. Any error in reading it becomes the details of failed checks."""
     descriptions = checks.descriptions()

@@ -89,10 +89,17 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind the rows, leaving out those whose size Spark does not know."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(size for size in sizes if size < 2**62)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks or buckets suit these rows: one per core at least, and more as the data grows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(MAX_TASKS, math.ceil(_input_bytes(rows) / BYTES_PER_TASK)))
+    return max(cores, min(MAX_TASKS, math.ceil(input_bytes(rows) / BYTES_PER_TASK)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -104,10 +111,3 @@ def spread(rows: DataFrame) -> DataFrame:
 def submit(pool: Executor, spark: SparkSession, work: Callable, *arguments) -> Future:
     """Run Spark actions on another thread, under the caller's job group and scheduler pool."""
     return pool.submit(inheritable_thread_target(spark)(work), *arguments)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the sources behind the rows, leaving out those whose size Spark does not know."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(size for size in sizes if size < 2**62)

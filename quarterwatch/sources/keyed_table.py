@@ -1,4 +1,4 @@
-"""A table spread over hash buckets of its key, so that an update rewrites only the buckets it touches."""
+"""Tables spread over hash buckets of their key, so that an update leaves all other buckets alone."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.cells import quoted
-from quarterwatch.session import BYTES_PER_TASK, MAX_TASKS, task_count
+from quarterwatch.session import BYTES_PER_TASK, MAX_TASKS, input_bytes, task_count
 from quarterwatch.sources.tables import PartitionedTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _BUCKET = "bucket"
 # Buckets may outgrow their size by this factor before the table is spread over more of them.
 _SLACK = 4
@@ -38,11 +40,16 @@ class KeyedTable:
         return self.storage.version().properties["buckets"]
 
     def read(self) -> DataFrame:
-        return self.storage.read().drop(_BUCKET)
+        return self._rows_in(None)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows of the buckets in which these keys fall."""
-        return self.storage.read(self._touched(keys, self.bucket_count())).drop(_BUCKET)
+        return self._rows_in(self._touched(keys, self.bucket_count()))
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """Only the rows that match one of these keys, none of which is null."""
+        buckets = self._touched(keys, self.bucket_count())
+        return self._rows_in(buckets, lambda stored: stored.join(keys, keys.columns, "left_semi"))
 
     def create(self, rows: DataFrame) -> bool:
         """Write the first contents unless the table exists, and say whether they were written."""
@@ -52,21 +59,6 @@ class KeyedTable:
         self._write(rows.repartition(count, *self._bucket_by), [], count)
         return True
 
-    def fold_in(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
-    ) -> None:
-        """Merge rows in with ``combine``, an aggregation by key that can be applied to its own result.
-
-        ``keys`` can name the affected keys, or more than those, where that is cheaper than computing the rows.
-        """
-        arrivals = combine(rows)
-        if self.create(arrivals):
-            return
-        count = self.bucket_count()
-        if touched := self._touched(rows if keys is None else keys, count):
-            together = self.storage.read(touched).drop(_BUCKET).unionByName(arrivals)
-            self._update(combine(together.repartition(count, *self._bucket_by)), touched, count)
-
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match ``keys``, which must cover all new rows."""
         if self.create(rows):
@@ -75,21 +67,23 @@ class KeyedTable:
         if touched := self._touched(keys, count):
             # Inside a struct, a null key matches a null key.
             key = F.struct(*map(quoted, keys.columns)).alias("_key")
-            stored = self.storage.read(touched).select("*", key)
-            others = stored.join(keys.select(key), "_key", "left_anti").drop("_key", _BUCKET)
+            others = self._rows_in(touched).select("*", key).join(keys.select(key), "_key", "left_anti").drop("_key")
             self._update(others.unionByName(rows).repartition(count, *self._bucket_by), touched, count)
 
-    def _update(self, clustered: DataFrame, touched: list[int], count: int) -> None:
-        """Replace the touched buckets. Their new size tells whether the whole table has outgrown its buckets."""
-        table_bytes = self._write(clustered, touched, count) / len(touched) * count
-        needed = math.ceil(table_bytes / self._bucket_bytes)
+    def _rows_in(self, buckets: list[int] | None, narrow: Transform = lambda stored: stored) -> DataFrame:
+        return narrow(self.storage.read(buckets).drop(_BUCKET))
+
+    def _update(self, clustered: DataFrame, replaced: list[int], count: int) -> None:
+        """Write the rows, and spread the table wider if it has outgrown its buckets, which are all alike in size."""
+        self._write(clustered, replaced, count)
+        needed = math.ceil(count * self.storage.stored_bytes(replaced[:1]) / self._bucket_bytes)
         if needed > _SLACK * count and count < MAX_TASKS:
             wider = min(needed, MAX_TASKS)
             self._write(self.read().repartition(wider, *self._bucket_by), range(count), wider)
 
-    def _write(self, clustered: DataFrame, replaced: Sequence[int], count: int) -> int:
+    def _write(self, clustered: DataFrame, replaced: Sequence[int], count: int) -> None:
         bucketed = clustered.withColumn(_BUCKET, self._bucket(count))
-        return self.storage.replace(bucketed, replaced, properties={"buckets": count})
+        self.storage.replace(bucketed, replaced, properties={"buckets": count})
 
     def _bucket(self, count: int) -> Column:
         """The hash that ``repartition`` uses, so that each task writes exactly one bucket."""
@@ -98,3 +92,45 @@ class KeyedTable:
     def _touched(self, keys: DataFrame, count: int) -> list[int]:
         """The numbers of the buckets that hold the keys: at most ``count`` integers."""
         return [row[0] for row in keys.select(self._bucket(count)).distinct().collect()]
+
+
+class MergingTable(KeyedTable):
+    """A table that merges arriving rows with ``combine``, an aggregation by key that can take its own result.
+
+    Rewriting buckets for a handful of rows would be wasteful. A batch that is ``max_pending`` times
+    smaller than its buckets is stored beside them and merged on reading, until a bucket has
+    gathered that many.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_by: Sequence[str],
+        combine: Transform,
+        buckets: int | None = None,
+        max_pending: int = 16,
+    ):
+        super().__init__(spark, path, bucket_by, buckets)
+        self._combine = combine
+        self._max_pending = max_pending
+
+    def merge(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """``keys`` can name the affected keys, or more than those, where that is cheaper than computing the rows."""
+        arrivals = self._combine(rows)
+        if self.create(arrivals):
+            return
+        count = self.bucket_count()
+        due = self._touched(rows if keys is None else keys, count)
+        if not due:
+            return
+        if input_bytes(rows) * self._max_pending < len(due) * self.storage.stored_bytes(due[:1]):
+            folders = self.storage.version().folders
+            due = [bucket for bucket in due if len(folders.get(str(bucket), [])) > self._max_pending]
+        together = self.storage.read(due).drop(_BUCKET).unionByName(arrivals)
+        self._update(self._combine(together.repartition(count, *self._bucket_by)), due, count)
+
+    def _rows_in(self, buckets: list[int] | None, narrow: Transform = lambda stored: stored) -> DataFrame:
+        version = self.storage.version()
+        rows = narrow(self.storage.read(buckets, version).drop(_BUCKET))
+        return self._combine(rows) if any(len(folders) > 1 for folders in version.folders.values()) else rows

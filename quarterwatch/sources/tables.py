@@ -65,8 +65,8 @@ class _VersionedTable:
         """The folder of each partition that one write has filled."""
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self._at(folder).child_names() if "=" in name}
 
-    def _published(self) -> Version:
-        version = self.version()
+    def _published(self, version: Version | None = None) -> Version:
+        version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return version
@@ -139,9 +139,9 @@ class PartitionedTable(_VersionedTable):
         self._own_folders: set[str] = set()
         self._own_replaced: deque[tuple[float, set[str]]] = deque()
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """All rows, or those of some partitions without even listing the others."""
-        version = self._published()
+    def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
+        """All rows, or those of some partitions without even listing the others; by default the current ones."""
+        version = self._published(version)
         return self._scan(version.schema, self._paths(version.folders, partitions))
 
     def append(self, rows: DataFrame) -> None:
@@ -153,11 +153,10 @@ class PartitionedTable(_VersionedTable):
         partitions: Iterable,
         verify: Callable[[DataFrame], None] | None = None,
         properties: dict | None = None,
-    ) -> int:
+    ) -> None:
         """Drop the given partitions and add the rows, in one step. Other partitions are not touched.
 
         ``verify`` sees the rows as written, and can prevent their publication by raising.
-        Returns the number of bytes written.
         """
         base = self.version()
         folder = self._new_folder(base)
@@ -175,7 +174,10 @@ class PartitionedTable(_VersionedTable):
         self._publish(version)
         self._own_folders.update(leaf for (leaf,) in written.values())
         self._expire_own_folders(version)
-        return self._at(folder).total_bytes()
+
+    def stored_bytes(self, partitions: Iterable) -> int:
+        paths = self._paths(self._published().folders, partitions)
+        return sum(Location(self.spark, path).total_bytes() for path in paths)
 
     def file_sizes(self) -> DataFrame:
         """One row per data file: its ``partition``, as text, and its size in ``bytes``."""

@@ -8,8 +8,9 @@ checkpoint makes a stop at any point harmless.
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,7 +25,7 @@ from quarterwatch.plans import bronze, gold, silver, statistical
 from quarterwatch.session import cached
 from quarterwatch.sources.delimited import select_cells, to_sheets
 from quarterwatch.sources.filesystem import Location
-from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.sources.keyed_table import KeyedTable, MergingTable
 from quarterwatch.sources.landing import watch_folder
 from quarterwatch.sources.raw_tables import OBSERVATION_CELLS, schema_of
 from quarterwatch.sources.tables import PartitionedTable
@@ -163,7 +164,7 @@ class ListingStream(TableStream):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         super().__init__(spark, root)
-        self.versions = KeyedTable(spark, f"{root}/file_versions", self._VERSION, buckets)
+        self.versions = MergingTable(spark, f"{root}/file_versions", self._VERSION, self._span, buckets)
 
     def apply(self, batch: DataFrame) -> None:
         sightings = (
@@ -172,7 +173,7 @@ class ListingStream(TableStream):
             .selectExpr(*self._VERSION, "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
         )
         with cached(self._span(sightings)) as spans:
-            self.versions.fold_in(spans, self._span)
+            self.versions.merge(spans)
 
     def result(self) -> DataFrame:
         versions = self.versions.read()
@@ -204,15 +205,7 @@ class IngestionHealthStream(TableStream):
 
     def apply(self, batch: DataFrame) -> None:
         dated = batch.withColumn("month", utc_month("downloaded_at_utc"))
-        hour = utc_hour("downloaded_at_utc")
-        months, first, last = dated.agg(
-            F.collect_set("month"), F.unix_seconds(F.min(hour)), F.unix_seconds(F.max(hour))
-        ).first()
-        # Whole hours, as a range that Parquet can use to skip the rest of the month.
-        in_span = F.expr(
-            f"downloaded_at_utc >= timestamp_seconds({first or 0}L)"
-            f" AND downloaded_at_utc < timestamp_seconds({(last or 0) + 3600}L)"
-        )
+        months, in_span = self._extent(dated)
         known = self.seen.read(months).where(in_span) if self.seen.exists() else dated.where(F.lit(False))
         self.seen.append(dated.distinct().subtract(known).hint("rebalance", "month"))
         with cached(hourly_health(self.seen.read(months).where(in_span))) as figures:
@@ -222,3 +215,11 @@ class IngestionHealthStream(TableStream):
 
     def result(self) -> DataFrame:
         return self.hours.read()
+
+    @staticmethod
+    def _extent(batch: DataFrame) -> tuple[list[date], Column]:
+        """A batch's months, and its span of whole hours as a range by which Parquet can skip all other rows."""
+        hour = F.unix_seconds(utc_hour("downloaded_at_utc"))
+        months, start, stop = batch.agg(F.collect_set("month"), F.min(hour), F.max(hour) + 3600).first()
+        time = F.col("downloaded_at_utc")
+        return months, (time >= F.timestamp_seconds(F.lit(start))) & (time < F.timestamp_seconds(F.lit(stop)))

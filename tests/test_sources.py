@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterwatch.plans import bronze
 from quarterwatch.sources import delimited, landing
 from quarterwatch.sources.catalog import Bucketing
-from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.sources.keyed_table import KeyedTable, MergingTable
 from quarterwatch.sources.tables import PartitionedTable, SnapshotTable
 from tests.rows import SITE, frame, plan_of, tuples
 
@@ -22,6 +22,7 @@ def responses(spark, bodies: dict[str, str]):
 def test_any_address_lands_inside_the_folder_and_comes_back(spark, tmp_path):
     # Made-up hostile addresses.
     urls = ["/etc/x", *(SITE + path for path in ("../../../../x", "_a/.b/_c", "a//b c+d%20/é!/x.gz", "[a]/{b}*?/x:1"))]
+    urls.append(f"{SITE}{'é' * 150}/{'_' * 500}")
     bodies = {url: f"line\r\nof {url}" for url in urls}
     folder = tmp_path / "raw folder%41"
     landing.land_responses(responses(spark, bodies), str(folder))
@@ -129,12 +130,27 @@ def test_keyed_table_takes_more_buckets_as_it_grows(spark, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, bucket_bytes=10_000)
     table.create(rows(0, 10))
-    table.fold_in(rows(5, 2000), lambda both: both.distinct())
+    table.replace_keys(rows(5, 2000), rows(5, 2000))
     assert table.bucket_count() > 4
-    table.fold_in(rows(1999, 2001), lambda both: both.distinct())
+    table.replace_keys(rows(1999, 2001), rows(1999, 2001))
     assert tuples(table.read()) == tuples(rows(0, 2001))
 
 
+def test_small_batches_wait_beside_their_bucket_until_it_is_due(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+    def rows(keys, n):
+        return spark.range(keys).selectExpr("md5(string(id)) AS key", f"{n} AS n")
+
+    table = MergingTable(spark, str(tmp_path), ["key"], greatest, buckets=1, max_pending=2)
+    states = []
+    for keys, n in [(100, 0), (1, 7), (2, 3), (1, 9), (1, 1), (1000, 1)]:
+        table.merge(rows(keys, n))
+        states.append((len(table.read().inputFiles()), *table.read().selectExpr("count(*)", "sum(n)").first()))
+    assert states == [(1, 100, 0), (2, 100, 7), (3, 100, 10), (1, 100, 12), (2, 100, 12), (1, 1000, 1010)]
+
+
 def test_writer_expires_only_folders_that_it_wrote_itself(spark, tmp_path):
     def rows(text):
         return frame(spark, "part int, text string", [(1, text)])
