@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from quarterwatch.analysis import incidents, levels, questions, seasons, sectors, sketches, vintages
 from quarterwatch.functions.cells import is_finite
 from quarterwatch.operators import history, scoring
+from quarterwatch.plans import gold, silver
 from quarterwatch.plans import queries as layers
-from quarterwatch.plans import silver
 from quarterwatch.session import scratch_folder
 from quarterwatch.sources.raw_tables import read_table
 from quarterwatch.sources.tables import publish
@@ -42,7 +42,11 @@ def series_period_population(
     spark: SparkSession, data_dir: str, series_id: str = HEADLINE_SERIES, period: str = "Q01"
 ) -> DataFrame:
     """One series' value for one period of every year, beside that year's population."""
-    return questions.period_across_years(layers.fact_observations(spark, data_dir), series_id, period)
+    # Parquet can test this on the padded ids, and skip the row groups whose dictionary lacks the series.
+    candidates = read_table(spark, data_dir, "observations_raw").where(F.col("series_id").contains(series_id))
+    context = layers.silver_series(spark, data_dir), layers.silver_population(spark, data_dir)
+    facts = gold.observation_facts(silver.clean_observations(candidates), *context)
+    return questions.period_across_years(facts, series_id, period)
 
 
 def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2019) -> DataFrame:

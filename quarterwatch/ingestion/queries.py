@@ -7,7 +7,7 @@ A job writes under ``output``, or in new scratch space if none is given: the lan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.ingestion import changes, files, listing, monitoring, population
+from quarterwatch.ingestion import changes, files, listing, monitoring, population, releases
 from quarterwatch.ingestion.audit import AuditLog
 from quarterwatch.ingestion.sites import RecordedSite
 from quarterwatch.session import scratch_folder
@@ -69,6 +69,12 @@ def ingest_source_files(spark: SparkSession, data_dir: str, output: str | None =
     return audit.read().where(F.col("ingestion_run_id") == run.run_id)
 
 
+def ingest_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run an ingestion and return the lines of the data files it landed, stamped with their release times."""
+    site, audit, raw_folder = _open_site(spark, data_dir, output or scratch_folder(spark, "ingestion"))
+    return releases.released_lines(files.ingest_files(site, audit, raw_folder).attempts, raw_folder)
+
+
 def ingest_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse recovery: a run that ends before its audit append, the restart, and one more run.
 

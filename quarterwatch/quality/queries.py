@@ -33,7 +33,7 @@ def quality_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on silver: completeness, valid years and periods, grain, metadata and population."""
-    return suite.check_layer(_layers(spark, data_dir), "SILVER")
+    return suite.check_layer(DerivedTables(RawTables(spark, data_dir)), "SILVER")
 
 
 def quality_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,10 +71,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None, bucket_by: str
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for a few actions in a row. Their lineage stays, so lost parts are computed again."""
+    # Adaptive execution does not merge the small partitions of a cached plan.
+    kept = rows.coalesce(task_count(rows)).persist()
     try:
-        yield rows.persist()
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()
 
 
 @contextmanager

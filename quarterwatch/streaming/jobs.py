@@ -68,7 +68,11 @@ class StreamJob(ABC):
 
 
 class BronzeFileStream(StreamJob):
-    """Appends the lines of each landed data file to a table, exactly once per path."""
+    """Appends the lines of each landed data file to a table, exactly once per path.
+
+    A file that is replaced at the same path is not read again. Ingestion delivers such new releases
+    to the streams of raw observations.
+    """
 
     def result(self) -> DataFrame:
         schema = schema_of("observations_raw", ["source_url", *OBSERVATION_CELLS])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterwatch.streaming import jobs
-from tests.rows import SITE, arrow_table, at, line, lines, tuples
+from tests.rows import SITE, arrow_table, at, frame, line, lines, tuples
 
 
 @pytest.fixture
@@ -42,6 +42,12 @@ def test_revision_withdraws_an_alert_even_if_the_job_dies_between_its_two_tables
     assert tuples(deliver(new_job(), original)) == []
 
 
+def test_delivery_that_is_still_being_written_is_not_read(spark, deliver, tmp_path):
+    frame(spark, "observations_raw", lines("unfinished", [1])).write.parquet(f"{tmp_path}/inbox/_draft")
+    job = jobs.ObservationStream(spark, str(tmp_path / "state"))
+    assert tuples(deliver(job, lines("A", [1])), "series_id") == [("A",)]
+
+
 def test_revised_year_loses_its_lead(spark, deliver, tmp_path):
     job = jobs.BestYearStream(spark, str(tmp_path / "state"))
     assert tuples(deliver(job, lines("A", [1, 1, 1, 1, 9]))) == [("A", 2001, 9.0, 1)]
