@@ -1,8 +1,5 @@
 """Replacing the many small files that appends leave behind by few large ones."""
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,50 +13,57 @@ class CompactionError(RuntimeError):
     """The compacted files do not hold the same rows, so they were not published."""
 
 
-@dataclass(frozen=True)
-class Compacted:
-    """A partition that was rewritten."""
-
-    partition: str
-    files_before: int
-    files_planned: int
-
-
 def partition_files(table: PartitionedTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each ``partition``."""
     return table.file_sizes().groupBy("partition").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
 
-def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Compacted]:
-    """Rewrite each partition that has more files than its size calls for, and say which those were.
+def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Merge each partition's small files, and return how many files they became in each rewritten partition.
 
-    The new files are compared with the old ones before they replace them, all in one step.
+    Folders whose files average half the target size are left alone, so old data is not rewritten
+    again and again. The new files are compared with the old ones before they replace them in one step.
     """
-    sized = [
-        Compacted(row.partition, row.files, math.ceil(row.bytes / target_file_bytes))
-        for row in partition_files(table).collect()
-    ]
-    plan = [entry for entry in sized if entry.files_planned < entry.files_before]
-    if not plan:
-        return []
-    partitions = [entry.partition for entry in plan]
-    rows = table.read(partitions)
+    version = table.version()
+    fragmented = _fragmented_partitions(table.file_sizes(version), target_file_bytes).collect()
+    if not fragmented:
+        return {}
+    plan = {row.partition: row.files_planned for row in fragmented}
+    small = {folder for row in fragmented for folder in row.folders}
+    rows = table.read(version=version.only(small))
 
     def verify(written: DataFrame) -> None:
         before, after = _fingerprint(rows).union(_fingerprint(written)).collect()
         if before != after:
             raise CompactionError(f"Compacting {table.path} would change its rows: {before} and {after} differ")
 
-    table.replace(_one_task_per_file(rows, table.column, plan), partitions, verify)
+    rest = version.only(version.all_folders() - small)
+    table.replace(_one_task_per_file(rows, table.column, plan), partitions=(), verify=verify, base=rest)
     return plan
 
 
-def _one_task_per_file(rows: DataFrame, column: str, plan: list[Compacted]) -> DataFrame:
+def _fragmented_partitions(files: DataFrame, target_file_bytes: int) -> DataFrame:
+    """The partitions whose small files would fit into fewer, with the ``folders`` that hold those."""
+    return (
+        files.groupBy("partition", "folder")
+        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+        .where(F.expr("bytes / files") < target_file_bytes / 2)
+        .groupBy("partition")
+        .agg(
+            F.collect_list("folder").alias("folders"),
+            F.sum("files").alias("files"),
+            F.ceil(F.sum("bytes") / target_file_bytes).alias("files_planned"),
+        )
+        .where("files_planned < files")
+    )
+
+
+def _one_task_per_file(rows: DataFrame, column: str, plan: dict[str, int]) -> DataFrame:
     """Give each partition its own range of tasks, and deal its rows out evenly among them."""
     tasks, first = {}, 0
-    for entry in plan:
-        tasks[entry.partition] = f"array({first}, {entry.files_planned})"
-        first += entry.files_planned
+    for partition, files in plan.items():
+        tasks[partition] = f"array({first}, {files})"
+        first += files
     ranges = ", ".join(f"'{partition}', {span}" for partition, span in tasks.items())
     # Runs of neighbouring rows stay together, which keeps the files as compressible as they were.
     run = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), 10))

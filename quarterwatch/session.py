@@ -23,7 +23,7 @@ SETTINGS = {
 }
 
 # Compressed input per task. Series data grows about twentyfold when it is decoded.
-BYTES_PER_TASK = 32 * 2**20
+BYTES_PER_TASK = 16 * 2**20
 # Spark's default limit on the buckets of a table.
 MAX_TASKS = 100_000
 

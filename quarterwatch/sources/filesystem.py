@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The columns of Spark's binary file source. Declaring them lets it read an empty list of paths.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Location:
     """A path, reached through the same Hadoop file system that Spark's readers and writers use."""

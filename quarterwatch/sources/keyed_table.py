@@ -18,7 +18,7 @@ _SLACK = 4
 
 
 class KeyedTable:
-    """It starts with ``buckets``, or as many as suit the first write, and takes more as it grows."""
+    """A table that starts with ``buckets``, or as many as suit its first write, and takes more as it grows."""
 
     def __init__(
         self,

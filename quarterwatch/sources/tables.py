@@ -13,7 +13,7 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatch.sources import catalog
-from quarterwatch.sources.filesystem import Location
+from quarterwatch.sources.filesystem import FILE_SCHEMA, Location
 
 # The only partition of a table that is not partitioned.
 _WHOLE = ""
@@ -41,6 +41,11 @@ class Version:
     def all_folders(self) -> set[str]:
         return {folder for folders in self.folders.values() for folder in folders}
 
+    def only(self, chosen: set[str]) -> "Version":
+        """The same version with only some of its folders."""
+        kept = {value: [folder for folder in folders if folder in chosen] for value, folders in self.folders.items()}
+        return replace(self, folders={value: folders for value, folders in kept.items() if folders})
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -153,12 +158,14 @@ class PartitionedTable(_VersionedTable):
         partitions: Iterable,
         verify: Callable[[DataFrame], None] | None = None,
         properties: dict | None = None,
+        base: Version | None = None,
     ) -> None:
         """Drop the given partitions and add the rows, in one step. Other partitions are not touched.
 
-        ``verify`` sees the rows as written, and can prevent their publication by raising.
+        ``verify`` sees the rows as written, and can prevent their publication by raising. The change
+        is made to ``base``, by default the current version, and is refused if another got there first.
         """
-        base = self.version()
+        base = base or self.version()
         folder = self._new_folder(base)
         schema = rows.schema.jsonValue()
         rows.withColumn(_PARTITION_COPY, F.col(self.column)).write.parquet(
@@ -179,14 +186,16 @@ class PartitionedTable(_VersionedTable):
         paths = self._paths(self._published().folders, partitions)
         return sum(Location(self.spark, path).total_bytes() for path in paths)
 
-    def file_sizes(self) -> DataFrame:
-        """One row per data file: its ``partition``, as text, and its size in ``bytes``."""
-        paths = self._paths(self._published().folders)
-        if not paths:
-            return self.spark.createDataFrame([], "partition string, bytes bigint")
-        partition = F.regexp_extract("path", r"=([^/=]+)/[^/]+$", 1)
-        files = self.spark.read.format("binaryFile").load(paths)
-        return files.select(partition.alias("partition"), F.col("length").alias("bytes"))
+    def file_sizes(self, version: Version | None = None) -> DataFrame:
+        """One row per data file: its ``partition`` as text, its ``folder`` and its size in ``bytes``."""
+        paths = self._paths(self._published(version).folders)
+        place = r"([^/]+/[^/=]+=([^/]+))/[^/]+$"
+        files = self.spark.read.format("binaryFile").schema(FILE_SCHEMA).load(paths)
+        return files.select(
+            F.regexp_extract("path", place, 2).alias("partition"),
+            F.regexp_extract("path", place, 1).alias("folder"),
+            F.col("length").alias("bytes"),
+        )
 
     def _expire_own_folders(self, current: Version) -> None:
         """Remove what this object itself wrote, once it has been out of use for the retention time."""

@@ -7,6 +7,7 @@ from quarterwatch.maintenance.incremental import SeriesView, StoredScores
 from quarterwatch.maintenance.upsert import upsert, with_actions
 from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.raw_tables import read_table
+from quarterwatch.sources.tables import PartitionedTable
 from tests.compare import Sql, assert_same_rows
 from tests.rows import frame, lines, tuples
 
@@ -90,13 +91,34 @@ def test_compaction_keeps_every_row_and_then_has_nothing_to_do(archive):
     report = archive.compact()
     assert set(tuples(report, "files_before", "files_after")) == {(5, 1)}
     assert_same_rows(archive.table.read(), before)
-    assert compaction.compact(archive.table) == []
+    assert compaction.compact(archive.table) == {}
 
 
-def test_large_partition_is_compacted_into_several_files(archive):
-    largest = compaction.partition_files(archive.table).orderBy("bytes").tail(1)[0]
-    report = archive.compact(target_file_bytes=largest.bytes // 2 + 1)
-    assert tuples(report.where(f"load_year = {largest.partition}"), "files_after") == [(2,)]
+def test_small_files_become_several_large_ones_and_large_files_stay(spark, tmp_path):
+    def rows(files):
+        return spark.range(0, 20_000, numPartitions=files).selectExpr("1 AS part", "md5(string(id)) AS text")
+
+    table = PartitionedTable(spark, str(tmp_path), "part")
+    table.append(rows(files=1))
+    (large,) = table.read().inputFiles()
+    target = table.stored_bytes([1]) * 2 // 3
+    table.append(rows(files=10))
+    assert compaction.compact(table, target) == {"1": 2}
+    assert large in table.read().inputFiles()
+    assert (len(table.read().inputFiles()), table.read().count()) == (3, 40_000)
+
+
+def test_append_during_compaction_is_not_lost(archive, monkeypatch):
+    count = archive.table.read().count()
+
+    def append_meanwhile(rows, *_):
+        archive.table.append(rows)
+        return rows
+
+    monkeypatch.setattr(compaction, "_one_task_per_file", append_meanwhile)
+    with pytest.raises(FileExistsError):
+        archive.compact()
+    assert archive.table.read().count() == 2 * count
 
 
 def test_compaction_that_would_change_rows_is_not_published(archive, monkeypatch):
