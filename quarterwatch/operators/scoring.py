@@ -72,7 +72,10 @@ def score_series(
     rules: ScoringRules = DEFAULT_RULES,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """Add changes, baselines, score and severity to any table of ordered series, however long."""
+    """Add changes, baselines, score and severity to any table of ordered series, however long.
+
+    Values must be finite and not null. Rows that tie in ``order`` take their places in any order.
+    """
     with_past = history.with_long_history(rows, keys, order, value, HISTORY_DEPTH, block_rows)
     return history.drop_history(score_history(with_past, quoted(value), rules))
 

@@ -26,6 +26,7 @@ def stream_bronze_files(
     """Load the offered data files into bronze as they land, each exactly once."""
     job = jobs.BronzeFileStream(spark, output or scratch_folder(spark, "stream"))
     files = read_table(spark, data_dir, "file_responses").where(F.col("file_name") == DATA_FILE)
+    # Every file belongs to exactly one delivery, and all deliveries are made.
     dealt = files.withColumn("delivery", F.pmod(F.xxhash64("source_url"), F.lit(deliveries)))
     for delivery in range(deliveries):
         land_responses(dealt.where(F.col("delivery") == delivery), f"{job.root}/inbox")

@@ -12,7 +12,7 @@ _OBSERVATIONS = [
     *(line("YEARS", year, "Q01", 6) for year in ("2147483648", "2019.0", "\t2019", "２０１９", "2019\n", "", None)),
     *lines("VALUES", [".5", "5.", "-0.0", "+1e2", "1e999", "NaN", "Infinity", "1d", "0x1p3", "1\t", ".", "1e", "1_0"]),
     *(line("PERIODS", 2020, period, 7) for period in (" q01", "Q05", "a01", "A2020", "A", "A1\n", "", "Q1", None)),
-    *(line(series, 2020, "Q01", 8) for series in ("", "  ", "case", "CASE", "CASE ", None)),
+    *(line(series, 2020, "Q01", 8) for series in ("", "  ", "case", "CASE", "CASE\xa0", None)),
     *lines("CONSTANT", [0.1] * 30, first_year=2018),
     *lines("ZEROS", [0, 0, 0, 0, 0, 3, 0, 0.1, 0.2, -0.3, 0, 0, -4, -8, 0, 1]),
     *lines("NO_SUM", [0.1, 0.2, -0.3, None, 1, 2, 3, 4, 4, 3, 2, 1]),
