@@ -5,11 +5,12 @@ from quarterwatch.maintenance import compaction, queries
 from quarterwatch.maintenance.archive import ObservationArchive
 from quarterwatch.maintenance.incremental import SeriesView, StoredScores
 from quarterwatch.maintenance.upsert import upsert, with_actions
+from quarterwatch.plans import silver, statistical
 from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.raw_tables import read_table
 from quarterwatch.sources.tables import PartitionedTable
 from tests.compare import Sql, assert_same_rows
-from tests.rows import frame, lines, tuples
+from tests.rows import frame, line, lines, tuples
 
 
 def test_upsert_matches_null_keys_and_writes_nothing_when_repeated(spark, tmp_path):
@@ -64,6 +65,17 @@ def test_incremental_scores_equal_a_rebuild_and_report_the_changed_events(spark,
     assert_same_rows(StoredScores(spark, output).table.read(), sql["anomaly_scores"])
 
 
+def test_small_revision_is_scored_without_rewriting_the_stored_observations(spark, data_dir, tmp_path):
+    raw = read_table(spark, data_dir, "observations_raw")
+    revision = frame(spark, "observations_raw", [line("GAPS", 2003, "Q02", 14, released="2025-01-01")])
+    scores = StoredScores(spark, str(tmp_path))
+    scores.update(raw)
+    stored = set(scores.store.table.read().inputFiles())
+    assert set(tuples(scores.rescore(revision), "series_id")) == {("GAPS",)}
+    assert stored < set(scores.store.table.read().inputFiles())
+    assert_same_rows(scores.table.read(), statistical.anomaly_scores(silver.clean_observations(raw.union(revision))))
+
+
 def test_only_series_that_received_rows_are_derived_again(spark, tmp_path):
     def update(label, rows):
         def sizes(observations):

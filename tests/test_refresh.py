@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterwatch.plans import bronze, jobs
-from quarterwatch.plans.refresh import refresh_tables
+from quarterwatch.plans.refresh import refresh_layers, refresh_tables
 from quarterwatch.plans.warehouse import DEFINITIONS, Warehouse, tables_of, with_upstream
 from quarterwatch.quality import suite
 from quarterwatch.sources.raw_tables import RawTables
@@ -54,6 +54,16 @@ def test_run_that_stopped_before_its_first_table_can_be_resumed(spark, data_dir,
     assert refresh_tables(working, ["silver_population"], working.latest_run_id()) == []
 
 
+def test_resumed_run_that_loads_bronze_rebuilds_what_rests_on_it(spark, tmp_path):
+    warehouse, raw = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "raw"
+    refresh_layers(warehouse, str(raw), ["bronze"])
+    refresh_layers(warehouse, layers=["silver"])
+    (raw / "files").mkdir(parents=True)
+    (raw / "files" / bronze.DATA_FILE).write_text("series_id\tyear\tperiod\tvalue\nA\t2020\tQ01\t1")
+    refresh_layers(warehouse, str(raw), ["bronze", "silver"], warehouse.latest_run_id())
+    assert tuples(warehouse["silver_observations"], "series_id", "value") == [("A", 1.0)]
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_written_table_matches_its_statement(warehouse, sql, name):
     widened = name in ("quarterly_metrics", "series_movement", "series_baselines", "anomaly_scores")
