@@ -14,7 +14,7 @@ _COPY = "_copy"
 
 MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 5_000_000
-# Bounds the cut points that are collected and broadcast, whatever the size of the input.
+# Blocks grow with the input so that about this many cut points at most are collected and broadcast.
 MAX_CUTS = 100_000
 SAMPLES_PER_BLOCK = 32
 
@@ -82,7 +82,6 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bloc
         .select(F.struct(*keys).alias("_group"), F.struct(*order).alias("_position"))
         .withColumn("_place", place)
         .where(F.col("_place") % stride == 0)
-        .limit(MAX_CUTS)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_cut_count"))
         .withColumn("_has_ties", F.size("_cuts") < F.col("_cut_count"))

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
@@ -51,23 +51,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    partition_by: str | None = None,
+    bucket_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+    under: str | None = None,
+) -> DataFrame:
     """Compute rows once into shared scratch space, where the loss of an executor cannot touch them.
 
-    They can be stored in partitions, to filter by, or else in buckets, to group and join by. The
-    folder made for them is removed when the application ends.
+    They can be stored in partitions, to filter by, or else in buckets, to group and join by.
+    ``options`` go to the Parquet writer. The folder made for them is removed when the application
+    ends, or earlier with the ``interim_folder`` that it lies ``under``.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
+    folder = f"{under}/{uuid.uuid4().hex}" if under else scratch_folder(spark, "intermediate")
     bucketing = catalog.Bucketing(bucket_by, task_count(rows), [bucket_by]) if bucket_by else None
     if bucketing:
-        catalog.write_bucketed(rows, folder, bucketing)
+        catalog.write_bucketed(rows, folder, bucketing, options)
     else:
-        rows.write.parquet(folder, partitionBy=partition_by)
-    Location(spark, folder).remove_on_exit()
+        rows.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
+    if not under:
+        Location(spark, folder).remove_on_exit()
     return catalog.read_folder(spark, catalog.ParquetFolder(folder, rows.schema.toNullable(), bucketing))
 
 
+@contextmanager
+def interim_folder(spark: SparkSession) -> Iterator[str]:
+    """New scratch space for the steps of one job. It is removed when the block ends."""
+    folder = scratch_folder(spark, "interim")
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for a few actions in a row. Their lineage stays, so lost parts are computed again."""
@@ -80,15 +98,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list folders with a few tasks per core, instead of one task for each directory."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list folders with a few tasks per core, instead of one task for each directory."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return changed_setting(spark, name, min(int(spark.conf.get(name)), 2 * spark.sparkContext.defaultParallelism))
 
 
 def input_bytes(rows: DataFrame) -> int:

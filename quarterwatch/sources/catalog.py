@@ -1,7 +1,7 @@
 """Parquet folders seen through Spark's catalog, which is the only way to write and read buckets."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,7 +31,7 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_bucketed(rows: DataFrame, path: str, bucketing: Bucketing) -> None:
+def write_bucketed(rows: DataFrame, path: str, bucketing: Bucketing, options: Mapping[str, str] | None = None) -> None:
     """Write one sorted file per bucket. Spark skips the shuffle for rows that are bucketed already."""
     spark = rows.sparkSession
     # Computed measures hardly ever repeat, so building dictionaries of them is wasted work.
@@ -41,7 +41,7 @@ def write_bucketed(rows: DataFrame, path: str, bucketing: Bucketing) -> None:
             rows.repartition(bucketing.count, bucketing.column)
             .write.bucketBy(bucketing.count, bucketing.column)
             .sortBy(*bucketing.sort_by)
-            .saveAsTable(name, format="parquet", path=Location(spark, path).qualified, **plain)
+            .saveAsTable(name, format="parquet", path=Location(spark, path).qualified, **plain, **(options or {}))
         )
 
 
