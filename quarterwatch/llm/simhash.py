@@ -40,20 +40,23 @@ _KEY_SCHEMA = "key long, is_visitor boolean, fingerprint long"
 _HASHES_PER_SUM = 255
 
 
-def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
-) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, its 64-bit ``fingerprint`` and ``component_id``, the least id that links lead to.
 
-    Fingerprints are linked if they differ in ``max_distance`` bits or fewer. ``max_bucket`` changes
-    only how the links are found. Every row gives one row, also if it is repeated or has no id; a
-    component of rows without ids has a null id. Null and blank texts have the fingerprint zero.
-    Texts of any length are used whole, other columns are ignored, and an empty table gives no rows.
+    Fingerprints are linked if they differ in ``max_distance`` bits or fewer. Every row gives one
+    row, also if it is repeated or has no id; a component of rows without ids has a null id. Null and
+    blank texts have the fingerprint zero. Texts of any length are used whole, other columns are
+    ignored, and an empty table gives no rows.
     """
+    return fingerprint_groups(fingerprints(docs, shingle_words), max_distance)
+
+
+def fingerprint_groups(marked: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Add ``component_id`` to ``doc_id`` and ``fingerprint``. ``max_bucket`` changes only how links are found."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    marked = stored(fingerprints(docs, shingle_words))
-    with interim_folder(docs.sparkSession) as interim:
+    marked = stored(marked.select("doc_id", "fingerprint"))
+    with interim_folder(marked.sparkSession) as interim:
         distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), interim)
         links = stored(_links(distinct.select("fingerprint"), max_distance, max_bucket, interim), interim)
         roots = connected_components(links, interim).withColumnRenamed("node", "fingerprint")
