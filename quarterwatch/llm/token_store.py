@@ -38,15 +38,15 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     Every row is written, also if it is repeated; rows without an id come first, and rows that share
     one are ordered by their texts. Other columns are ignored. An empty table gives an empty store.
     """
-    spark, shards, id_type = docs.sparkSession, task_count(docs), vocabulary.id_type(end_id)
+    spark, id_type = docs.sparkSession, vocabulary.id_type(end_id)
     id_count = max(vocabulary.size, end_id + 1)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
     with interim_folder(spark) as interim:
         tokenized = ordered.mapInArrow(lambda rows: _plain_frames(rows, vocabulary, end_id), _PLAIN_SCHEMA)
         plain = stored(tokenized, interim)
         frequencies = rans.scale_frequencies(_sums(plain.select(F.posexplode("counts")), id_count))
-        shard_starts = bounds_of(_sums(plain.select("shard", "n_tokens"), shards))
+        shard_starts = bounds_of(_sums(plain.select("shard", "n_tokens")))
         frames = plain.drop("counts").mapInArrow(
             lambda rows: _coded_frames(rows, rans.Coder(frequencies), shard_starts, id_type), _FRAME_SCHEMA
         )
@@ -147,11 +147,12 @@ def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _sums(pairs: DataFrame, size: int) -> np.ndarray:
-    """The sum of the second column for each value of the first, which is below ``size``."""
+def _sums(pairs: DataFrame, at_least: int = 0) -> np.ndarray:
+    """The sum of the second column at each place that the first names: a token id or a shard, so there are few."""
     found = pairs.toDF("place", "value").groupBy("place").agg(F.sum("value").alias("total")).toArrow()
-    sums = np.zeros(size, np.int64)
-    sums[found["place"].to_numpy()] = found["total"].to_numpy()
+    places = found["place"].to_numpy()
+    sums = np.zeros(max(at_least, places.max(initial=0) + 1), np.int64)
+    sums[places] = found["total"].to_numpy()
     return sums
 
 
