@@ -45,7 +45,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
         _long_array([row["hash"] for row in hot]),
         _long_array([min(most, math.ceil(row["count"] / MIN_ROWS_PER_SALT)) for row in hot]),
     )
-    hot_keys = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.explode(salts).alias("_hash", "_salts")))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    hot_keys = F.broadcast(one_row.select(F.explode(salts).alias("_hash", "_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.withColumn("_hash", F.xxhash64(key)).join(hot_keys, "_hash", "left").fillna({"_salts": 1})

@@ -81,7 +81,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The corpus's ids from ``start`` up to ``end``, as rows of ``start`` and ``ids``. Only their blocks are decoded."""
+    """The ids from ``start`` up to ``end``, as rows of ``start`` and ``ids``. Only their blocks are decoded."""
     frequencies = _read_frequencies(spark, folder)
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

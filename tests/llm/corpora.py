@@ -44,6 +44,7 @@ ODD_TEXTS = [
     (-910, LONG_TEXT, "a"),
     (2**40, prose(7, 80), "b"),
     (912, prose(7, 80), None),
+    *((913 + cut, prose(8, 400 - cut), "b") for cut in range(6)),
 ]
 # A repeated row, two texts under one id, and rows without an id.
 ODD_IDS = [

@@ -52,7 +52,8 @@ def test_a_hot_source_is_sampled_exactly_whatever_the_partitioning(spark, monkey
         return tuples(plan_mix(rows.repartition(partitions), F.col("size"), mixture), "doc_id", "source", "copies")
 
     first = copies(seed=0, partitions=2)
-    assert Counter(row[1:] for row in first) == {("hot", 0): 2500, ("hot", 1): 1500, ("cold", 1): 1000, ("cold", 2): 1000}
+    taken = Counter(row[1:] for row in first)
+    assert taken == {("hot", 0): 2500, ("hot", 1): 1500, ("cold", 1): 1000, ("cold", 2): 1000}
     assert copies(seed=1, partitions=2) != first
     monkeypatch.setattr("quarterwatch.llm.mixing.task_count", lambda _: 100)
     assert copies(seed=0, partitions=5) == first

@@ -56,7 +56,8 @@ def test_gradients_equal_finite_differences():
 
     for name, slope in model.gradients(instances, sizes, labels).items():
         change = random.normal(0, 1e-5, slope.shape)
-        assert (loss_with(name, change) - loss_with(name, -change)) / 2 == pytest.approx((slope * change).sum(), rel=1e-4)
+        rise = (loss_with(name, change) - loss_with(name, -change)) / 2
+        assert rise == pytest.approx((slope * change).sum(), rel=1e-4)
 
 
 def test_passages_cover_the_whole_text_and_ignore_its_neighbours():

@@ -97,7 +97,9 @@ def test_a_common_line_in_many_settings_is_spread_over_the_buckets(spark):
     layout, batch = Anchoring(100, buckets=20), pa.record_batch({"doc_id": np.arange(2000), "text": texts})
 
     def largest_share(crowded: np.ndarray) -> float:
-        buckets = np.concatenate([origins["bucket"] for _, origins in anchored_suffixes([batch], layout, crowded)])
+        """The largest bucket's share of the different strings; copies are dropped before any exchange."""
+        strings, origins = map(np.concatenate, zip(*anchored_suffixes([batch], layout, crowded)))
+        buckets = origins["bucket"][np.unique(strings, axis=0, return_index=True)[1]]
         return np.bincount(buckets).max() / len(buckets)
 
     docs = documents(spark, numbered(texts)).select("doc_id", F.col("text").cast("binary"))

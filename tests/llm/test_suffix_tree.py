@@ -29,8 +29,8 @@ class PlainTree:
         def left_out(node, token) -> float:
             return (self.after[node][token] - 1) / (self.totals[node] - 1)
 
-        repeated = ((token, count) for token, count in self.after[context].items() if count > 1)
-        gain = sum(count * math.log(left_out(context, token) / left_out(context[1:], token)) for token, count in repeated)
+        repeated = ((token, n) for token, n in self.after[context].items() if n > 1)
+        gain = sum(n * math.log(left_out(context, token) / left_out(context[1:], token)) for token, n in repeated)
         return gain / self.totals[context]
 
     def chance(self, history, token) -> float:
@@ -58,7 +58,8 @@ class PlainTree:
 def assert_scored_like_the_plain_tree(found, rows, held_out, settings=TreeSettings()):
     tree = PlainTree([text for doc_id, text, _ in rows if not held_out(doc_id)], settings)
     expected = in_order((doc_id, held_out(doc_id), *tree.row(text)) for doc_id, text, _ in rows)
-    assert tuples(found.drop("mean_depth")) == [pytest.approx(row, rel=1e-9) for row in expected]
+    close = [(*row[:5], *(pytest.approx(score, rel=1e-9) for score in row[5:])) for row in expected]
+    assert tuples(found.drop("mean_depth")) == close
 
 
 def test_corpus_is_scored_like_the_plain_tree(spark, corpus_dir, corpus):
