@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 ZERO_MEAN = 1e-9
 # A spread no larger than this is rounding noise between values that are meant to be equal.
 ZERO_SPREAD = 1e-6
+# Squares of distances beyond this could overflow. Scaling them by a power of two is exact.
+_HUGE = 2.0**500
+_SHRINK = 2.0**-600
 
 
 def ratio(numerator: str, divisor: str, above: float = 0.0) -> Column:
-    """The quotient, or null unless the divisor exceeds ``above``."""
-    return F.expr(f"CASE WHEN ({divisor}) > {above!r}D THEN ({numerator}) / ({divisor}) END")
+    """The quotient, or null unless the divisor exceeds ``above``, and in place of NaN."""
+    return F.expr(f"CASE WHEN ({divisor}) > {above!r}D THEN nanvl(({numerator}) / ({divisor}), NULL) END")
 
 
 def percent_of(change: str, base: str, at_least: float = 0.0) -> Column:
@@ -27,8 +30,8 @@ def percent_of(change: str, base: str, at_least: float = 0.0) -> Column:
 
 
 def reaches(number: str, threshold: float, decimals: int) -> Column:
-    """Whether a non-negative number, rounded half up, is at least the threshold; false for null."""
-    return F.expr(f"coalesce({number} >= {threshold - 0.5 * 10**-decimals!r}D, false)")
+    """Whether a non-negative number, rounded half up, is at least the threshold; false for null and NaN."""
+    return F.expr(f"coalesce(nanvl({number}, NULL) >= {threshold - 0.5 * 10**-decimals!r}D, false)")
 
 
 def distance_outside(value: str, low: str, high: str) -> Column:
@@ -46,12 +49,18 @@ def mean_of(values: Sequence[str], count: str) -> Column:
     return F.expr(f"{values[0]} + try_divide({' + '.join(_offsets(values))}, {count})")
 
 
-def stddev_of(values: Sequence[str], count: str) -> Column:
-    """The sample standard deviation; null for fewer than two values."""
-    offsets = _offsets(values)
+def scale_of(values: Sequence[str]) -> Column:
+    """1, or a tiny power of two if the values lie so far apart that the squares of their distances would overflow."""
+    reach = " + ".join(f"abs({offset})" for offset in _offsets(values))
+    return F.expr(f"IF({reach} > {_HUGE!r}D, {_SHRINK!r}D, 1D)")
+
+
+def stddev_of(values: Sequence[str], count: str, scale: str) -> Column:
+    """The sample standard deviation; null for fewer than two values. ``scale`` is a column made by ``scale_of``."""
+    offsets = [f"({offset} * {scale})" for offset in _offsets(values)]
     total, squares = " + ".join(offsets), " + ".join(f"{offset} * {offset}" for offset in offsets)
     spread = f"abs({squares} - power({total}, 2) / greatest({count}, 1))"
-    return F.expr(f"sqrt(try_divide({spread}, greatest({count} - 1, 0)))")
+    return F.expr(f"sqrt(try_divide({spread}, greatest({count} - 1, 0))) / {scale}")
 
 
 def in_ascending_order(values: Sequence[str]) -> Column:

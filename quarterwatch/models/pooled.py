@@ -72,7 +72,7 @@ def _signals(quarters: DataFrame) -> tuple[DataFrame, list[str]]:
     }
     scaled = {name: f"({amount}) / scale" for name, amount in guides.items()}
     weights = {"rough": "usual_change / scale", "unseasonal": f"{features.usual_seasonal_miss()} / usual_change"}
-    described = quarters.withColumns(
+    described = history.with_scales(quarters, 12).withColumns(
         {
             "previous_value": F.col(history.back(1)),
             "scale": history.trailing_stddev(12),

@@ -70,7 +70,7 @@ def joint_signals(readable: DataFrame, series: DataFrame, min_history: int = 8)
         "move": features.in_units_of(f"{move} - {features.drift()}", "usual_change"),
     }
     quarters = materialize(
-        gold.quarterly_history(figures)
+        history.with_scales(gold.quarterly_history(figures), 8)
         .where(f"{history.trailing_count(min_history)} = {min_history}")
         .withColumns(
             {

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.cells import quoted
-from quarterwatch.functions.stats import mean_of, stddev_of
+from quarterwatch.functions.stats import mean_of, scale_of, stddev_of
 from quarterwatch.operators.blocks import BLOCK, IS_CUT, Blocks, cut_into_blocks, drop_block_columns
 
 _PREFIX = "_back_"
 _LENGTH = f"{_PREFIX}count"
+_SCALE = f"{_PREFIX}scale_"
 
 
 def back(steps: int) -> str:
@@ -36,7 +37,13 @@ def trailing_mean(size: int) -> Column:
 
 
 def trailing_stddev(size: int) -> Column:
-    return stddev_of(trailing_values(size), trailing_count(size))
+    """For rows that have been through ``with_scales`` for this size."""
+    return stddev_of(trailing_values(size), trailing_count(size), f"{_SCALE}{size}")
+
+
+def with_scales(rows: DataFrame, *sizes: int) -> DataFrame:
+    """Add to the history the factors that keep trailing deviations of these sizes from overflowing."""
+    return rows.withColumns({f"{_SCALE}{size}": scale_of(trailing_values(size)) for size in sizes})
 
 
 def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, depth: int) -> DataFrame:

@@ -102,13 +102,14 @@ def with_rolling_statistics(rows: DataFrame, sizes: Sequence[int] = (4, 8, 12))
     for size in sizes:
         columns[f"rolling_{size}_period_avg"] = history.trailing_mean(size)
         columns[f"rolling_{size}_period_stddev"] = history.trailing_stddev(size)
-    return rows.withColumns(columns)
+    return history.with_scales(rows, *sizes).withColumns(columns)
 
 
 def with_baselines(rows: DataFrame, value: str = "value") -> DataFrame:
     """What is normal for the row: trailing means, deviations and quartiles, and its distance from them."""
     count = history.trailing_count(8)
-    described = rows.withColumn("_ascending", stats.in_ascending_order(history.trailing_values(8))).withColumns(
+    scaled = history.with_scales(rows, 8, 12)
+    described = scaled.withColumn("_ascending", stats.in_ascending_order(history.trailing_values(8))).withColumns(
         {
             "baseline_mean_8": history.trailing_mean(8),
             "baseline_stddev_8": history.trailing_stddev(8),

@@ -24,6 +24,9 @@ CASES = {
     "quartile distance of exactly 1.5": ([1000, 1001, 1002, 1020, 1005], 2.0, "MEDIUM"),
     "quartile distance and quarterly change": ([1000, 1001, 1002, 1200, 1005], 3.0, "HIGH"),
     "all but the yearly change": ([100, 101, 100, 101, 107], 5.0, "CRITICAL"),
+    "a value too large to square in the baseline": ([1, 1, 1e160, 1, 1, 1, 1, 1, 1], 0.0, "NORMAL"),
+    "such a value just before the baseline": ([1e160, 1, 3, 1, 3, 1, 3, 1, 3, 9], 6.0, "CRITICAL"),
+    "distances beyond the range of a double": ([1e308, 1e308, 1e308, -1e308, 1], 2.0, "MEDIUM"),
     "all zero": ([0, 0, 0, 0, 0], 0.0, "NORMAL"),
 }
 
@@ -39,6 +42,12 @@ def test_score_and_severity(last_rows, name):
     assert (last_rows[name].anomaly_score, last_rows[name].severity) == CASES[name][1:]
 
 
+def test_a_huge_value_leaves_the_z_scores_after_it_true(last_rows):
+    # One value h among eight has the mean h / 8 and the deviation h / sqrt(8).
+    assert last_rows["a value too large to square in the baseline"].z_score_8 == pytest.approx(-1 / math.sqrt(8))
+    assert last_rows["such a value just before the baseline"].z_score_8 == pytest.approx(7 / math.sqrt(8 / 7))
+
+
 def test_reasons_name_the_signals_in_order(spark):
     observations = clean_series(spark, {"A": [1000, 1001, 1002, 1200, 1005]})
     events = scoring.explained_events(statistical.score_quarters(observations))
