@@ -3,13 +3,14 @@
 Vectors that share a bucket in any of several hash tables are compared. Tasks compare bounded tiles
 by matrix product and emit one partner per vector, never the pairs.
 
-A crowded bucket is cut into chunks, and a vector first searches only its own. Crowds consist of
-near copies, so almost all of them find a good enough partner there. The others then search the rest
-of the bucket, so no candidate that could matter is skipped.
+Vectors with a common factor lie on one side of most hyperplanes, and crowd into a few buckets. A
+crowded bucket is split by new hyperplanes through its own mean, again and again until every part
+fits a tile. So each vector meets at most a tile of others in each table, and none is left out.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatch.operators.groups import join_lookup, keep_greatest
+from quarterwatch.operators.groups import keep_greatest
 from quarterwatch.session import materialize
 
-_BUCKET = ["hash_table", "bucket"]
 _MEAN_BUCKET_SIZE = 256
 _MIN_BITS = 3
+# No hyperplane separates copies of one vector. They lie this close to any through their mean.
+_ON_PLANE = 0.005
 _MATCH_SCHEMA = "id string, similarity double, partner string"
 
 
@@ -30,14 +32,13 @@ _MATCH_SCHEMA = "id string, similarity double, partner string"
 class Search:
     """What a search promises.
 
-    A partner with a cosine of at least ``similarity`` is missed with at most the chance ``miss_rate``,
-    unless one that is ``good_enough`` has been found. No task compares much more than ``tile_size``
-    vectors with as many others.
+    Outside crowds, a partner with a cosine of at least ``similarity`` is missed with at most the
+    chance ``miss_rate``. Within one, a partner is the likelier to be found the more it stands out
+    from the crowd. No task compares more than ``tile_size`` vectors with each other.
     """
 
     similarity: float = 0.95
     miss_rate: float = 0.01
-    good_enough: float = 0.975
     tile_size: int = 2048
     seed: int = 0
 
@@ -50,35 +51,27 @@ class Search:
 
 def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """For rows of a unique string ``id`` and a unit ``vector``: the best ``partner`` found and its ``similarity``."""
+    matches = tiles(vectors, search).groupBy("bucket").applyInArrow(_best_matches, _MATCH_SCHEMA)
+    return keep_greatest(matches, ["id"], ["similarity", "partner"])
+
+
+def tiles(vectors: DataFrame, search: Search = Search()) -> DataFrame:
+    """Each ``id`` and ``vector`` once for every hash table, with a ``bucket`` that holds a tile at most."""
     stored = materialize(vectors)
-    hashes = _hashes(*search.hash_shape(stored.count()), search.seed)
-    members = stored.select("id", "vector", F.posexplode(hashes).alias(*_BUCKET))
-    crowded = materialize(_oversized(members, search.tile_size))
-    chunked = _with_chunks(members, crowded)
-
-    own_chunk = chunked.groupBy(*_BUCKET, "chunk").applyInArrow(lambda tile: _best_matches(tile, tile), _MATCH_SCHEMA)
-    found = _best_per_vector(own_chunk)
-    if crowded.isEmpty():
-        return found
-
-    found = materialize(found)
-    settled = found.where(F.col("similarity") >= search.good_enough)
-    return _best_per_vector(found.unionByName(_search_whole_buckets(chunked.where("chunks > 1"), settled, search)))
-
-
-def _search_whole_buckets(crowds: DataFrame, settled: DataFrame, search: Search) -> DataFrame:
-    """Compare the unsettled members of crowded buckets, a tile at a time, with every chunk of their bucket."""
-    crowds = materialize(crowds)
-    unsettled = materialize(crowds.join(settled, "id", "left_anti").withColumnRenamed("chunks", "targets"))
-    tiles = _oversized(unsettled, search.tile_size, at_least=1)
-    queries = _with_chunks(unsettled, tiles).selectExpr(
-        *_BUCKET, "chunk AS query_tile", "explode(sequence(0, targets - 1)) AS chunk", "id", "vector"
-    )
-    candidates = join_lookup(crowds.drop("chunks"), tiles, _BUCKET, "inner").selectExpr(
-        *_BUCKET, "explode(sequence(0, chunks - 1)) AS query_tile", "chunk", "id", "vector"
-    )
-    cell = [*_BUCKET, "query_tile", "chunk"]
-    return queries.groupBy(*cell).cogroup(candidates.groupBy(*cell)).applyInArrow(_best_matches, _MATCH_SCHEMA)
+    count, dimensions = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
+    hashed = stored.select("*", F.posexplode(_hashes(*search.hash_shape(count), search.seed)).alias("table", "code"))
+    members, finished = hashed.select("id", "vector", F.xxhash64("table", "code").alias("bucket")), []
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions or 1)))
+    while True:
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), mean.alias("mean"))
+        crowds = materialize(sizes.where(F.col("size") > search.tile_size))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, finished, members)
+        finished.append(members.join(crowds, "bucket", "left_anti"))
+        bits = F.ceil(F.log2(2 * F.col("size") / search.tile_size))
+        part = F.arrow_udf(_parts, "long")("vector", "mean", "bucket", bits, F.xxhash64("id", "bucket"))
+        split = members.join(crowds, "bucket").select("id", "vector", F.xxhash64("bucket", part).alias("bucket"))
+        members = materialize(split)
 
 
 def _hashes(tables: int, bits: int, seed: int) -> Column:
@@ -94,30 +87,26 @@ def _hashes(tables: int, bits: int, seed: int) -> Column:
     return buckets("vector")
 
 
-def _oversized(members: DataFrame, tile_size: int, at_least: int = 2) -> DataFrame:
-    """The buckets that need ``at_least`` so many ``chunks`` to hold their members."""
-    needed = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("chunks"))
-    return needed.where(F.col("chunks") >= at_least)
-
-
-def _with_chunks(members: DataFrame, chunk_counts: DataFrame) -> DataFrame:
-    counted = join_lookup(members, chunk_counts, _BUCKET).fillna({"chunks": 1})
-    return counted.withColumn("chunk", F.expr("pmod(xxhash64(id, hash_table), chunks)"))
-
-
-def _best_per_vector(matches: DataFrame) -> DataFrame:
-    return keep_greatest(matches, ["id"], ["similarity", "partner"])
-
-
-def _best_matches(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    if not queries or not candidates:
-        return pa.schema({"id": pa.string(), "similarity": pa.float64(), "partner": pa.string()}).empty_table()
-    candidates = candidates.sort_by([("id", "descending")])
-    cosines = _to_matrix(queries["vector"]) @ _to_matrix(candidates["vector"]).T
-    own_place = pc.index_in(queries["id"], candidates["id"]).fill_null(-1).to_numpy()
-    cosines[own_place >= 0, own_place[own_place >= 0]] = -np.inf
-    best, partners = cosines.max(axis=1), candidates["id"].take(cosines.argmax(axis=1))
-    return pa.table({"id": queries["id"], "similarity": best, "partner": partners}).filter(np.isfinite(best))
+def _parts(vectors: pa.Array, means: pa.Array, buckets: pa.Array, bits: pa.Array, lots: pa.Array) -> pa.Array:
+    """Each vector's sides of its bucket's own ``bits`` hyperplanes. One that lies on a plane goes by its lot."""
+    centred, parts = _to_matrix(vectors) - _to_matrix(means), np.empty(len(vectors), np.int64)
+    order = np.argsort(buckets.to_numpy())
+    seeds, starts = np.unique(buckets.to_numpy()[order], return_index=True)
+    for seed, rows in zip(seeds.view(np.uint64), np.split(order, starts[1:])):
+        places = np.arange(bits[rows[0]].as_py())
+        heights = centred[rows] @ np.random.default_rng(seed).standard_normal((centred.shape[1], len(places)))
+        sides = np.where(abs(heights) > _ON_PLANE, heights > 0, lots.to_numpy()[rows, None] >> places & 1)
+        parts[rows] = sides @ (1 << places)
+    return pa.array(parts)
+
+
+def _best_matches(tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by([("id", "descending")])
+    matrix = _to_matrix(tile["vector"])
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, -np.inf)
+    best, partners = cosines.max(axis=1), tile["id"].take(cosines.argmax(axis=1))
+    return pa.table({"id": tile["id"], "similarity": best, "partner": partners}).filter(np.isfinite(best))
 
 
 def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from quarterwatch.analysis import vintages
 from quarterwatch.operators import history
 from quarterwatch.operators.blocks import BLOCK, cut_into_blocks
 from quarterwatch.operators.groups import join_lookup, with_group_totals
-from quarterwatch.operators.neighbours import Search, nearest_neighbours
+from quarterwatch.operators.neighbours import Search, nearest_neighbours, tiles
 from quarterwatch.operators.ranking import exact_quantiles, with_rank
 from quarterwatch.plans import silver
 from tests.compare import assert_same_rows
@@ -126,3 +127,27 @@ def test_neighbours_are_found_beside_a_crowd_of_copies(spark, tile_size):
     assert len(close) > 200
     assert np.mean([found.get(place, 0) >= best - 0.03 for place, best in close.items()]) >= 0.97
     assert all(found[place] == pytest.approx(1) for place in range(300, 500))
+
+
+def shocked_vectors(spark, count):
+    """Vectors with a mutual correlation of about 0.8, of which the last hundred are near copies of the first."""
+    generator = np.random.default_rng(count)
+    vectors = 2 * np.ones(23) + generator.standard_normal((count, 23))
+    vectors[-100:] = vectors[:100] + 0.25 * generator.standard_normal((100, 23))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors, spark.createDataFrame(pa.table({"id": np.arange(count).astype(str), "vector": list(vectors)}))
+
+
+def test_a_common_factor_keeps_the_search_linear_and_near_copies_are_found(spark):
+    search, comparisons = Search(), []
+    for count in (12_000, 24_000):
+        vectors, rows = shocked_vectors(spark, count)
+        sizes = tiles(rows, search).groupBy("bucket").count().toPandas()["count"]
+        assert sizes.max() <= search.tile_size and sizes.sum() == count * search.hash_shape(count)[0]
+        comparisons.append((sizes**2).sum())
+    assert comparisons[1] < 2.5 * comparisons[0]
+
+    best = (vectors[:1000] @ vectors.T - 9 * np.eye(1000, count)).max(axis=1)
+    found = {int(match.id): match.similarity for match in nearest_neighbours(rows, search).collect()}
+    hits = np.array([found.get(place, 0) for place in range(1000)]) >= best - 0.03
+    assert hits[:100].mean() >= 0.95 and hits[best >= 0.95].mean() >= 0.95
