@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quarterwatch.operators.ranking import with_rank
 from quarterwatch.plans import statistical
 from quarterwatch.plans.silver import OBSERVATION_KEY, OBSERVATION_RANKING
 from quarterwatch.session import materialize
-from quarterwatch.sources.tables import PartitionedTable
+from quarterwatch.sources.tables import publish
 
 # No signal of a grade looks further back than its eight-quarter baseline.
 _GRADING_DEPTH = 8
@@ -26,15 +27,7 @@ def versions(readable: DataFrame, block_rows: int | None = None) -> DataFrame:
 
     Where the files of one release disagree, the greatest value counts.
     """
-    dated = readable.where("released_at IS NOT NULL")
-    releases = materialize(dated.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max("value").alias("value")))
-    ordinary, hot = separate_hot_groups(releases, OBSERVATION_KEY, ["released_at"], block_rows)
-    numbered = _number_changes(ordinary)
-    if hot is not None:
-        numbered = numbered.unionByName(_number_changes_by_block(hot, block_rows))
-    return numbered.selectExpr(
-        *OBSERVATION_KEY, "version", "value", "released_at AS valid_from", "valid_to", "value - earlier AS revision"
-    )
+    return _versions_of(_releases(readable.where("released_at IS NOT NULL")), block_rows)
 
 
 def revision_tendencies(history: DataFrame) -> DataFrame:
@@ -73,9 +66,10 @@ def known_on(readable: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def rebuild_days(readable: DataFrame, days: Sequence[date], path: str) -> DataFrame:
     """Write the state on each day to that day's own folder and return it. Other days stay as they are."""
-    table = PartitionedTable(readable.sparkSession, path, "as_of")
-    table.replace(known_on(readable, days), days)
-    return table.read(set(days))
+    known = known_on(readable, days)
+    states = materialize(known, partition_by="as_of").select(*known.columns)
+    written = [publish(states.where(F.col("as_of") == day), f"{path}/{day}") for day in sorted(set(days))]
+    return reduce(DataFrame.union, written)
 
 
 def grades_at_first_release(readable: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def grades_at_first_release(readable: DataFrame) -> DataFrame:
     A *vintage* is a series as it stood at one release time. Only the part of a vintage that its
     new quarters look back on is rebuilt, so the work grows with the rows and not with their square.
     """
-    quarters = readable.where(is_quarter())
+    quarters = _releases(readable.where(is_quarter()))
     figures = quarters.groupBy(*OBSERVATION_KEY).agg(
         F.min("released_at").alias("first_released_at"), F.expr("max(struct(released_at, value)).value AS value")
     )
@@ -93,7 +87,7 @@ def grades_at_first_release(readable: DataFrame) -> DataFrame:
     )
     members = _with_vintages(graded_today.where("first_released_at IS NOT NULL"))
     as_published = (
-        members.join(versions(quarters), list(OBSERVATION_KEY))
+        members.join(_versions_of(quarters.where("released_at IS NOT NULL")), list(OBSERVATION_KEY))
         .where("valid_from <= vintage AND (valid_to IS NULL OR vintage < valid_to)")
         .select(*members.columns, "value")
     )
@@ -109,6 +103,21 @@ def grades_at_first_release(readable: DataFrame) -> DataFrame:
     )
 
 
+def _releases(readable: DataFrame) -> DataFrame:
+    """The value of each figure in each release, stored for the steps that share it."""
+    return materialize(readable.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max("value").alias("value")))
+
+
+def _versions_of(releases: DataFrame, block_rows: int | None = None) -> DataFrame:
+    ordinary, hot = separate_hot_groups(releases, OBSERVATION_KEY, ["released_at"], block_rows)
+    numbered = _number_changes(ordinary)
+    if hot is not None:
+        numbered = numbered.unionByName(_number_changes_by_block(hot, block_rows))
+    return numbered.selectExpr(
+        *OBSERVATION_KEY, "version", "value", "released_at AS valid_from", "valid_to", "value - earlier AS revision"
+    )
+
+
 def _number_changes(releases: DataFrame) -> DataFrame:
     """The releases that changed a figure, each with the ``earlier`` value, its ``version`` and ``valid_to``."""
     by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")

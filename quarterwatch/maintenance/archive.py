@@ -1,26 +1,61 @@
 """The bronze archive of every raw observation ever loaded, with one folder per year of loading."""
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.instants import utc_date
-from quarterwatch.maintenance.compaction import TARGET_FILE_BYTES, compact, partition_files
-from quarterwatch.sources.tables import PartitionedTable
+from quarterwatch.maintenance.compaction import TARGET_FILE_BYTES, compact
+from quarterwatch.session import submit
+from quarterwatch.sources.filesystem import Location
+from quarterwatch.sources.raw_tables import conform, schema_of
+from quarterwatch.sources.tables import SnapshotTable, tables_under
+
+_LAYOUT = "observations_raw"
+_YEAR_PREFIX = "load_year="
 
 
 class ObservationArchive:
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, "load_year")
+        self.spark = spark
+        self.path = path
+
+    def years(self) -> dict[int, SnapshotTable]:
+        return {int(table.path.rpartition("=")[2]): table for table in tables_under(self.spark, self.path, depth=1)}
+
+    def read(self) -> DataFrame:
+        folders = [table.contents().path for table in self.years().values()]
+        return _with_year(self.spark.read.schema(schema_of(_LAYOUT)).parquet(*folders, recursiveFileLookup=True))
 
     def append(self, raw: DataFrame) -> None:
-        self.table.append(raw.withColumn("load_year", F.year(utc_date("loaded_at"))))
+        """Write the rows aside, and then move each year's files into place in one step."""
+        rows, name = conform(raw, _LAYOUT), f"append-{uuid.uuid4().hex}"
+        draft = Location(self.spark, f"{self.path}/_{name}")
+        _with_year(rows).write.parquet(draft.qualified, partitionBy="load_year")
+        for year in draft.child_names():
+            if year.startswith(_YEAR_PREFIX):
+                table = SnapshotTable(self.spark, f"{self.path}/{year}")
+                table.create(rows.schema)
+                target = Location(self.spark, f"{table.contents().path}/{name}")
+                Location(self.spark, f"{draft.qualified}/{year}").move_to_unused(target)
+        draft.remove()
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, expire: bool = False) -> DataFrame:
+        """Compact the archive, and report what each year then holds and its files before and after.
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Compact the archive, and report what each year then holds and its files before and after."""
-        before = self._file_counts("files_before")
-        compact(self.table, target_file_bytes)
+        With ``expire``, replaced folders that this process wrote are removed at once.
+        """
+        years = self.years()
+        with ThreadPoolExecutor() as pool:
+            jobs = {year: submit(pool, self.spark, compact, table, target_file_bytes) for year, table in years.items()}
+        counts = [(year, *job.result()) for year, job in jobs.items()]
+        if expire:
+            for table in years.values():
+                table.expire()
         contents = (
-            self.table.read()
+            self.read()
             .groupBy("load_year")
             .agg(
                 F.count("*").alias("row_count"),
@@ -29,7 +64,9 @@ class ObservationArchive:
                 F.max("loaded_at").alias("last_loaded_at"),
             )
         )
-        return contents.join(before, "load_year").join(self._file_counts("files_after"), "load_year")
+        files = self.spark.createDataFrame(counts, "load_year int, files_before long, files_after long")
+        return contents.join(files, "load_year")
+
 
-    def _file_counts(self, name: str) -> DataFrame:
-        return partition_files(self.table).selectExpr("int(partition) AS load_year", f"files AS {name}")
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_year", F.year(utc_date("loaded_at")))

@@ -1,75 +1,51 @@
 """Replacing the many small files that appends leave behind by few large ones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.cells import quoted
-from quarterwatch.sources.tables import PartitionedTable
+from quarterwatch.session import input_bytes
+from quarterwatch.sources.tables import SnapshotTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 class CompactionError(RuntimeError):
-    """The compacted files do not hold the same rows, so they were not published."""
+    """The compacted files do not hold the table's rows, so they were not published."""
 
 
-def partition_files(table: PartitionedTable) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` in each ``partition``."""
-    return table.file_sizes().groupBy("partition").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+def read_with_appends(table: SnapshotTable) -> DataFrame:
+    """The table's contents, with the folders that have been added inside them since."""
+    contents = table.contents()
+    return table.spark.read.schema(contents.schema).parquet(contents.path, recursiveFileLookup=True)
 
 
-def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """Merge each partition's small files, and return how many files they became in each rewritten partition.
+def compact(table: SnapshotTable, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[int, int]:
+    """Rewrite a table as files of about the target size, and return its number of files before and after.
 
-    Folders whose files average half the target size are left alone, so old data is not rewritten
-    again and again. The new files are compared with the old ones before they replace them in one step.
+    A table whose files average half the target is left alone, so old data is not rewritten again and
+    again. The new files are compared with the table as it then stands, and replace it in one step.
     """
-    version = table.version()
-    fragmented = _fragmented_partitions(table.file_sizes(version), target_file_bytes).collect()
-    if not fragmented:
-        return {}
-    plan = {row.partition: row.files_planned for row in fragmented}
-    small = {folder for row in fragmented for folder in row.folders}
-    rows = table.read(version=version.only(small))
+    rows = read_with_appends(table)
+    files, size = len(rows.inputFiles()), input_bytes(rows)
+    planned = math.ceil(size / target_file_bytes)
+    if planned >= files or size / files >= target_file_bytes / 2:
+        return files, files
 
     def verify(written: DataFrame) -> None:
-        before, after = _fingerprint(rows).union(_fingerprint(written)).collect()
+        before, after = _fingerprint(read_with_appends(table)).union(_fingerprint(written)).collect()
         if before != after:
             raise CompactionError(f"Compacting {table.path} would change its rows: {before} and {after} differ")
 
-    rest = version.only(version.all_folders() - small)
-    table.replace(_one_task_per_file(rows, table.column, plan), partitions=(), verify=verify, base=rest)
-    return plan
-
-
-def _fragmented_partitions(files: DataFrame, target_file_bytes: int) -> DataFrame:
-    """The partitions whose small files would fit into fewer, with the ``folders`` that hold those."""
-    return (
-        files.groupBy("partition", "folder")
-        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-        .where(F.expr("bytes / files") < target_file_bytes / 2)
-        .groupBy("partition")
-        .agg(
-            F.collect_list("folder").alias("folders"),
-            F.sum("files").alias("files"),
-            F.ceil(F.sum("bytes") / target_file_bytes).alias("files_planned"),
-        )
-        .where("files_planned < files")
-    )
-
-
-def _one_task_per_file(rows: DataFrame, column: str, plan: dict[str, int]) -> DataFrame:
-    """Give each partition its own range of tasks, and deal its rows out evenly among them."""
-    tasks, first = {}, 0
-    for partition, files in plan.items():
-        tasks[partition] = f"array({first}, {files})"
-        first += files
-    ranges = ", ".join(f"'{partition}', {span}" for partition, span in tasks.items())
-    # Runs of neighbouring rows stay together, which keeps the files as compressible as they were.
-    run = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), 10))
-    span = F.expr(f"map({ranges})[string({quoted(column)})]")
-    dealt = rows.withColumn("_task", (span[0] + F.pmod(run, span[1])).cast("int"))
-    return dealt.repartitionById(first, "_task").drop("_task")
+    table.replace(_one_task_per_file(rows, planned), verify=verify)
+    return files, len(table.read().inputFiles())
+
+
+def _one_task_per_file(rows: DataFrame, files: int) -> DataFrame:
+    """Deal the rows out in runs of neighbours, which keeps the files as compressible as they were."""
+    return rows.repartition(files, F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10)))
 
 
 def _fingerprint(rows: DataFrame) -> DataFrame:

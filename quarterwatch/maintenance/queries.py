@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.instants import is_before
-from quarterwatch.maintenance.incremental import StoredScores
-from quarterwatch.maintenance.upsert import upsert, with_actions
+from quarterwatch.maintenance.upsert import create_keyed, upsert, with_actions
 from quarterwatch.plans import bronze, silver
 from quarterwatch.plans.queries import silver_observations, silver_series
-from quarterwatch.session import scratch_folder, spread
+from quarterwatch.session import scratch_folder, spread, task_count
 from quarterwatch.sources.delimited import select_cells, to_sheets
-from quarterwatch.sources.keyed_table import KeyedTable
 from quarterwatch.sources.raw_tables import COLUMNS, OBSERVATION_CELLS, RawTables, conform, is_good_response
+from quarterwatch.sources.tables import SnapshotTable
+from quarterwatch.streaming.jobs import ScoreStream
 
 
 def observations_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the offered data files into the stored clean observations, and say what happened to each row."""
-    table = KeyedTable(spark, f"{output or scratch_folder(spark, 'stored')}/silver_observations", ["series_id"])
-    table.create(silver_observations(spark, data_dir))
+    table = SnapshotTable(spark, f"{output or scratch_folder(spark, 'stored')}/silver_observations")
+    create_keyed(table, silver_observations(spark, data_dir), silver.OBSERVATION_KEY)
     lines = select_cells(_offered_sheets(spark, data_dir, bronze.DATA_FILE), OBSERVATION_CELLS)
     changes = upsert(table, silver.clean_observations(conform(lines, "observations_raw")), silver.OBSERVATION_KEY)
     merged = with_actions(table.read(), changes, silver.OBSERVATION_KEY)
@@ -32,8 +32,8 @@ def observations_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 def series_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the offered series files into the stored series table, and say what happened to each row."""
-    table = KeyedTable(spark, f"{output or scratch_folder(spark, 'stored')}/silver_series", ["series_id"])
-    table.create(silver_series(spark, data_dir))
+    table = SnapshotTable(spark, f"{output or scratch_folder(spark, 'stored')}/silver_series")
+    create_keyed(table, silver_series(spark, data_dir), ["series_id"])
     raw = RawTables(spark, data_dir)
     lines = select_cells(_offered_sheets(spark, data_dir, bronze.SERIES_FILE), list(COLUMNS["series_raw"]))
     incoming = silver.name_series(lines, raw["sector_raw"], raw["class_raw"], raw["measure_raw"])
@@ -44,12 +44,16 @@ def series_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 def anomalies_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Apply the rows loaded since a day to the stored scores, and list the events that changed."""
+    """Apply the rows loaded since a day to the stored scores, and list the events that they changed.
+
+    The changes are stored with the scores, so a repeated run alters nothing and reports them again.
+    """
     raw = RawTables(spark, data_dir)["observations_raw"]
-    scores = StoredScores(spark, output or scratch_folder(spark, "stored"))
-    if not scores.table.exists():
-        scores.update(raw.where(is_before("loaded_at", since)))
-    return scores.rescore(raw.where(~is_before("loaded_at", since)))
+    scores = ScoreStream(spark, output or scratch_folder(spark, "stored"), task_count(raw))
+    if not scores.log.exists():
+        scores.catch_up(raw.where(is_before("loaded_at", since)))
+    scores.catch_up(raw.where(~is_before("loaded_at", since)))
+    return scores.event_changes(since)
 
 
 def _offered_sheets(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:

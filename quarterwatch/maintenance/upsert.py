@@ -5,32 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatch.session import materialize
-from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.session import materialize, task_count
+from quarterwatch.sources.catalog import Bucketing
+from quarterwatch.sources.tables import SnapshotTable
 
 
-def upsert(table: KeyedTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def create_keyed(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Write a table's first contents, in buckets of its first key, unless it exists."""
+    if not table.exists():
+        table.replace(rows, Bucketing(keys[0], task_count(rows), keys))
+
+
+def upsert(table: SnapshotTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace or add the incoming rows, one per key, where a null key matches a null key.
 
     Returns each incoming row with its ``action`` (INSERTED, UPDATED or UNCHANGED) and the
-    ``previous`` stored row. Only buckets in which something changes are rewritten, and all of them
-    are published together, so a stop loses nothing and a repeated merge writes nothing.
+    ``previous`` stored row. The merged table is published whole, so a stop loses nothing, and a
+    repeated merge writes nothing. That suits whole releases; a trickle of rows belongs in a stream.
     """
-    arrivals = materialize(incoming)
-    columns, key = arrivals.columns, F.struct(*keys).alias("_key")
-    stored = table.read_near(arrivals) if table.exists() else arrivals.where(F.lit(False))
+    stored = table.read()
+    columns, key = stored.columns, F.struct(*keys).alias("_key")
     action = (
         F.when(F.col("previous").isNull(), "INSERTED")
         .when(F.col("previous") == F.struct(*columns), "UNCHANGED")
         .otherwise("UPDATED")
     )
     changes = materialize(
-        arrivals.select("*", key)
+        incoming.select("*", key)
         .join(stored.select(key, F.struct(*columns).alias("previous")), "_key", "left")
         .select(*columns, action.alias("action"), "previous")
     )
-    changed = changes.where("action != 'UNCHANGED'")
-    table.replace_keys(changed.select(*keys), changed.select(*columns))
+    changed = changes.where("action != 'UNCHANGED'").select(*columns)
+    if not changed.isEmpty():
+        others = stored.select("*", key).join(changed.select(key), "_key", "left_anti").drop("_key")
+        table.replace(others.unionByName(changed), table.bucketing())
     return changes
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.session import materialize, task_count
+from quarterwatch.session import materialize
 from quarterwatch.sources.delimited import in_pieces, read_sheets, select_cells
 from quarterwatch.sources.landing import scan_folder
 from quarterwatch.sources.population_json import DOCUMENT_NAME, flatten_documents
@@ -26,8 +26,6 @@ TABLES = (*FILE_TABLES.values(), POPULATION_TABLE)
 
 # Traces each bronze row to its file. It is not one of the publisher's columns.
 ORIGIN = "_source_url"
-# More distinct header names than this mean that data lines are being read as headers.
-MAX_HEADER_NAMES = 5_000
 
 
 def read_observations(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -61,15 +59,15 @@ class LandedFiles:
 
     def __init__(self, spark: SparkSession, raw_folder: str):
         sheets = in_pieces(read_sheets(spark, raw_folder, list(FILE_TABLES)))
-        self._sheets = materialize(sheets.coalesce(task_count(sheets)), partition_by="file_name")
-        names = self._sheets.select("file_name", F.explode("header").alias("name")).where("name != ''")
-        self._names = names.distinct().take(MAX_HEADER_NAMES + 1)
-        if len(self._names) > MAX_HEADER_NAMES:
-            raise ValueError(f"The files in {raw_folder} have more than {MAX_HEADER_NAMES} distinct header names")
+        self._sheets = materialize(sheets, partition_by="file_name")
+        self._names: dict[str, list[str]] = {}
 
     def header_names(self, file_name: str) -> list[str]:
-        """Every name in the headers of these files, in code point order."""
-        return sorted(row.name for row in self._names if row.file_name == file_name)
+        """Every name in the headers of these files, in code point order. Other files are not looked at."""
+        if file_name not in self._names:
+            names = self._sheets.where(F.col("file_name") == file_name).select(F.explode("header")).distinct()
+            self._names[file_name] = sorted(name for (name,) in names.collect() if name)
+        return self._names[file_name]
 
     def table(self, file_name: str) -> DataFrame:
         """The files' lines under all of their header names, null where a file lacks a column."""

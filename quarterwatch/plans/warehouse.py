@@ -6,7 +6,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatch.functions.cells import quoted
 from quarterwatch.operators import scoring
 from quarterwatch.plans import bronze, gold, serving, silver, statistical
 from quarterwatch.session import materialize, new_run_id
@@ -112,16 +111,23 @@ class Warehouse:
     """The written tables, at ``<root>/<layer>/<name>``.
 
     Raw tables come from ``raw`` if that is given, and from the warehouse's bronze layer otherwise.
+    With a ``database``, each table that is written is offered to SQL users as
+    ``<database>_<layer>.<name>``. From then on the name follows every refresh, whoever runs it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, raw: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, raw: Tables | None = None, database: str | None = None):
         self.spark = spark
         self.root = root
         self._raw = raw
+        self._database = database
 
     def table(self, name: str) -> SnapshotTable:
-        layer = "bronze" if name in bronze.TABLES else DEFINITIONS[name].layer
-        return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}")
+        if name in bronze.TABLES:
+            layer, comment = "bronze", "Landed rows, as published"
+        else:
+            layer, comment = DEFINITIONS[name].layer, DEFINITIONS[name].comment
+        sql_name = self._database and f"{self._database}_{layer}.{name}"
+        return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}", sql_name, comment)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in BRONZE_SOURCES:
@@ -147,13 +153,6 @@ class Warehouse:
     def written_tables(self) -> list[str]:
         return [name for name in (*bronze.TABLES, *DEFINITIONS) if self.table(name).exists()]
 
-    def register(self, database: str) -> None:
-        """Offer the current contents of every written table to SQL users as ``<database>.<name>``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name in self.written_tables():
-            comment = DEFINITIONS[name].comment if name in DEFINITIONS else "Landed rows, as published"
-            self.table(name).register(f"{quoted(database)}.{name}", comment)
-
 
 class DerivedTables:
     """All tables as plans over the raw tables, for when no warehouse has been written.

@@ -86,26 +86,18 @@ def interim_folder(spark: SparkSession) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for a few actions in a row. Their lineage stays, so lost parts are computed again."""
-    # Adaptive execution does not merge the small partitions of a cached plan.
-    kept = rows.coalesce(task_count(rows)).persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 @contextmanager
 def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Give a session setting another value until the block ends."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -59,14 +59,16 @@ def read_folder(spark: SparkSession, folder: ParquetFolder) -> DataFrame:
 
 
 def create_view(spark: SparkSession, name: str, folder: ParquetFolder, comment: str) -> None:
-    """Point a lasting view at the folder."""
+    """Point the lasting view ``<database>.<table>`` at the folder. The database is created if it is absent."""
+    database, _, table = map(quoted, name.rpartition("."))
     location = Location(spark, folder.path)
     if any(child.endswith(".parquet") for child in location.child_names()):
         query = f"SELECT * FROM parquet.{quoted(location.qualified)}"
     else:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in folder.schema)
         query = f"SELECT {', '.join(nulls)} WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(comment)} AS {query}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} COMMENT {sql_text(comment)} AS {query}")
 
 
 @contextmanager

@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.cells import strip_white_space
-from quarterwatch.operators.groups import join_lookup
-from quarterwatch.session import materialize
-from quarterwatch.sources.landing import landed_url, scan_folder
-
-# Files up to this size are parsed whole, without a shuffle. Larger ones are shared between tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
+from quarterwatch.sources.landing import scan_folder, with_text_splits
 
 _HAS_TEXT = r"btrim(line, ' \t') != ''"
+# A byte order mark says how a file is encoded, and is no part of its first name.
+_UNMARKED_BODY = r"IF(startswith(body, '\uFEFF'), substring(body, 2), body)"
 
 
 def header_names(line: Column) -> Column:
@@ -26,9 +23,15 @@ def header_names(line: Column) -> Column:
     return F.transform(F.split(line, "\t"), lambda name: F.translate(strip_white_space(name), " ", "_"))
 
 
+def body_header() -> Column:
+    """The header names of a row's ``body``, found without splitting the rest; null if it has no line with text."""
+    line = F.regexp_extract(F.expr(_UNMARKED_BODY), r"(?<![^\r\n])[ \t]*+[^\r\n]++", 0)
+    return header_names(F.nullif(line, F.lit("")))
+
+
 def to_sheets(files: DataFrame) -> DataFrame:
     """Add the ``header`` and data ``lines`` of each row's ``body``, passing over blank lines."""
-    filled = files.withColumn("lines", F.expr(rf"filter(split(body, r'[\r\n]+'), line -> {_HAS_TEXT})"))
+    filled = files.withColumn("lines", F.expr(rf"filter(split({_UNMARKED_BODY}, r'[\r\n]+'), line -> {_HAS_TEXT})"))
     return filled.withColumns(
         {
             "header": F.coalesce(header_names(F.get("lines", 0)), F.array()),
@@ -37,17 +40,14 @@ def to_sheets(files: DataFrame) -> DataFrame:
     )
 
 
-def read_sheets(
-    spark: SparkSession, raw_folder: str, file_names: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The sheets of the landed files with these names, from all directories. A large file gives many."""
-    name_glob = "{" + ",".join(file_names) + "}"
-    files = scan_folder(spark, raw_folder, name_glob)
-    is_large = F.col("bytes") > whole_file_bytes
-    sheets = to_sheets(files.where(~is_large)).select("source_url", "file_name", "header", "lines")
-    if files.where(is_large).isEmpty():
-        return sheets
-    return sheets.unionByName(_read_in_splits(spark, raw_folder, name_glob, whole_file_bytes))
+def read_sheets(spark: SparkSession, raw_folder: str, file_names: Sequence[str]) -> DataFrame:
+    """The sheets of the landed files with these names, from all directories."""
+    return landed_sheets(scan_folder(spark, raw_folder, "{" + ",".join(file_names) + "}").drop("body"), raw_folder)
+
+
+def landed_sheets(files: DataFrame, raw_folder: str) -> DataFrame:
+    """One sheet for each split of the files with a ``path`` and a size in ``bytes``, so a large file is shared out."""
+    return to_sheets(with_text_splits(files, raw_folder)).drop("path", "bytes", "body")
 
 
 def in_pieces(sheets: DataFrame, lines_per_piece: int = 200) -> DataFrame:
@@ -66,34 +66,15 @@ def select_cells(
     Empty cells, cells beyond a short line and columns that the header lacks are null.
     """
     names = cells if isinstance(cells, Mapping) else {name: F.lit(name) for name in cells}
-    positions = F.array(*(F.array_position("header", name) for name in names.values()))
+    positions = F.transform(F.array(*names.values()), lambda name: F.array_position("header", name).cast("int") - 1)
     return (
         sheets.select(*keep, "lines", positions.alias("_positions"))
         # The outer form keeps Spark from splitting each body a second time to test for emptiness.
         .select(*keep, "_positions", F.explode_outer("lines").alias("_line"))
         .where("_line IS NOT NULL")
         .withColumn("_cells", F.split("_line", "\t"))
-        .selectExpr(*keep, *(f"nullif(get(_cells, int(_positions[{place}]) - 1), '')" for place in range(len(names))))
+        # One expression picks all cells, which keeps the plan small for a table with thousands of columns.
+        .select(*keep, F.expr("transform(_positions, at -> IF(get(_cells, at) = '', NULL, get(_cells, at))) AS _row"))
+        .selectExpr(*keep, *(f"_row[{place}] AS _cell" for place in range(len(names))))
         .toDF(*keep, *names)
     )
-
-
-def _read_in_splits(spark: SparkSession, raw_folder: str, name_glob: str, above_bytes: int) -> DataFrame:
-    """One sheet per line of the large files, with the header joined on. The header's own has no lines."""
-    scanned = spark.read.text(raw_folder, recursiveFileLookup=True, pathGlobFilter=name_glob)
-    lines = materialize(
-        scanned.where(F.col("_metadata.file_size") > above_bytes)
-        .select(
-            landed_url(spark, raw_folder).alias("source_url"),
-            "_metadata.file_name",
-            F.col("value").alias("line"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
-        )
-        .where(_HAS_TEXT)
-    )
-    headers = lines.groupBy("source_url").agg(
-        header_names(F.min_by("line", "place")).alias("header"), F.min("place").alias("header_place")
-    )
-    return join_lookup(lines, headers, "source_url").selectExpr(
-        "source_url", "file_name", "header", "IF(place = header_place, array(), array(line)) AS lines"
-    )

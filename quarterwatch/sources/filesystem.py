@@ -1,5 +1,7 @@
 """Folder and small-file operations on any file system that Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # The columns of Spark's binary file source. Declaring them lets it read an empty list of paths.
@@ -10,7 +12,7 @@ class Location:
     """A path, reached through the same Hadoop file system that Spark's readers and writers use."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -28,9 +30,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -50,13 +49,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Write a new file; fails if one exists."""
-        stream = self._fs.create(self._path, False)
+    def replace_text(self, text: str) -> None:
+        """Write a small file aside and rename it over this one, so that readers see the old or the new text."""
+        # A local file would get a checksum file too, and two files cannot be renamed in one step.
+        files = self._fs.getRawFileSystem() if self.qualified.startswith("file:") else self._fs
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not files.rename(draft, self._path):
+            self._rename_over(draft)
 
     def move_to_unused(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
@@ -69,3 +73,11 @@ class Location:
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+    def _rename_over(self, source) -> None:
+        """Rename on a file system that replaces a file only when asked to, as HDFS does."""
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._path.toUri(), self._fs.getConf()).rename(source, self._path, options)

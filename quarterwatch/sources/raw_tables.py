@@ -35,6 +35,14 @@ COLUMNS = {
     },
     "listing_pages": {"page_id": "bigint", "base_url": "string", "fetched_at": "timestamp", "html": "string"},
     "file_responses": {"source_url": "string", "file_name": "string", "http_status": "int", "body": "string"},
+    "file_fetches": {
+        "fetch_id": "bigint",
+        **_text("source_url", "file_name"),
+        "fetched_at": "timestamp",
+        "released_at": "timestamp",
+        "http_status": "int",
+        **_text("fault", "body"),
+    },
     "ingestion_log": {
         **_text("file_name", "source_url"),
         "source_modified_at": "timestamp",
@@ -66,6 +74,9 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in CODE_LISTS:
             return self["code_lists_raw"].where(F.col("list_name") == name)
+        return self._read(name)
+
+    def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
 

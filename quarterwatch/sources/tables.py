@@ -1,129 +1,129 @@
-"""Parquet tables whose contents change all at once or not at all.
+"""Parquet folders that appear all at once or not at all.
 
-Overwriting a folder in place leaves it half empty when a job stops. Here Spark writes every change
-to a new folder, and a small pointer file in ``_versions`` then names the folders that make up the
-table. Readers follow the newest pointer. A table takes one writer at a time.
-
-Replaced folders stay, so running readers are safe, and ``unused_folders`` lists them for storage
-retention to expire. Only a long-running writer removes any: its own, a day after replacing them.
+Overwriting a folder in place leaves it half empty when a job stops. Here Spark writes new contents
+to a new folder, and one small pointer file is then swapped to name it. A table takes one writer at
+a time. Replaced folders stay, so running readers are safe.
 """
 
 import json
-import time
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field, replace
-from datetime import timedelta
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatch.sources import catalog
-from quarterwatch.sources.filesystem import FILE_SCHEMA, Location
+from quarterwatch.sources.filesystem import Location
 
-# The only partition of a table that is not partitioned.
-_WHOLE = ""
-# Spark leaves a partition column out of the data files, so they hold a copy under this name.
-_PARTITION_COPY = "partition_value"
+_POINTER = "_current.json"
+_FOLDER_PREFIX = "data-"
+# The folders that this process has written, and so may remove.
+_own_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``folders`` lists each partition's folders, relative to the table."""
+    """What the pointer says. ``number`` counts the times that the table has been published."""
 
     number: int = 0
+    folder: str | None = None
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
-
-    def all_folders(self) -> set[str]:
-        return {folder for folders in self.folders.values() for folder in folders}
+    bucketing: dict | None = None
+    run_id: str | None = None
+    sql_name: str | None = None
 
-    def only(self, chosen: set[str]) -> "Version":
-        """The same version with only some of its folders."""
-        kept = {value: [folder for folder in folders if folder in chosen] for value, folders in self.folders.items()}
-        return replace(self, folders={value: folders for value, folders in kept.items() if folders})
 
+class SnapshotTable:
+    """A table that is replaced whole. Once it has been written with a ``sql_name``, that name follows it."""
 
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sql_name: str | None = None, comment: str = ""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._sql_name = sql_name
+        self._comment = comment
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been published."""
-        newest = self._at("_versions/*.json").last_match()
-        return Version(**json.loads(self._at(f"_versions/{newest}").read_text())) if newest else Version()
+        pointer = self._pointer()
+        return Version(**json.loads(pointer.read_text())) if pointer.exists() else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._pointer().exists()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of writes that have not been published."""
-        written = [name for name in Location(self.spark, self.path).child_names() if name.startswith("data-")]
-        stored = {folder for name in written for folder in self._partition_folders(name).values() or [name]}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - self.version().all_folders())]
+    def run_id(self) -> str | None:
+        """The run that wrote the current contents."""
+        return self.version().run_id
 
-    def _partition_folders(self, folder: str) -> dict[str, str]:
-        """The folder of each partition that one write has filled."""
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._at(folder).child_names() if "=" in name}
+    def bucketing(self) -> catalog.Bucketing | None:
+        return self.contents().bucketing
 
-    def _published(self, version: Version | None = None) -> Version:
-        version = version or self.version()
+    def contents(self) -> catalog.ParquetFolder:
+        version = self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return version
-
-    def _publish(self, version: Version) -> None:
-        pending = self._at(f"_versions/{uuid.uuid4().hex}.pending")
-        pending.create_text(json.dumps(asdict(version)))
-        pending.move_to_unused(self._at(f"_versions/{version.number:012d}.json"))
+        return self._contents_of(version)
 
-    def _at(self, relative: str) -> Location:
-        return Location(self.spark, f"{self.path}/{relative}")
-
-    @staticmethod
-    def _new_folder(base: Version) -> str:
-        return f"data-{base.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+    def read(self) -> DataFrame:
+        return catalog.read_folder(self.spark, self.contents())
 
+    def create(self, schema: StructType) -> None:
+        """Publish an empty folder for files with this schema, unless the table exists."""
+        if not self.exists():
+            first = Version(1, _folder_name(1), schema.jsonValue())
+            Location(self.spark, self._contents_of(first).path).make_folder()
+            _own_folders.add(self._contents_of(first).path)
+            self._pointer().replace_text(json.dumps(asdict(first)))
 
-class SnapshotTable(_VersionedTable):
-    """A table that is always replaced whole."""
+    def replace(
+        self,
+        rows: DataFrame,
+        bucketing: catalog.Bucketing | None = None,
+        run_id: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Publish new contents. With ``bucketing``, readers group and join on its column without a shuffle.
 
-    def replace(self, rows: DataFrame, bucketing: catalog.Bucketing | None = None, run_id: str | None = None) -> None:
-        """Publish new contents. With ``bucketing``, readers group and join on its column without a shuffle."""
-        base = self.version()
-        folder = self._new_folder(base)
+        ``verify`` sees the rows as written, and can prevent their publication by raising.
+        """
+        old = self.version()
+        layout = rows.schema.jsonValue(), bucketing and asdict(bucketing)
+        new = Version(old.number + 1, _folder_name(old.number + 1), *layout, run_id, self._sql_name or old.sql_name)
+        written = self._contents_of(new)
         if bucketing:
-            catalog.write_bucketed(rows, f"{self.path}/{folder}", bucketing)
+            catalog.write_bucketed(rows, written.path, bucketing)
         else:
-            rows.write.parquet(f"{self.path}/{folder}")
-        properties = {"run_id": run_id, "bucketing": bucketing and asdict(bucketing)}
-        self._publish(Version(base.number + 1, rows.schema.jsonValue(), {_WHOLE: [folder]}, properties))
+            rows.write.parquet(written.path)
+        _own_folders.add(written.path)
+        if verify:
+            verify(catalog.read_folder(self.spark, written))
+        # The name moves first. After a stop in between, the table counts as unfinished and is built again.
+        if new.sql_name:
+            catalog.create_view(self.spark, new.sql_name, written, self._comment)
+        self._pointer().replace_text(json.dumps(asdict(new)))
 
-    def run_id(self) -> str | None:
-        """The run that wrote the current contents."""
-        return self.version().properties.get("run_id")
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced contents and of writes that were not published."""
+        current, names = self.version().folder, Location(self.spark, self.path).child_names()
+        return [f"{self.path}/{name}" for name in names if name.startswith(_FOLDER_PREFIX) and name != current]
 
-    def bucketing(self) -> catalog.Bucketing | None:
-        return self._contents().bucketing
+    def expire(self) -> None:
+        """Remove the unused folders that this process wrote. Call it when nobody reads them any more.
 
-    def read(self) -> DataFrame:
-        return catalog.read_folder(self.spark, self._contents())
+        Folders of other runs are never removed here; they are for the storage's own retention.
+        """
+        for folder in _own_folders.intersection(self.unused_folders()):
+            Location(self.spark, folder).remove()
+            _own_folders.remove(folder)
 
-    def register(self, name: str, comment: str = "") -> None:
-        """Offer the current contents to SQL users under a catalog name."""
-        catalog.create_view(self.spark, name, self._contents(), comment)
+    def _pointer(self) -> Location:
+        return Location(self.spark, f"{self.path}/{_POINTER}")
 
-    def _contents(self) -> catalog.ParquetFolder:
-        version = self._published()
-        bucketing = version.properties["bucketing"]
+    def _contents_of(self, version: Version) -> catalog.ParquetFolder:
         return catalog.ParquetFolder(
-            f"{self.path}/{version.folders[_WHOLE][0]}",
+            f"{self.path}/{version.folder}",
             StructType.fromJson(version.schema).toNullable(),
-            bucketing and catalog.Bucketing(**bucketing),
+            version.bucketing and catalog.Bucketing(**version.bucketing),
         )
 
 
@@ -134,85 +134,21 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class PartitionedTable(_VersionedTable):
-    """A table with separate folders for each value of one non-null integer or date column."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str, retention: timedelta = timedelta(days=1)):
-        super().__init__(spark, path)
-        self.column = column
-        self._retention = retention
-        self._own_folders: set[str] = set()
-        self._own_replaced: deque[tuple[float, set[str]]] = deque()
+def deliver(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a folder as one new subfolder, which readers and streams see only when it is complete."""
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    Location(rows.sparkSession, draft).move_to_unused(Location(rows.sparkSession, f"{folder}/{name}"))
 
-    def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
-        """All rows, or those of some partitions without even listing the others; by default the current ones."""
-        version = self._published(version)
-        return self._scan(version.schema, self._paths(version.folders, partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace(rows, partitions=())
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable,
-        verify: Callable[[DataFrame], None] | None = None,
-        properties: dict | None = None,
-        base: Version | None = None,
-    ) -> None:
-        """Drop the given partitions and add the rows, in one step. Other partitions are not touched.
+def tables_under(spark: SparkSession, folder: str, depth: int = 2) -> Iterator[SnapshotTable]:
+    """The table in a folder, or else those up to ``depth`` levels below it."""
+    if (table := SnapshotTable(spark, folder)).exists():
+        yield table
+    elif depth:
+        for name in Location(spark, folder).child_names():
+            yield from tables_under(spark, f"{table.path}/{name}", depth - 1)
 
-        ``verify`` sees the rows as written, and can prevent their publication by raising. The change
-        is made to ``base``, by default the current version, and is refused if another got there first.
-        """
-        base = base or self.version()
-        folder = self._new_folder(base)
-        schema = rows.schema.jsonValue()
-        rows.withColumn(_PARTITION_COPY, F.col(self.column)).write.parquet(
-            f"{self.path}/{folder}", partitionBy=self.column
-        )
-        written = {value: [leaf] for value, leaf in self._partition_folders(folder).items()}
-        if verify:
-            verify(self._scan(schema, self._paths(written)))
-        dropped = set(map(str, partitions))
-        kept = {value: folders for value, folders in base.folders.items() if value not in dropped}
-        merged = {value: kept.get(value, []) + written.get(value, []) for value in kept | written}
-        version = Version(base.number + 1, schema, merged, properties or base.properties)
-        self._publish(version)
-        self._own_folders.update(leaf for (leaf,) in written.values())
-        self._expire_own_folders(version)
-
-    def stored_bytes(self, partitions: Iterable) -> int:
-        paths = self._paths(self._published().folders, partitions)
-        return sum(Location(self.spark, path).total_bytes() for path in paths)
-
-    def file_sizes(self, version: Version | None = None) -> DataFrame:
-        """One row per data file: its ``partition`` as text, its ``folder`` and its size in ``bytes``."""
-        paths = self._paths(self._published(version).folders)
-        place = r"([^/]+/[^/=]+=([^/]+))/[^/]+$"
-        files = self.spark.read.format("binaryFile").schema(FILE_SCHEMA).load(paths)
-        return files.select(
-            F.regexp_extract("path", place, 2).alias("partition"),
-            F.regexp_extract("path", place, 1).alias("folder"),
-            F.col("length").alias("bytes"),
-        )
 
-    def _expire_own_folders(self, current: Version) -> None:
-        """Remove what this object itself wrote, once it has been out of use for the retention time."""
-        replaced, now = self._own_folders - current.all_folders(), time.monotonic()
-        self._own_folders -= replaced
-        self._own_replaced.append((now, replaced))
-        while self._own_replaced and now - self._own_replaced[0][0] >= self._retention.total_seconds():
-            for folder in self._own_replaced.popleft()[1]:
-                self._at(folder).remove()
-
-    def _paths(self, folders: dict[str, list[str]], partitions: Iterable | None = None) -> list[str]:
-        values = folders if partitions is None else map(str, partitions)
-        return [f"{self.path}/{folder}" for value in values for folder in folders.get(value, [])]
-
-    def _scan(self, schema: dict, paths: list[str]) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        stored = StructType()
-        for column in columns:
-            stored.add(_PARTITION_COPY if column.name == self.column else column.name, column.dataType)
-        return self.spark.read.schema(stored).parquet(*paths).toDF(*columns.names)
+def _folder_name(number: int) -> str:
+    return f"{_FOLDER_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -9,10 +10,14 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 # The characters that have a meaning in an address, and so are not escaped.
 _RESERVED = "%/:?&=+,;@"
+_ANSWER = pa.schema(
+    {"http_status": pa.int32(), "body": pa.binary(), "fault": pa.string(), "fetched_at": pa.timestamp("us", "UTC")}
+)
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,7 @@ class WebClient:
     opener: Callable = urlopen
 
     def fetch(self, rows: DataFrame, url: str) -> DataFrame:
-        """Add the ``http_status`` and binary ``body`` found at each row's address; null without an answer.
+        """Add each address's ``http_status`` and binary ``body``, the ``fault`` that ended it, and ``fetched_at``.
 
         The addresses are fetched whenever the result is computed, so store it before using it twice.
         """
@@ -34,21 +39,24 @@ class WebClient:
             for batch in batches:
                 # One row at a time, so that a task never holds more than one body.
                 for place, address in enumerate(batch[url].to_pylist()):
-                    status, body = self._get(address)
-                    answered = batch.slice(place, 1).append_column("http_status", pa.array([status], pa.int32()))
-                    yield answered.append_column("body", pa.array([body], pa.binary()))
+                    answered = batch.slice(place, 1)
+                    for column, value in zip(_ANSWER, (*self._get(address), datetime.now(UTC))):
+                        answered = answered.append_column(column, pa.array([value], column.type))
+                    yield answered
 
-        schema = StructType(list(rows.schema)).add("http_status", "integer").add("body", "binary")
+        schema = StructType([*rows.schema, *from_arrow_schema(_ANSWER)])
         return rows.repartition(self.connections, url).mapInArrow(download, schema)
 
-    def _get(self, address: str) -> tuple[int | None, bytes | None]:
+    def _get(self, address: str) -> tuple[int | None, bytes | None, str | None]:
         if not address.startswith(("http://", "https://")):
-            return None, None
+            return None, None, "Not a web address"
+        status = None
         try:
             request = Request(quote(address, _RESERVED), headers={"User-Agent": self.user_agent})
             with self.opener(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.read()
+                status = response.status
+                return status, response.read(), None
         except HTTPError as refusal:
-            return refusal.code, None
-        except (OSError, HTTPException, ValueError):
-            return None, None
+            return refusal.code, None, str(refusal)
+        except (OSError, HTTPException, ValueError) as error:
+            return status, None, f"{type(error).__name__}: {error}"

@@ -1,34 +1,46 @@
 """The streaming jobs.
 
-A revision can arrive years late and must still count, so no watermark could ever release state.
-The jobs therefore keep their state in stored tables instead of executor memory, and each batch
-rewrites only the parts it touches. Every update is idempotent, which together with the stream's
-checkpoint makes a stop at any point harmless.
+A revision can arrive years late and must still count, so no watermark ever releases state. Spark's
+RocksDB state store holds it on disk. A batch looks up only the keys that it names, and appends the
+rows that it changed to a plain Parquet table, so its cost does not depend on what came before.
 """
 
+import threading
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quarterwatch.functions.instants import utc_hour, utc_month
+from quarterwatch.functions.instants import is_before
 from quarterwatch.ingestion.listing import listed_files
 from quarterwatch.ingestion.monitoring import hourly_health
-from quarterwatch.maintenance.compaction import compact
-from quarterwatch.maintenance.incremental import ObservationStore, SeriesView
 from quarterwatch.operators import scoring
-from quarterwatch.operators.groups import with_group_totals
+from quarterwatch.operators.groups import keep_greatest, with_group_totals
 from quarterwatch.plans import bronze, gold, silver, statistical
-from quarterwatch.session import cached
-from quarterwatch.sources.delimited import select_cells, to_sheets
+from quarterwatch.plans.silver import OBSERVATION_KEY
+from quarterwatch.session import changed_setting, interim_folder, materialize, new_run_id
+from quarterwatch.sources.delimited import landed_sheets, select_cells
 from quarterwatch.sources.filesystem import Location
-from quarterwatch.sources.keyed_table import KeyedTable, MergingTable
-from quarterwatch.sources.landing import watch_folder
-from quarterwatch.sources.raw_tables import OBSERVATION_CELLS, schema_of
-from quarterwatch.sources.tables import PartitionedTable
+from quarterwatch.sources.landing import land, watch_folder
+from quarterwatch.sources.raw_tables import OBSERVATION_CELLS, is_good_response, schema_of
+from quarterwatch.sources.tables import deliver
+from quarterwatch.streaming.series_state import changed_series, quarters_of
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves its own changes, and not the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Streams that start at the same time must not restore each other's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,17 +59,54 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A Parquet folder to which each ``batch`` appends the new row of every key that it changed.
+
+    A batch that is repeated after a stop appends the same rows again, which changes no latest row.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        rows.withColumn("batch", F.lit(batch).cast("long")).write.parquet(self.path, mode="append")
+
+    def history(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def latest(self) -> DataFrame:
+        rows = self.history()
+        return keep_greatest(rows, self.keys, ["batch", *rows.drop("batch", *self.keys).columns]).drop("batch")
+
+
 class StreamJob(ABC):
-    """A stream from an inbox folder into tables under ``root``. Starting it again resumes it."""
+    """A stream from an inbox folder into tables under ``root``. Starting it again resumes it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The first start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
         self.root = root
-
-    def start(self, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        Location(self.spark, inbox).make_folder()
-        writer = self._writer(inbox, pace.source_options())
-        return writer.trigger(**pace.trigger()).option("checkpointLocation", f"{self.root}/checkpoint").start()
+        self.inbox = f"{root}/inbox"
+        self._settings = dict(_STATE_SETTINGS)
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = state_partitions
+
+    def start(self, inbox: str | None = None, pace: Pace = Pace()) -> StreamingQuery:
+        """Follow the given folder, or else the job's own ``inbox``."""
+        Location(self.spark, inbox or self.inbox).make_folder()
+        writer = self._writer(inbox or self.inbox, pace.source_options())
+        # The stream takes a copy of the settings when it starts.
+        with _STARTING, ExitStack() as stack:
+            for name, value in self._settings.items():
+                stack.enter_context(changed_setting(self.spark, name, value))
+            return writer.trigger(**pace.trigger()).option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -70,8 +119,7 @@ class StreamJob(ABC):
 class BronzeFileStream(StreamJob):
     """Appends the lines of each landed data file to a table, exactly once per path.
 
-    A file that is replaced at the same path is not read again. Ingestion delivers such new releases
-    to the streams of raw observations.
+    A file that is replaced at the same path is not read again; ``ReplacedFileStream`` follows those.
     """
 
     def result(self) -> DataFrame:
@@ -80,81 +128,127 @@ class BronzeFileStream(StreamJob):
 
     def _writer(self, inbox: str, options: dict[str, str]) -> DataStreamWriter:
         files = watch_folder(self.spark, inbox, bronze.DATA_FILE, options)
-        lines = select_cells(to_sheets(files), OBSERVATION_CELLS)
-        return (
-            # Spark reads small files a few at a time; one output file per core is enough.
-            lines.coalesce(self.spark.sparkContext.defaultParallelism)
-            .writeStream.format("parquet")
-            .option("path", f"{self.root}/observations")
-        )
+        lines = select_cells(landed_sheets(files, inbox), OBSERVATION_CELLS)
+        return lines.writeStream.format("parquet").option("path", f"{self.root}/observations")
 
 
 class TableStream(StreamJob):
-    """A stream of Parquet files that have the declared columns of the raw table ``source``."""
+    """A stream of Parquet files with the columns of the raw table ``source``, into the change log ``name``."""
 
     source: str
+    name: str
+    keys: Sequence[str]
+
+    @property
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.root}/{self.name}", self.keys)
+
+    def catch_up(self, rows: DataFrame) -> None:
+        """Deliver rows to the job's own inbox, and run until they have been worked off."""
+        deliver(rows, self.inbox, new_run_id())
+        self.start().awaitTermination()
+
+    def result(self) -> DataFrame:
+        return self.log.latest()
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch. Applying it twice changes nothing more."""
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        """The stateful query, which gives a row for each key that a batch updates."""
+
+    def _store(self, updates: DataFrame, batch: int) -> None:
+        self.log.append(updates, batch)
+
+    def _schema(self) -> str:
+        return schema_of(self.source)
 
     def _writer(self, inbox: str, options: dict[str, str]) -> DataStreamWriter:
-        rows = self.spark.readStream.schema(schema_of(self.source)).options(**options).parquet(inbox)
-        return rows.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        rows = self.spark.readStream.schema(self._schema()).options(**options).parquet(inbox)
+        return self._updates(rows).writeStream.outputMode("update").foreachBatch(self._store)
 
 
 class ObservationStream(TableStream):
     """Keeps the clean observations current through revisions, replays and late files."""
 
-    source = "observations_raw"
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        super().__init__(spark, root)
-        self.store = ObservationStore(spark, f"{root}/observations", buckets)
-
-    def apply(self, batch: DataFrame) -> None:
-        self.store.absorb(batch)
+    source, name, keys = "observations_raw", "observations", OBSERVATION_KEY
 
     def result(self) -> DataFrame:
-        return silver.classify_periods(self.store.table.read(), "released_at")
+        return silver.classify_periods(self.log.latest(), "released_at")
+
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        return silver.current_observations(silver.readable_observations(rows))
 
 
 class SeriesViewStream(TableStream):
-    """Keeps the table ``name``, which ``derive`` computes series by series, current."""
+    """Keeps a table current that ``derive`` computes from each series' quarters.
 
-    source = "observations_raw"
-    name: str
+    Only series whose values changed are derived again. The log has each changed row ``before`` and
+    ``after``; one of them is null where a row came or went.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        super().__init__(spark, root)
-        self.view = SeriesView(spark, root, self.name, self.derive, buckets)
+    source = "observations_raw"
 
     @abstractmethod
     def derive(self, observations: DataFrame) -> DataFrame: ...
 
-    def apply(self, batch: DataFrame) -> None:
-        self.view.update(batch)
-
     def result(self) -> DataFrame:
-        return self.view.table.read()
+        latest = keep_greatest(self.log.history(), self.keys, ["batch", "after"])
+        return latest.where("after IS NOT NULL").select(*self.keys, "after.*")
+
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        return changed_series(rows)
+
+    def _store(self, updates: DataFrame, batch: int) -> None:
+        with interim_folder(self.spark) as interim:
+            changes = materialize(updates, under=interim)
+            before, after = self._derived(changes, "old", "before"), self._derived(changes, "new", "after")
+            differing = before.join(after, list(self.keys), "full").where("before IS DISTINCT FROM after")
+            self.log.append(differing.join(changes.select("series_id", "loaded_at"), "series_id"), batch)
+
+    def _derived(self, changes: DataFrame, side: str, name: str) -> DataFrame:
+        rows = self.derive(quarters_of(changes, side))
+        return rows.select(*self.keys, F.struct(*rows.drop(*self.keys).columns).alias(name))
+
+
+class ScoreStream(SeriesViewStream):
+    """Keeps the anomaly scores current. A revised quarter also regrades those after it."""
+
+    name, keys = "anomaly_scores", OBSERVATION_KEY
+
+    def derive(self, observations: DataFrame) -> DataFrame:
+        return statistical.anomaly_scores(observations)
+
+    def event_changes(self, since: date) -> DataFrame:
+        """The events that the rows loaded since a day have raised, withdrawn or regraded, all told."""
+        was_event, is_event = scoring.is_event("old_severity"), scoring.is_event("new_severity")
+        return (
+            self.log.history()
+            .where(~is_before("loaded_at", since))
+            .groupBy(*self.keys)
+            .agg(
+                F.expr("min_by(before.severity, batch) AS old_severity"),
+                F.expr("max_by(after.severity, batch) AS new_severity"),
+            )
+            .where(F.expr("old_severity IS DISTINCT FROM new_severity") & (was_event | is_event))
+            .withColumn("change", F.when(~was_event, "RAISED").when(~is_event, "WITHDRAWN").otherwise("REGRADED"))
+        )
 
 
 class AlertStream(SeriesViewStream):
     """Raises alerts for high and critical anomalies, and updates or withdraws them when the data changes."""
 
-    name = "alerts"
+    name, keys = "alerts", OBSERVATION_KEY
 
     def derive(self, observations: DataFrame) -> DataFrame:
         events = scoring.explained_events(statistical.score_quarters(observations))
         return events.where(F.col("severity").isin(*scoring.ALERT_SEVERITIES)).select(
-            *silver.OBSERVATION_KEY, "value", "anomaly_score", "severity", "anomaly_reason"
+            *OBSERVATION_KEY, "value", "anomaly_score", "severity", "anomaly_reason"
         )
 
 
 class BestYearStream(SeriesViewStream):
     """Keeps each series' best year current. A revision replaces a quarter, so a year can lose its lead."""
 
-    name = "best_years"
+    name, keys = "best_years", ("series_id",)
 
     def derive(self, observations: DataFrame) -> DataFrame:
         return gold.best_years(observations).select("series_id", "year", "annual_value", "quarter_count")
@@ -163,67 +257,66 @@ class BestYearStream(SeriesViewStream):
 class ListingStream(TableStream):
     """Records each version of a listed file once, with the first and last time a page showed it."""
 
-    source = "listing_pages"
-    _VERSION = ("source_url", "source_modified_at")
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        super().__init__(spark, root)
-        self.versions = MergingTable(spark, f"{root}/file_versions", self._VERSION, self._span, buckets)
-
-    def apply(self, batch: DataFrame) -> None:
-        sightings = (
-            listed_files(batch, page_key=["page_id", "fetched_at"])
-            .where("source_modified_at IS NOT NULL")
-            .selectExpr(*self._VERSION, "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
-        )
-        with cached(self._span(sightings)) as spans:
-            self.versions.merge(spans)
+    source, name, keys = "listing_pages", "file_versions", ("source_url", "source_modified_at")
 
     def result(self) -> DataFrame:
-        versions = self.versions.read()
+        versions = self.log.latest()
         newest = {"newest_at": (F.max, F.col("source_modified_at"))}
         return with_group_totals(versions, ["source_url"], ["source_modified_at"], newest).selectExpr(
             *versions.columns, "source_modified_at = newest_at AS is_newest"
         )
 
-    def _span(self, sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*self._VERSION).agg(
-            F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        return (
+            listed_files(rows, keep=["fetched_at"])
+            .where("source_modified_at IS NOT NULL")
+            .groupBy(*self.keys)
+            .agg(F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at"))
         )
 
 
 class IngestionHealthStream(TableStream):
-    """Keeps hourly failure figures over the distinct rows of the audit stream.
+    """Keeps hourly failure figures over the distinct rows of the audit stream. A late row updates only its hour."""
+
+    source, name, keys = "ingestion_log", "hourly_health", ("hour_start",)
+
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        return hourly_health(rows.dropDuplicates())
 
-    Rows not seen before are appended to a table by month, and the hours that a batch spans are counted again.
+
+class ReplacedFileStream(TableStream):
+    """Keeps the lines of each address's latest copy, however late or often copies arrive.
+
+    Copies land under ``copies``, and the inbox gets a notice of each, since Spark's file source
+    passes over empty files. A batch loads the lines of the copies that now hold, and only then logs
+    them with the id of that load, so lines of a load that stopped half way never count.
     """
 
-    source = "ingestion_log"
-    appends_between_compactions = 100
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.seen = PartitionedTable(spark, f"{root}/distinct_attempts", "month")
-        # A year has fewer than nine thousand hours, so one bucket always suffices.
-        self.hours = KeyedTable(spark, f"{root}/hourly_health", ["hour_start"], buckets=1)
-
-    def apply(self, batch: DataFrame) -> None:
-        dated = batch.withColumn("month", utc_month("downloaded_at_utc"))
-        months, in_span = self._extent(dated)
-        known = self.seen.read(months).where(in_span) if self.seen.exists() else dated.where(F.lit(False))
-        self.seen.append(dated.distinct().subtract(known).hint("rebalance", "month"))
-        with cached(hourly_health(self.seen.read(months).where(in_span))) as figures:
-            self.hours.replace_keys(figures.select("hour_start"), figures)
-        if self.seen.version().number % self.appends_between_compactions == 0:
-            compact(self.seen)
+    source, name, keys = "file_fetches", "current_copies", ("source_url",)
+    _COPY = ("source_url", "fetch_id", "released_at")
+
+    def land_copies(self, fetches: DataFrame) -> DataFrame:
+        """Land the good fetches when the result is computed. It is their notices, for the inbox."""
+        good = fetches.where(is_good_response()).select(*self._COPY, "fetched_at", "body")
+        located = good.withColumn("path", F.expr("fetch_id DIV 10000 || '/' || fetch_id"))
+        size = F.coalesce("landed_bytes", F.raise_error("landing_error")).alias("bytes")
+        return land(located, f"{self.root}/copies", F.col("path")).select(*self._COPY, "fetched_at", "path", size)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
-
-    @staticmethod
-    def _extent(batch: DataFrame) -> tuple[list[date], Column]:
-        """A batch's months, and its span of whole hours as a range by which Parquet can skip all other rows."""
-        hour = F.unix_seconds(utc_hour("downloaded_at_utc"))
-        months, start, stop = batch.agg(F.collect_set("month"), F.min(hour), F.max(hour) + 3600).first()
-        time = F.col("downloaded_at_utc")
-        return months, (time >= F.timestamp_seconds(F.lit(start))) & (time < F.timestamp_seconds(F.lit(stop)))
+        lines = self.spark.read.parquet(f"{self.root}/lines")
+        current = lines.join(self.log.latest(), ["fetch_id", "load_id"], "left_semi")
+        return current.select(*self._COPY, *OBSERVATION_CELLS)
+
+    def _schema(self) -> str:
+        return f"{schema_of(self.source, [*self._COPY, 'fetched_at'])}, path string, bytes bigint"
+
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self.keys, ["fetched_at", "fetch_id", "released_at", "path", "bytes"])
+
+    def _store(self, updates: DataFrame, batch: int) -> None:
+        with interim_folder(self.spark) as interim:
+            copies = materialize(updates.withColumn("load_id", F.lit(uuid.uuid4().hex)), under=interim)
+            sheets = landed_sheets(copies, f"{self.root}/copies")
+            lines = select_cells(sheets, OBSERVATION_CELLS, keep=[*self._COPY, "load_id"])
+            lines.write.parquet(f"{self.root}/lines", mode="append")
+            self.log.append(copies, batch)

@@ -5,14 +5,11 @@ resumes from its checkpoint. A job keeps its tables under ``output``, or in new
 none is given, and can go on from there as a live stream.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.plans.bronze import DATA_FILE
-from quarterwatch.session import batched_listing, scratch_folder
-from quarterwatch.sources.filesystem import Location
+from quarterwatch.session import batched_listing, scratch_folder, task_count
 from quarterwatch.sources.landing import land_responses
 from quarterwatch.sources.raw_tables import read_table
 from quarterwatch.streaming import jobs
@@ -26,12 +23,21 @@ def stream_bronze_files(
     """Load the offered data files into bronze as they land, each exactly once."""
     job = jobs.BronzeFileStream(spark, output or scratch_folder(spark, "stream"))
     files = read_table(spark, data_dir, "file_responses").where(F.col("file_name") == DATA_FILE)
-    # Every file belongs to exactly one delivery, and all deliveries are made.
-    dealt = files.withColumn("delivery", F.pmod(F.xxhash64("source_url"), F.lit(deliveries)))
-    for delivery in range(deliveries):
-        land_responses(dealt.where(F.col("delivery") == delivery), f"{job.root}/inbox")
+    for delivery in _deliveries(files, deliveries, "source_url"):
+        land_responses(delivery, job.inbox)
         with batched_listing(spark):
-            job.start(f"{job.root}/inbox").awaitTermination()
+            job.start().awaitTermination()
+    return job.result()
+
+
+def stream_file_replacements(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep the bronze observations current while data files land and are replaced at the same address."""
+    fetches = read_table(spark, data_dir, "file_fetches").where(F.col("file_name") == DATA_FILE)
+    job = jobs.ReplacedFileStream(spark, output or scratch_folder(spark, "stream"), task_count(fetches))
+    for delivery in _deliveries(fetches, deliveries, "fetch_id"):
+        job.catch_up(job.land_copies(delivery))
     return job.result()
 
 
@@ -73,18 +79,13 @@ def stream_ingestion_health(
 def _backfill(
     job_type: type[jobs.TableStream], spark: SparkSession, data_dir: str, output: str | None, deliveries: int
 ) -> DataFrame:
-    job = job_type(spark, output or scratch_folder(spark, "stream"))
-    rows = read_table(spark, data_dir, job.source)
-    backfill = f"backfill-{uuid.uuid4().hex}"
-    waiting, inbox = f"{job.root}/waiting/{backfill}", f"{job.root}/inbox"
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.parquet(waiting, partitionBy="delivery")
-
-    folders = [name for name in Location(spark, waiting).child_names() if name.startswith("delivery=")]
-    for number, name in enumerate(folders):
-        Location(spark, f"{waiting}/{name}").move_to_unused(Location(spark, f"{inbox}/{backfill}-{number}"))
-        job.start(inbox).awaitTermination()
-    if not folders:
-        # A stream without files has no batch, and so would leave no table.
-        job.apply(rows)
+    rows = read_table(spark, data_dir, job_type.source)
+    job = job_type(spark, output or scratch_folder(spark, "stream"), task_count(rows))
+    for delivery in _deliveries(rows, deliveries, *rows.columns):
+        job.catch_up(delivery)
     return job.result()
+
+
+def _deliveries(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]:
+    """All rows, each in exactly one delivery."""
+    return [rows.where(F.pmod(F.xxhash64(*columns), F.lit(count)) == number) for number in range(count)]

@@ -3,20 +3,19 @@ import pytest
 
 from quarterwatch.maintenance import compaction, queries
 from quarterwatch.maintenance.archive import ObservationArchive
-from quarterwatch.maintenance.incremental import SeriesView, StoredScores
-from quarterwatch.maintenance.upsert import upsert, with_actions
-from quarterwatch.plans import silver, statistical
-from quarterwatch.sources.keyed_table import KeyedTable
+from quarterwatch.maintenance.upsert import create_keyed, upsert, with_actions
+from quarterwatch.session import input_bytes
 from quarterwatch.sources.raw_tables import read_table
-from quarterwatch.sources.tables import PartitionedTable
+from quarterwatch.sources.tables import SnapshotTable
+from quarterwatch.streaming.jobs import ScoreStream
 from tests.compare import Sql, assert_same_rows
-from tests.rows import frame, line, lines, tuples
+from tests.rows import frame, tuples
 
 
 def test_upsert_matches_null_keys_and_writes_nothing_when_repeated(spark, tmp_path):
     layout = "key string, text string"
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    upsert(table, frame(spark, layout, [(None, "old"), ("kept", "x"), ("same", None)]), ["key"])
+    table = SnapshotTable(spark, str(tmp_path))
+    create_keyed(table, frame(spark, layout, [(None, "old"), ("kept", "x"), ("same", None)]), ["key"])
     incoming = frame(spark, layout, [(None, None), ("same", None), ("added", "y")])
     changes = upsert(table, incoming, ["key"])
     assert tuples(with_actions(table.read(), changes, ["key"]), "key", "text", "action", "previous.text AS old") == [
@@ -25,9 +24,9 @@ def test_upsert_matches_null_keys_and_writes_nothing_when_repeated(spark, tmp_pa
         ("kept", "x", "KEPT", "x"),
         ("same", None, "UNCHANGED", None),
     ]
-    version = table.storage.version()
+    version = table.version()
     assert set(tuples(upsert(table, incoming, ["key"]), "action")) == {("UNCHANGED",)}
-    assert table.storage.version() == version
+    assert table.version() == version
 
 
 def test_series_upsert_equals_a_merge_of_dictionaries(spark, data_dir, sql, tmp_path):
@@ -61,32 +60,12 @@ def test_incremental_scores_equal_a_rebuild_and_report_the_changed_events(spark,
     output = str(tmp_path / "stored")
     assert expected.num_rows
     assert_same_rows(queries.anomalies_incremental(spark, data_dir, output), expected)
-    assert queries.anomalies_incremental(spark, data_dir, output).isEmpty()
-    assert_same_rows(StoredScores(spark, output).table.read(), sql["anomaly_scores"])
-
-
-def test_small_revision_is_scored_without_rewriting_the_stored_observations(spark, data_dir, tmp_path):
-    raw = read_table(spark, data_dir, "observations_raw")
-    revision = frame(spark, "observations_raw", [line("GAPS", 2003, "Q02", 14, released="2025-01-01")])
-    scores = StoredScores(spark, str(tmp_path))
-    scores.update(raw)
-    stored = set(scores.store.table.read().inputFiles())
-    assert set(tuples(scores.rescore(revision), "series_id")) == {("GAPS",)}
-    assert stored < set(scores.store.table.read().inputFiles())
-    assert_same_rows(scores.table.read(), statistical.anomaly_scores(silver.clean_observations(raw.union(revision))))
-
-
-def test_only_series_that_received_rows_are_derived_again(spark, tmp_path):
-    def update(label, rows):
-        def sizes(observations):
-            return observations.groupBy("series_id").count().selectExpr("*", f"'{label}' AS label")
-
-        view = SeriesView(spark, str(tmp_path), "sizes", sizes, buckets=1)
-        view.update(frame(spark, "observations_raw", rows))
-        return tuples(view.table.read())
-
-    update("first", lines("A", [1, 2]) + lines("B", [1]))
-    assert update("second", lines("A ", [None, 5, 6])) == [("A", 3, "second"), ("B", 1, "first")]
+    scores = ScoreStream(spark, output)
+    written = scores.log.history().count()
+    # A run that stopped before its report was read gets it from the next, which changes nothing.
+    assert_same_rows(queries.anomalies_incremental(spark, data_dir, output), expected)
+    assert scores.log.history().count() == written
+    assert_same_rows(scores.result(), sql["anomaly_scores"])
 
 
 @pytest.fixture
@@ -98,44 +77,42 @@ def archive(spark, data_dir, tmp_path):
     return fragmented
 
 
-def test_compaction_keeps_every_row_and_then_has_nothing_to_do(archive):
-    before = archive.table.read()
-    report = archive.compact()
-    assert set(tuples(report, "files_before", "files_after")) == {(5, 1)}
-    assert_same_rows(archive.table.read(), before)
-    assert compaction.compact(archive.table) == {}
+def test_compaction_keeps_every_row_frees_the_old_files_and_then_has_nothing_to_do(archive, tmp_path):
+    before = archive.read().toArrow()
+    assert set(tuples(archive.compact(expire=True), "files_before", "files_after")) == {(5, 1)}
+    assert_same_rows(archive.read(), before)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert len(files) == len(archive.years())
+    assert set(tuples(archive.compact(), "files_before", "files_after")) == {(1, 1)}
+    assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
 def test_small_files_become_several_large_ones_and_large_files_stay(spark, tmp_path):
-    def rows(files):
-        return spark.range(0, 20_000, numPartitions=files).selectExpr("1 AS part", "md5(string(id)) AS text")
-
-    table = PartitionedTable(spark, str(tmp_path), "part")
-    table.append(rows(files=1))
-    (large,) = table.read().inputFiles()
-    target = table.stored_bytes([1]) * 2 // 3
-    table.append(rows(files=10))
-    assert compaction.compact(table, target) == {"1": 2}
-    assert large in table.read().inputFiles()
-    assert (len(table.read().inputFiles()), table.read().count()) == (3, 40_000)
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(0, 40_000, numPartitions=20).selectExpr("md5(string(id)) AS text"))
+    size = input_bytes(table.read())
+    assert compaction.compact(table, size * 2 // 5) == (20, 3)
+    large = table.version()
+    assert compaction.compact(table, size * 11 // 20) == (3, 3)
+    assert (table.version(), table.read().count()) == (large, 40_000)
 
 
 def test_append_during_compaction_is_not_lost(archive, monkeypatch):
-    count = archive.table.read().count()
+    count = archive.read().count()
 
     def append_meanwhile(rows, *_):
-        archive.table.append(rows)
+        archive.append(rows)
         return rows
 
     monkeypatch.setattr(compaction, "_one_task_per_file", append_meanwhile)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(compaction.CompactionError):
         archive.compact()
-    assert archive.table.read().count() == 2 * count
+    assert archive.read().count() == 2 * count
 
 
 def test_compaction_that_would_change_rows_is_not_published(archive, monkeypatch):
-    version = archive.table.version()
+    files = set(archive.read().inputFiles())
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, *_: rows.fillna("", ["footnote_codes"]))
     with pytest.raises(compaction.CompactionError):
         archive.compact()
-    assert archive.table.version() == version
+    assert set(archive.read().inputFiles()) == files

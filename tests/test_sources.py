@@ -1,17 +1,17 @@
 """Landing files, reading them back, and publishing tables."""
 
-from datetime import timedelta
-from pathlib import Path
-
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarterwatch.plans import bronze
+from quarterwatch.plans.refresh import refresh_bronze
+from quarterwatch.plans.warehouse import Warehouse
 from quarterwatch.sources import delimited, landing
 from quarterwatch.sources.catalog import Bucketing
-from quarterwatch.sources.keyed_table import KeyedTable, MergingTable
-from quarterwatch.sources.tables import PartitionedTable, SnapshotTable
+from quarterwatch.sources.filesystem import Location
+from quarterwatch.sources.tables import SnapshotTable
 from tests.rows import SITE, frame, plan_of, tuples
 
 
@@ -41,26 +41,51 @@ def test_file_that_cannot_be_written_is_reported_and_leaves_nothing_behind(spark
         ("skipped", None, False),
         ("taken", None, True),
     ]
-    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["free"]
+    written = tmp_path.parent.glob(f"{tmp_path.name}*/**/*")
+    assert [path.name for path in written if path.is_file()] == ["free"]
     with pytest.raises(OSError, match="1 files could not be landed"):
         landing.land_all(files, str(tmp_path), F.col("name"))
 
 
-def test_large_files_are_read_in_splits_with_the_same_result(spark, settings, tmp_path):
+def test_killed_write_leaves_nothing_in_the_raw_folder(tmp_path):
+    class KilledBeforeRenaming(LocalFileSystem):
+        def move(self, *_):
+            raise SystemExit
+
+    folder = landing._RawFolder(f"file:{tmp_path}/raw/{landing.FILES_FOLDER}")
+    folder._fs = KilledBeforeRenaming()
+    with pytest.raises(SystemExit):
+        folder.put("a/pr.series", b"text", run_id="1")
+    assert [path.parent for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / "raw.incoming" / "1"]
+
+
+def test_files_give_the_same_rows_in_splits_of_any_size(spark, monkeypatch, tmp_path):
     rows = [(f"S{number} ", str(number)) for number in range(400)]
     bodies = {
         f"{SITE}a/pr.series": "\n" * 2500 + " series id\tyear\r\n" + "\r\n".join(map("\t".join, rows)),
         f"{SITE}b/pr.series": "year\tseries_id\r" * 2 + "".join(f"{year}\t{name}\r \r" for name, year in rows),
-        f"{SITE}small/pr.series": "series_id\nalone",
+        f"{SITE}marked/pr.series": "\ufeffseries_id\néé\n\ufeffkept",
+        f"{SITE}blank/pr.series": "\ufeff" + " \n" * 50,
     }
     landing.land_responses(responses(spark, bodies), str(tmp_path))
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    expected = sorted([*rows, *rows, ("series_id", "year"), ("alone", None)])
-    for limit in (100, 10**6):
-        sheets = delimited.read_sheets(spark, str(tmp_path), ["pr.series"], whole_file_bytes=limit)
+    expected = sorted([*rows, *rows, ("series_id", "year"), ("éé", None), ("\ufeffkept", None)])
+    for size in (7, 1000, 10**6):
+        monkeypatch.setattr(landing, "SPLIT_BYTES", size)
+        sheets = delimited.read_sheets(spark, str(tmp_path), ["pr.series"])
+        assert sheets.count() == sum(-(-len(body.encode()) // size) for body in bodies.values())
         assert tuples(delimited.select_cells(sheets, ["series_id", "year"], keep=[])) == expected
 
 
+def test_a_lookup_with_thousands_of_header_names_stops_nothing(spark, tmp_path):
+    junk = "\t".join(f"name{number}" for number in range(5001))
+    bodies = {f"{SITE}a/pr.footnote": f"{junk}\nx", f"{SITE}a/{bronze.DATA_FILE}": "series_id\nA"}
+    landing.land_responses(responses(spark, bodies), f"{tmp_path}/raw/{landing.FILES_FOLDER}")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert len(refresh_bronze(warehouse, f"{tmp_path}/raw")["pr_footnote"]) == 5001
+    assert tuples(warehouse["pr_data_current"], "series_id") == [("A",)]
+    assert tuples(warehouse["pr_footnote"], "name0", "name5000") == [("x", None)]
+
+
 def test_bronze_keeps_every_named_column_of_every_file(spark, tmp_path):
     bodies = {f"{SITE}a/pr.class": "class code\tCLASS_CODE\t\n1\t2\t3", f"{SITE}b/pr.class": "a.b\tclass_code\n4\t 5"}
     landing.land_responses(responses(spark, bodies), str(tmp_path))
@@ -93,71 +118,19 @@ def test_buckets_are_known_to_later_readers_and_leave_no_catalog_entry(spark, tm
     assert spark.catalog.listTables() == before
 
 
-def test_partitions_are_appended_replaced_and_emptied(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "part")
-    table.append(frame(spark, "part int, text string", [(1, "a"), (2, "b"), (3, "c")]))
-    table.append(frame(spark, "part int, text string", [(1, "d")]))
-    table.replace(frame(spark, "part int, text string", [(2, "e")]), partitions=[2, 3])
-    assert tuples(table.read()) == [(1, "a"), (1, "d"), (2, "e")]
-    assert tuples(table.read([2, 9])) == [(2, "e")]
-
-
-def test_second_writer_from_the_same_version_is_refused(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "part")
-
-    def rival_publishes_first(_):
-        table.append(frame(spark, "part int", [(2,)]))
-
-    with pytest.raises(FileExistsError):
-        table.replace(frame(spark, "part int", [(1,)]), [], verify=rival_publishes_first)
-    assert tuples(table.read()) == [(2,)]
-
-
-def test_keyed_update_rewrites_only_the_bucket_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=5)
-    table.create(frame(spark, "key string, n int", [(None, 0), *((str(number), number) for number in range(1, 40))]))
-    before = set(table.read().inputFiles())
-    change = frame(spark, "key string, n int", [(None, 99)])
-    table.replace_keys(change.select("key"), change)
-    assert [n for (n,) in tuples(table.read(), "n")] == [*range(1, 40), 99]
-    assert len({Path(file).parent for file in before}) == len(before) == 5
-    assert len(before & set(table.read().inputFiles())) == 4
-
-
-def test_keyed_table_takes_more_buckets_as_it_grows(spark, tmp_path):
-    def rows(start, stop):
-        return spark.range(start, stop).selectExpr("md5(string(id)) AS key")
-
-    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, bucket_bytes=10_000)
-    table.create(rows(0, 10))
-    table.replace_keys(rows(5, 2000), rows(5, 2000))
-    assert table.bucket_count() > 4
-    table.replace_keys(rows(1999, 2001), rows(1999, 2001))
-    assert tuples(table.read()) == tuples(rows(0, 2001))
-
-
-def test_small_batches_wait_beside_their_bucket_until_it_is_due(spark, tmp_path):
-    def greatest(rows):
-        return rows.groupBy("key").agg(F.max("n").alias("n"))
-
-    def rows(keys, n):
-        return spark.range(keys).selectExpr("md5(string(id)) AS key", f"{n} AS n")
-
-    table = MergingTable(spark, str(tmp_path), ["key"], greatest, buckets=1, max_pending=2)
-    states = []
-    for keys, n in [(100, 0), (1, 7), (2, 3), (1, 9), (1, 1), (1000, 1)]:
-        table.merge(rows(keys, n))
-        states.append((len(table.read().inputFiles()), *table.read().selectExpr("count(*)", "sum(n)").first()))
-    assert states == [(1, 100, 0), (2, 100, 7), (3, 100, 10), (1, 100, 12), (2, 100, 12), (1, 1000, 1010)]
-
-
-def test_writer_expires_only_folders_that_it_wrote_itself(spark, tmp_path):
-    def rows(text):
-        return frame(spark, "part int, text string", [(1, text)])
-
-    PartitionedTable(spark, str(tmp_path), "part").append(rows("earlier run"))
-    table = PartitionedTable(spark, str(tmp_path), "part", retention=timedelta(0))
-    for text in ("replaced", "current"):
-        table.replace(rows(text), partitions=[1])
-    assert tuples(table.read(), "text") == [("current",)]
-    assert tuples(spark.read.parquet(*table.unused_folders()), "text") == [("earlier run",)]
+def test_publishing_again_leaves_one_pointer_and_expires_only_own_folders(spark, tmp_path):
+    (tmp_path / "data-000001-of-an-earlier-run").mkdir()
+    table = SnapshotTable(spark, str(tmp_path))
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    table.expire()
+    assert table.read().count() == 3
+    assert table.unused_folders() == [f"{tmp_path}/data-000001-of-an-earlier-run"]
+    assert [path.name for path in tmp_path.iterdir() if path.is_file()] == ["_current.json"]
+
+
+def test_pointer_can_be_swapped_where_a_plain_rename_refuses(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    Location(spark, f"{tmp_path}/old")._rename_over(Location(spark, f"{tmp_path}/new")._path)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"old": "new"}

@@ -4,7 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quarterwatch.plans import silver, statistical
+from quarterwatch.sources import landing
 from quarterwatch.streaming import jobs
+from tests.compare import assert_same_rows
 from tests.rows import SITE, arrow_table, at, frame, line, lines, tuples
 
 
@@ -23,7 +26,7 @@ def deliver(tmp_path):
     return run
 
 
-def test_revision_withdraws_an_alert_even_if_the_job_dies_between_its_two_tables(spark, deliver, tmp_path, monkeypatch):
+def test_revision_withdraws_an_alert_even_if_the_job_dies_before_storing_it(spark, deliver, tmp_path, monkeypatch):
     def new_job():
         return jobs.AlertStream(spark, str(tmp_path / "state"))
 
@@ -34,14 +37,46 @@ def test_revision_withdraws_an_alert_even_if_the_job_dies_between_its_two_tables
         raise InterruptedError
 
     dying = new_job()
-    monkeypatch.setattr(dying.view.table, "replace_keys", die)
-    with pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(jobs.ChangeLog, "append", die)
         deliver(dying, [line("A", 2001, "Q01", 100, released="2024-05-01")])
     assert tuples(dying.result(), "value") == [(900.0,)]
     assert tuples(deliver(new_job(), [])) == []
     assert tuples(deliver(new_job(), original)) == []
 
 
+def test_a_small_batch_writes_only_what_it_changes_and_reads_no_earlier_output(spark, deliver, tmp_path, monkeypatch):
+    job = jobs.ScoreStream(spark, str(tmp_path / "state"), state_partitions=2)
+    history = [row for series in range(600) for row in lines(f"S{series}", [step * series % 7 for step in range(20)])]
+    deliver(job, history)
+    stored = set(job.log.history().inputFiles())
+
+    arrivals = [line(f"S{series}", 2005, "Q01", 50) for series in range(0, 600, 10)] + history[:500]
+    with monkeypatch.context() as patch:
+        patch.delattr(jobs.ChangeLog, "history")
+        patch.setattr(job, "result", lambda: None)
+        deliver(job, arrivals)
+    assert job.log.history().where("batch = 1").count() == 60 and stored < set(job.log.history().inputFiles())
+    rebuilt = statistical.anomaly_scores(silver.clean_observations(frame(spark, job.source, history + arrivals)))
+    assert_same_rows(job.result(), rebuilt)
+
+
+def test_only_the_latest_copy_counts_even_if_it_is_empty_or_its_load_stops(spark, tmp_path, monkeypatch):
+    job = jobs.ReplacedFileStream(spark, str(tmp_path), state_partitions=2)
+
+    def arrive(*copies):
+        rows = [(day, url, "x", at(f"2025-01-0{day}"), None, status, None, body) for day, url, status, body in copies]
+        job.catch_up(job.land_copies(frame(spark, job.source, rows)))
+        return tuples(job.result(), "source_url", "value")
+
+    assert arrive((2, "a", 200, "value\n1\n1"), (3, "b", 200, "value\n2")) == [("a", "1"), ("a", "1"), ("b", "2")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(jobs.ChangeLog, "append")
+        arrive((4, "a", 200, "value\n3"), (5, "b", 200, ""))
+    assert job.result().count() == 3
+    assert arrive((1, "b", 200, "value\nolder"), (6, "a", 500, "value\nfailed")) == [("a", "3")]
+
+
 def test_delivery_that_is_still_being_written_is_not_read(spark, deliver, tmp_path):
     frame(spark, "observations_raw", lines("unfinished", [1])).write.parquet(f"{tmp_path}/inbox/_draft")
     job = jobs.ObservationStream(spark, str(tmp_path / "state"))
@@ -59,16 +94,16 @@ def test_audit_rows_count_once_across_batches_however_late(spark, deliver, tmp_p
         return "pr.a", f"{SITE}pr.a", None, at(time), None, status, None, None, "1" * 20
 
     job = jobs.IngestionHealthStream(spark, str(tmp_path / "state"))
-    job.appends_between_compactions = 2
     deliver(job, [attempt("2022-01-31T23:00"), attempt("2022-01-31T23:59"), attempt("2025-01-01", "SUCCESS")])
     assert tuples(deliver(job, [attempt("2022-01-31T23:00"), attempt("2022-01-31T23:30")])) == [
         (at("2022-01-31T23:00"), 3, 3, 1.0, True),
         (at("2025-01-01"), 1, 0, 0.0, False),
     ]
-    assert (job.seen.read().count(), len(job.seen.read().inputFiles())) == (4, 2)
+    assert tuples(job.log.history().where("batch = 1"), "hour_start") == [(at("2022-01-31T23:00"),)]
 
 
-def test_running_stream_loads_each_file_once(spark, tmp_path):
+def test_running_stream_loads_each_file_once_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "SPLIT_BYTES", 5)
     job, inbox = jobs.BronzeFileStream(spark, str(tmp_path / "state")), tmp_path / "inbox"
 
     def arrive(directory, body):

@@ -38,6 +38,7 @@ _FILES = {
     f"twice/{DATA}": "\n\nvalue\t\tvalue\tValue\tfootnote codes\t\n1\t2\t3\t4\t5\t6\t7\r\n\t\t \tx",
     f"header only/{DATA}": "series_id\tyear\tperiod\tvalue\tfootnote_codes\tnote.a,b`c",
     f"_hidden/../é+%41*[1]/{DATA}": "series_id\nodd address",
+    f"marked/{DATA}": "\ufeffseries_id\tyear\nA\t2020",
     f"empty/{DATA}": "",
     f"blank/{DATA}": " \n\t\n",
     f"other/{DATA}.bak": "series_id\nnot a data file",
@@ -50,6 +51,8 @@ _DOCUMENTS = [
     '{"data": [{"Year": 2013, "Population": "7"}, {"Year": "-5"}, {"Year": " 1"}, {"year": 1}, 5, null, [], "x"]}',
     '{"data": [{"Nation": "\\u00c5 \\"x\\"", "Population": {"a": [1]}, "Year": -7}, {"Population": 1e3}]}',
     '{"data": [{"Year": 2013}]} trailing',
+    '{"data":[{"Year":2013}]},"end"] junk',
+    r'{"data": ["{\"Year\": 1999}", "\u007b\u0022Year\u0022: 1998}", [{"Year": 1997}], {}, {"Year": 2013}]}',
     '{"data": [{"Year": 2013}]}{"data": []}',
     '{"data": [{"Year": 2013}]}, 1',
     '{"data": [{"Year": 2013}]',
@@ -64,6 +67,8 @@ _DOCUMENTS = [
     "",
 ]
 
+_FAILURES = [(None, None, None), (503, "  ", "error page"), (200, "", None), (None, " Timed out\n twice ", None)]
+
 _PAGE = listing(
     ("1/2/2025 12:00 AM", "pr.class"),
     ("1/2/2025 12:59 pm", "pr.empty"),
@@ -117,6 +122,12 @@ UNUSUAL_ROWS = {
         (f"{SITE}other/pr.twice", "pr.twice", 200, None),
         (f"{SITE}moved/{DATA}", DATA, 300, "series_id\nnot delivered"),
     ],
+    # Each odd file in turn replaces the one before, all at one time, with a failure before each.
+    "file_fetches": [
+        (2 * place + step - 100, f"{SITE}watched/{DATA}", DATA, at("2025-01-01"), at("2024-12-01"), *answer)
+        for place, body in enumerate(_FILES.values())
+        for step, answer in enumerate([_FAILURES[place % len(_FAILURES)], (200, "only a warning", body)])
+    ],
     "ingestion_log": [
         _attempt("pr.hour0", "2024-01-31T23:59", "2024-02-01T23:59", 200, "SUCCESS"),
         _attempt("pr.hour0", "2023-01-01", "2024-03-01", 200, "SUCCESS"),
