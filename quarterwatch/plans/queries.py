@@ -117,9 +117,8 @@ def anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    observations = silver_observations(spark, data_dir)
     series = silver.clean_series(read_table(spark, data_dir, "series_raw"))
-    return serving.overview(observations, series, statistical.score_quarters(observations).where(scoring.is_event()))
+    return serving.overview_in_one_pass(silver_observations(spark, data_dir), series)
 
 
 def dashboard_series_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatch.functions.periods import is_quarter
 from quarterwatch.operators import scoring
+from quarterwatch.operators.history import with_history
 from quarterwatch.plans import gold
 
 # The columns that the dashboard expects of its four tables.
@@ -63,17 +65,16 @@ BEST_YEAR_COLUMNS = (
 
 def overview(observations: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
     """The headline figures in one row. Without any event, the two counts by severity are null."""
-    figures = [
-        observations.selectExpr("max(year) AS latest_year", "count(*) AS total_observations"),
-        series.selectExpr("count(DISTINCT series_id) AS total_series"),
-        events.selectExpr(
-            "count(*) AS total_anomalies",
-            f"sum(int(severity IN {scoring.ALERT_SEVERITIES})) AS high_critical_anomalies",
-            "sum(int(severity = 'CRITICAL')) AS critical_anomalies",
-        ),
-    ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)
-    return stacked.agg(*(F.max(name).alias(name) for name in OVERVIEW_COLUMNS))
+    return _one_row(observations.agg(*_observation_figures()), events.agg(*_event_figures()), series=series)
+
+
+def overview_in_one_pass(observations: DataFrame, series: DataFrame) -> DataFrame:
+    """``overview`` where no events have been stored: the observations are counted while they are scored."""
+    keys = ["series_id", "period_type"]
+    history = with_history(observations, keys, ["year", "period"], "value", scoring.HISTORY_DEPTH)
+    severity = F.when(is_quarter() & scoring.is_event(), F.col("severity"))
+    graded = scoring.score_history(history).select("year", severity.alias("severity"))
+    return _one_row(graded.agg(*_observation_figures(), *_event_figures()), series=series)
 
 
 def series_trend(metrics: DataFrame) -> DataFrame:
@@ -89,3 +90,22 @@ def anomalies(scores: DataFrame) -> DataFrame:
 def best_years(annual: DataFrame) -> DataFrame:
     """Each series' best year among its annual metrics."""
     return annual.where("is_best_year").selectExpr(*BEST_YEAR_COLUMNS)
+
+
+def _observation_figures() -> list[Column]:
+    return [F.max("year").alias("latest_year"), F.count("*").alias("total_observations")]
+
+
+def _event_figures() -> list[Column]:
+    """Counts over rows whose ``severity`` is null unless they are events."""
+    return [
+        F.count("severity").alias("total_anomalies"),
+        F.expr(f"sum(int(severity IN {scoring.ALERT_SEVERITIES})) AS high_critical_anomalies"),
+        F.expr("sum(int(severity = 'CRITICAL')) AS critical_anomalies"),
+    ]
+
+
+def _one_row(*figures: DataFrame, series: DataFrame) -> DataFrame:
+    parts = [*figures, series.selectExpr("count(DISTINCT series_id) AS total_series")]
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(name).alias(name) for name in OVERVIEW_COLUMNS))

@@ -1,13 +1,16 @@
 """What the statements cannot say about the analyses: order, folders, error bounds and plans."""
 
+import re
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterwatch.analysis import queries, sketches
+from quarterwatch.cli import available_queries
 from quarterwatch.plans import queries as layers
-from quarterwatch.sources.tables import PartitionedTable, SnapshotTable
+from quarterwatch.sources.tables import SnapshotTable, tables_under
 from tests.compare import assert_same_rows
 from tests.rows import plan_of, tuples
 
@@ -22,11 +25,24 @@ def test_answers_come_in_their_stated_order(spark, data_dir, tmp_path):
     assert years == sorted(years) and len(years) == summary.year_count
 
 
+@pytest.mark.parametrize("name", ["quality_silver", "dashboard_overview", "first_release_severity"])
+def test_raw_observations_are_read_once(spark, data_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    DataFrameWriter(available_queries()[name](spark, data_dir))
+    assert len(re.findall(r"Relation \[.*loaded_at", "".join(plans))) == 1
+
+
 def test_rebuilding_one_day_leaves_the_others_untouched(spark, data_dir, sql, tmp_path):
     before = set(queries.observations_as_of(spark, data_dir, str(tmp_path)).inputFiles())
     queries.observations_as_of(spark, data_dir, str(tmp_path), [date(2024, 1, 1)])
-    table = PartitionedTable(spark, f"{tmp_path}/observations_as_of", "as_of").read()
-    assert before - set(table.inputFiles()) == {file for file in before if "/as_of=2024-01-01/" in file} != set()
+    table = spark.read.parquet(*(day.contents().path for day in tables_under(spark, str(tmp_path))))
+    assert before - set(table.inputFiles()) == {file for file in before if "/2024-01-01/" in file} != set()
     assert_same_rows(table, sql["observations_as_of"])
 
 
