@@ -7,7 +7,7 @@ A job writes under ``output``, or in new scratch space if none is given: the lan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatch.ingestion import changes, files, listing, monitoring, population, releases
+from quarterwatch.ingestion import changes, fetches, files, listing, monitoring, population, releases
 from quarterwatch.ingestion.audit import AuditLog
 from quarterwatch.ingestion.sites import RecordedSite
 from quarterwatch.session import scratch_folder
@@ -106,6 +106,24 @@ def ingest_population(spark: SparkSession, data_dir: str, output: str | None = N
     return population.save_newest_document(read_table(spark, data_dir, "population_responses"), folder)
 
 
+def ingest_failure_causes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Audit every fetch, and list each failure with its cause, the copy that stayed in use and its recovery."""
+    audit = fetches.audit_rows(read_table(spark, data_dir, "file_fetches"))
+    return fetches.failures(publish(audit, f"{output or scratch_folder(spark, 'ingestion')}/fetch_audit"))
+
+
+def file_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the observations that each new copy of a data file inserted, revised or deleted."""
+    feed = fetches.change_feed(read_table(spark, data_dir, "file_fetches"))
+    return publish(feed, f"{output or scratch_folder(spark, 'ingestion')}/file_change_feed")
+
+
+def schema_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the column layouts that each file has had, with the columns that came and went."""
+    versions = fetches.layout_versions(read_table(spark, data_dir, "file_fetches"))
+    return publish(versions, f"{output or scratch_folder(spark, 'ingestion')}/schema_versions")
+
+
 def _open_site(spark: SparkSession, data_dir: str, output: str) -> tuple[RecordedSite, AuditLog, str]:
     raw = RawTables(spark, data_dir)
     audit = AuditLog(spark, f"{output}/ingestion_log")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatch.operators.blocks import BLOCK, IS_CUT, cut_into_blocks, drop_block_columns
+from quarterwatch.session import materialize
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int | None = None) -> DataFrame:
@@ -45,6 +46,18 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_
     return drop_block_columns(shifted.drop("_group", "_rows_before", "_rows_in_group"))
 
 
+def with_adjacent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, int]) -> DataFrame:
+    """Add ``rank`` and, under each name, the whole row that many places further on in its group; null if none.
+
+    This is ``lead`` and ``lag`` for groups of any size. The input should be a stored table without null keys.
+    """
+    joined = ranked = materialize(with_rank(rows, keys, order).drop("group_size"))
+    for name, step in steps.items():
+        moved = ranked.select(*keys, (F.col("rank") - step).alias("rank"), F.struct(*rows.columns).alias(name))
+        joined = joined.join(moved, [*keys, "rank"], "left")
+    return joined
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
