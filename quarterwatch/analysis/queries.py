@@ -14,11 +14,12 @@ from quarterwatch.functions.cells import is_finite
 from quarterwatch.operators import history, scoring
 from quarterwatch.plans import gold, silver
 from quarterwatch.plans import queries as layers
+from quarterwatch.plans.refresh import refresh_layer
+from quarterwatch.plans.warehouse import Warehouse, tables_of
 from quarterwatch.session import scratch_folder
-from quarterwatch.sources.raw_tables import read_table
+from quarterwatch.sources.raw_tables import RawTables, read_table
 from quarterwatch.sources.tables import publish
 
-HEADLINE_SERIES = "ZQS000000000"
 REPORT_DAYS = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1))
 EVENT_ORDER = ("ts", "event_id", "value")
 
@@ -39,7 +40,7 @@ def best_year_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_period_population(
-    spark: SparkSession, data_dir: str, series_id: str = HEADLINE_SERIES, period: str = "Q01"
+    spark: SparkSession, data_dir: str, series_id: str = questions.HEADLINE_SERIES, period: str = "Q01"
 ) -> DataFrame:
     """One series' value for one period of every year, beside that year's population."""
     # Parquet can test this on the padded ids, and skip the row groups whose dictionary lacks the series.
@@ -49,6 +50,20 @@ def series_period_population(
     return questions.period_across_years(facts, series_id, period)
 
 
+def gold_questions(
+    spark: SparkSession, data_dir: str, output: str | None = None, asked: questions.Questions = questions.Questions()
+) -> DataFrame:
+    """The three standing questions, answered from the gold layer at ``output``, which is built if it is absent.
+
+    The years behind the first answer are written as ``analysis/population_years``.
+    """
+    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"), RawTables(spark, data_dir))
+    if not all(warehouse.table(name).exists() for name in tables_of("gold")):
+        refresh_layer(warehouse, "gold")
+    publish(asked.years_used(warehouse), f"{warehouse.root}/analysis/population_years")
+    return asked.report(warehouse)
+
+
 def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2019) -> DataFrame:
     """All index series on one base year, so that their levels can be compared."""
     observations = layers.silver_observations(spark, data_dir)

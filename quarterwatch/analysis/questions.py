@@ -1,9 +1,45 @@
 """The three standing questions: population statistics, best years, and one series beside the population."""
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.plans import gold
+from quarterwatch.plans.warehouse import Tables
+
+HEADLINE_SERIES = "ZQS000000000"
+
+
+@dataclass(frozen=True)
+class Questions:
+    """The years of the first question, and the series and period of the third."""
+
+    first_year: int = 2013
+    last_year: int = 2018
+    series_id: str = HEADLINE_SERIES
+    period: str = "Q01"
+
+    def years_used(self, tables: Tables) -> DataFrame:
+        return population_years(tables["population_context"], self.first_year, self.last_year)
+
+    def answers(self, tables: Tables) -> dict[int, DataFrame]:
+        """Each question's answer from the written gold tables alone. The third reads one bucket of the fact table."""
+        best = tables["annual_metrics"].where("is_best_year")
+        return {
+            1: population_summary(self.years_used(tables)),
+            2: best.select("series_id", "series_label", "year", "annual_value").orderBy("series_id"),
+            3: period_across_years(tables["fact_observations"], self.series_id, self.period),
+        }
+
+    def report(self, tables: Tables) -> DataFrame:
+        """All answers in one table, with nulls in the columns that a question does not have."""
+        numbered = [rows.withColumn("question", F.lit(number)) for number, rows in self.answers(tables).items()]
+        stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), numbered)
+        details = ("series_id", "series_label", "year", "period", "value", "population", "annual_value")
+        summary = ("year_count", "mean_population", "standard_deviation")
+        return stacked.select("question", *details, *summary).orderBy("question", "series_id", F.desc("year"))
 
 
 def population_years(population: DataFrame, first_year: int, last_year: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from quarterwatch.analysis.questions import Questions
 from quarterwatch.plans import bronze, jobs
 from quarterwatch.plans.refresh import refresh_layers, refresh_tables
 from quarterwatch.plans.warehouse import DEFINITIONS, Warehouse, tables_of, with_upstream
@@ -17,7 +18,8 @@ from tests.rows import plan_of, tuples, write_tables
 def resumed(spark, data_dir, tmp_path_factory):
     """A warehouse of empty tables, refreshed by a run that stopped after the fact table and was resumed."""
     root = str(tmp_path_factory.mktemp("warehouse"))
-    refresh_tables(Warehouse(spark, root, RawTables(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))))
+    empty = RawTables(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+    refresh_tables(Warehouse(spark, root, empty, database="published"))
     warehouse = Warehouse(spark, root, RawTables(spark, data_dir))
 
     def stop_after_fact(name):
@@ -81,10 +83,16 @@ def test_no_table_above_silver_shuffles_by_series(warehouse, settings):
         assert "hashpartitioning(series_id" not in plan, name
 
 
-def test_tables_can_be_offered_to_sql_users(spark, warehouse, sql):
-    warehouse.register("published")
-    assert_same_rows(spark.sql("SELECT * FROM published.dashboard_best_years"), sql["dashboard_best_years"])
-    assert spark.catalog.getTable("published.anomaly_events").description == DEFINITIONS["anomaly_events"].comment
+def test_sql_names_follow_a_refresh_that_does_not_know_of_them(spark, warehouse, sql):
+    assert_same_rows(spark.sql("SELECT * FROM published_serving.dashboard_best_years"), sql["dashboard_best_years"])
+    described = spark.catalog.getTable("published_statistical.anomaly_events")
+    assert described.description == DEFINITIONS["anomaly_events"].comment
+
+
+def test_third_question_reads_one_bucket_of_the_fact_table(warehouse):
+    answer = Questions(series_id="GAPS", period="Q02").answers(warehouse)[3]
+    assert [(row.year, row.value) for row in answer.collect()] == [(2003, 90.0), (2001, 6.0), (2000, 2.0)]
+    assert "SelectedBucketsCount: 1 out of" in plan_of(answer)
 
 
 def test_suite_reports_on_the_written_tables(spark, warehouse, sql, tmp_path):
@@ -126,3 +134,25 @@ def test_full_refresh_builds_28_tables_from_landed_files(spark, data_dir, sql, t
     for name, statement in loaded.items():
         pq.write_table(sql(statement), tmp_path / f"{name}.parquet")
     assert_same_rows(anomalies, Sql(tmp_path)["dashboard_anomalies"])
+
+
+def test_daily_update_equals_a_refresh_over_the_extended_history(spark, data_dir, sql, tmp_path):
+    landed = "SEMI JOIN (SELECT * FROM download_attempts WHERE status = 'SUCCESS') USING (source_url)"
+    lookup = f"SELECT code, code_text FROM bronze_lookups {landed} WHERE list_name = '{{}}'"
+    added = {
+        "observations_raw": "SELECT *, NULL FROM released_lines",
+        "series_raw": f"SELECT * EXCLUDE (source_url) FROM bronze_series {landed}",
+        **{f"{kind}_raw": lookup.format(kind) for kind in ("sector", "class", "measure")},
+    }
+    for name, statement in added.items():
+        pq.write_table(sql(f"SELECT * FROM {name} UNION ALL {statement}"), tmp_path / f"{name}.parquet")
+    saved = "SELECT p.* FROM bronze_population p JOIN ingest_population USING (response_id) WHERE saved"
+    pq.write_table(sql(saved), tmp_path / "population_raw.parquet")
+    pq.write_table(sql["anomaly_scores"], tmp_path / "old_scores.parquet")
+    expected = Sql(tmp_path)(
+        """SELECT series_id, year, period, series_label, e.value, population, e.anomaly_score, e.severity,
+                  anomaly_reason, o.value AS old_value, o.severity AS old_severity
+           FROM anomaly_events e LEFT JOIN old_scores o USING (series_id, year, period)"""
+    )
+    assert_same_rows(jobs.daily_update(spark, data_dir, str(tmp_path / "lake")), expected)
+    assert SnapshotTable(spark, f"{tmp_path}/lake/warehouse/quality/quality_report").read().count() == 54
