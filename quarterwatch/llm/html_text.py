@@ -144,6 +144,10 @@ class _LineReader:
         if name in _BLOCKS:
             if self._open["head"] and name not in _FURNITURE:
                 self.close("head")
+            if name in _ARTICLES and self._furniture_depth is not None:
+                # What holds the main content only wraps the page, as the one form of some frameworks does.
+                is_wrapper = name == "main" or self._elements[self._furniture_depth] == "form"
+                self._furniture_depth = None if is_wrapper else self._furniture_depth
             if self._elements[-1:] == ["p"] or name in ("li", "dt", "dd", "td") and self._elements[-1:] == [name]:
                 self.close(self._elements[-1])
             self._end_block(name)

@@ -58,6 +58,8 @@ def test_marked_furniture_goes_however_long_it_is():
         ("<ul><li>a<li>b</ul></div></span><table><tr><td>c<td>d</table>", "a\n\nb\n\nc\n\nd"),
         ("<div class=ad>a much longer advert</div><article>Hi</article><footer>and a footer", "Hi"),
         ("<head><meta charset=utf-8><body>no end of head", "no end of head"),
+        ("<form>Search<article>wrapped</article><footer>x</footer></form>", "wrapped"),
+        ("<div class=content-sidebar-wrap><main>wrapped</main><aside>x</aside></div>", "wrapped"),
         ("plain text", "plain text"),
         ("<p>cut off <a href=", "cut off"),
         (f"<p>&#{'9' * 5000};", "�"),
