@@ -19,8 +19,8 @@ from quarterwatch.sources.raw_tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that score low. Without labels all stay."""
-    model = recipe.quality_model(docs, read_table(spark, sf_dir, "labels"))
+    """Learn quality from the folder's labelled documents, and drop the rows that score low. Without labels all stay."""
+    model = recipe.quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model, recipe.MIN_QUALITY_SCORE)
 
 
