@@ -5,8 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterwatch.functions.cells import quoted
 from quarterwatch.session import task_count
 
+# A group with this share of the rows is hot, so there are a thousand at most.
+_HOT_SHARE = 0.001
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ranking columns in turn, nulls being least.
@@ -34,10 +38,15 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group without bringing the group's rows together.
 
-    ``totals`` maps a new column to ``(F.sum | F.min | F.max, input)``. Groups are salted by the
-    ``salt_from`` columns, and only their partial totals meet in one task. Keys must not be null.
+    ``totals`` maps a new column to ``(F.sum | F.min | F.max, input)``. One pass finds the hot groups.
+    Only those are salted, by the ``salt_from`` columns, and only their partial totals meet in one
+    task. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(4 * task_count(rows))))
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+    is_hot = F.expr(f"{key} IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})")
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*salt_from), F.lit(4 * task_count(rows)))).otherwise(0)
+    salted = rows.withColumn("_salt", salt)
     partial = salted.groupBy(*keys, "_salt").agg(
         *(combine(column).alias(name) for name, (combine, column) in totals.items())
     )
