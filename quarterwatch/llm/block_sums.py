@@ -1,51 +1,106 @@
-"""Corpus-wide sums by key, handed back to each block of documents that asked for them.
+"""Corpus-wide sums by key, with a reply to each block of documents that asked for them.
 
 A block sends each of its keys once, with its own partial sums, so even the commonest key costs one
-entry per block. Keys are ascending 64-bit hashes. A shard owns a range of them, and the entries of
-one block for one shard travel as one row. The answer lists the totals in the order of the question.
+entry per block. A shard owns a range of the keys' hashes, and the entries of one block for one shard
+travel as one row. Replies come back in the order of the question, so they need no keys. Most numbers
+are ``small`` and take one byte; a marker stands for each of the others, which are listed as ``large``.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quarterwatch.llm.arrays import binary_column, flat_bytes, run_bounds
 from quarterwatch.llm.steps import shuffle_partitions
 
-QUESTION_SCHEMA = "block long, shard long, keys binary, sums binary"
+QUESTION_SCHEMA = "block long, topic string, shard int, small binary, large binary, keys binary, is_text boolean"
+ANSWER_SCHEMA = "block long, topic string, shard int, small binary, large binary"
+
+# From a topic, the totals of each entry's key and whether the entry is its key's only owner: a number for each entry.
+Reply = Callable[[str, np.ndarray, np.ndarray], np.ndarray]
+
+_MARKER = 255
+
+
+def distinct_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes to ask for, in the order of the shards, and which of them each given hash is.
+
+    Sorting with the places in the low bits is much faster than an argsort. If two hashes differ
+    only there, one may be asked for twice, which changes no total.
+    """
+    bits = len(hashes).bit_length()
+    order = (np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)) & 2**bits - 1).view(np.int64)
+    ordered = hashes[order]
+    bounds, which = run_bounds(ordered), np.empty(len(hashes), np.int32)
+    which[order] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    return ordered[bounds[:-1]], which
+
 
+def questions(
+    block: int, topic: str, hashes: np.ndarray, sums: np.ndarray, shards: int, words: np.ndarray | None = None
+) -> pa.Table:
+    """The rows with which a block asks for keys with these ascending hashes; ``sums`` has a row for each.
 
-def questions(block: int, keys: np.ndarray, sums: np.ndarray, shards: int) -> pa.Table:
-    """The rows with which a block asks for its ascending distinct keys; ``sums`` has a row for each key."""
-    shard = ((keys >> 32) * shards >> 32).view(np.int64)
+    The keys are the hashes themselves, or else ``words``: bytes in which a space ends each key.
+    """
+    shard = ((hashes >> 32) * shards >> 32).astype(np.int32)
     bounds = run_bounds(shard)
+    keys = binary_column(hashes, bounds) if words is None else binary_column(words, word_bounds(words)[bounds])
+    count = len(keys)
     return pa.table(
         {
-            "block": np.full(len(bounds) - 1, block, np.int64),
+            "block": np.full(count, block, np.int64),
+            "topic": pa.repeat(topic, count),
             "shard": shard[bounds[:-1]],
-            "keys": binary_column(keys, bounds),
-            "sums": binary_column(sums.ravel(), bounds * sums.shape[1]),
+            **_packed(sums.ravel(), bounds * sums.shape[1]),
+            "keys": keys,
+            "is_text": np.full(count, words is not None),
         }
     )
 
 
-def answer(asked: DataFrame, sum_type: type, shards: int) -> DataFrame:
-    """``block``, ``shard`` and the ``totals`` over all blocks, for questions whose sums are of this integer type."""
+def answer(asked: DataFrame, reply: Reply, shards: int) -> DataFrame:
+    """Add up each topic's sums over all blocks, and give each row of a question a row with its replies."""
 
     def add_up(rows: pa.Table) -> pa.Table:
-        keys, bounds = flat_bytes(rows["keys"])
-        places = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
-        sums = flat_bytes(rows["sums"])[0].view(sum_type).reshape(len(places), -1)
-        totals = np.zeros((sums.shape[1], places.max() + 1), np.int64)
+        data, bounds = flat_bytes(rows["keys"])
+        if rows["is_text"][0].as_py():
+            ends = word_bounds(data)
+            which, bounds = binary_column(data, ends).dictionary_encode().indices.to_numpy(), ends.searchsorted(bounds)
+        else:
+            which, bounds = np.unique(data.view(np.uint64), return_inverse=True)[1], bounds // 8
+        sums, entries = _unpacked(rows).reshape(len(which), -1), np.arange(len(which))
+        totals, owners = np.zeros((sums.shape[1], which.max() + 1), np.int64), np.empty(which.max() + 1, np.int64)
         for total, column in zip(totals, sums.T):
-            np.add.at(total, places, column.astype(np.int64))
-        answers = binary_column(totals.T[places].ravel(), bounds // 8 * sums.shape[1])
-        return pa.table({"block": rows["block"], "shard": rows["shard"], "totals": answers})
+            np.add.at(total, which, column)
+        owners[which] = entries
+        replies = reply(rows["topic"][0].as_py(), totals.take(which, axis=1), owners[which] == entries)
+        return pa.table({**{name: rows[name] for name in ("block", "topic", "shard")}, **_packed(replies, bounds)})
+
+    dealt = asked.repartitionById(min(shards, max(shuffle_partitions(asked), shards // 8)), "shard")
+    return dealt.groupBy("shard", "topic").applyInArrow(lambda rows: add_up(rows.sort_by("block")), ANSWER_SCHEMA)
+
+
+def replies_on(answers: pa.Table, topic: str) -> np.ndarray:
+    """From one block's answers, the reply for each key that it asked for."""
+    return _unpacked(answers.filter(pc.equal(answers["topic"], topic)).sort_by("shard"))
+
+
+def word_bounds(words: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(words == ord(" ")) + 1)
+
 
-    dealt = asked.repartition(min(shards, max(shuffle_partitions(asked), shards // 8)), "shard")
-    return dealt.groupBy("shard").applyInArrow(add_up, "block long, shard long, totals binary")
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    small = np.minimum(numbers.view(np.uint64), _MARKER).astype(np.uint8)
+    marked = np.flatnonzero(small == _MARKER)
+    return {"small": binary_column(small, bounds), "large": binary_column(numbers[marked], marked.searchsorted(bounds))}
 
 
-def totals_of(answers: pa.Table, width: int) -> np.ndarray:
-    """One block's answers as a row of ``width`` totals for each key that it asked for."""
-    return flat_bytes(answers.sort_by("shard")["totals"])[0].view(np.int64).reshape(-1, width)
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    small = flat_bytes(rows["small"])[0]
+    numbers = small.astype(np.int64)
+    numbers[small == _MARKER] = flat_bytes(rows["large"])[0].view(np.int64)
+    return numbers

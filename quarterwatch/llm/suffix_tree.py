@@ -11,9 +11,10 @@ that count them. Words are counted by their exact text, longer sequences by 64-b
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.llm import block_sums
-from quarterwatch.llm.arrays import bounds_of, flat_bytes, list_column, list_values, rebatch, scrambled
+from quarterwatch.llm.arrays import bounds_of, flat_bytes, list_column, list_values, ranges, rebatch, scrambled
 from quarterwatch.llm.corpus import text_of
-from quarterwatch.llm.steps import shuffle_partitions, stored
+from quarterwatch.llm.steps import stored
 from quarterwatch.session import interim_folder, spread
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 500_000
 
-# No word holds a space, so this stands for the end of a text.
-_END = " "
-# Fractions are summed as multiples of this, so that totals do not depend on the order of adding.
-_UNIT = 2.0**-20
-_DOCUMENTS = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary"
+# No word is empty, so this stands for the end of a text.
+_END = ""
+# Divergences are summed as multiples of this, so that totals do not depend on the order of adding.
+_UNIT = 2.0**-16
+_COUNTS, _VERDICTS = "counts at depth {}", "verdicts at depth {}"
+_BLOCK_SCHEMA = """block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>,
+    tokens binary, words binary"""
 _SCORE_SCHEMA = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double, mean_depth double"""
 
@@ -75,181 +78,191 @@ def score_with_suffix_tree(
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.make_valid_utf8(text_of()).alias("text"),
     )
-    with interim_folder(docs.sparkSession) as interim:
-        blocks, tree = _counted_blocks(spread(texts), settings, block_bytes, interim)
-        shards = max(shuffle_partitions(docs), math.ceil(tree.all_tokens / TOKENS_PER_SHARD))
-        answers = [docs.sparkSession.sql("SELECT 0L block, 0L shard, X'' totals, 0 step").where("false")]
+    spark = docs.sparkSession
+    with interim_folder(spark) as interim:
+        blocks = _stored_blocks(spread(texts), block_bytes, interim)
+        documents = blocks.select(F.inline(F.arrays_zip("lengths", "held_out")))
+        all_tokens, train_tokens = documents.selectExpr("sum(lengths)", "sum(IF(held_out, 0, lengths))").first()
+        shards = max(spark.sparkContext.defaultParallelism, math.ceil((all_tokens or 0) / TOKENS_PER_SHARD))
+        answers = [spark.createDataFrame([], block_sums.ANSWER_SCHEMA).where("false")]
 
         def on_blocks(work: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-            pairs = blocks.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).groupBy("block"))
-            return pairs.applyInArrow(lambda block, answered: work(_Block(block, answered, tree)), schema)
+            pairs = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+            return pairs.applyInArrow(lambda row, answered: work(_Block(row, answered, settings, train_tokens)), schema)
 
-        def exchange(partial_sums: Callable[[_Block], tuple[np.ndarray, np.ndarray]], sum_type: type) -> None:
-            def ask(block: _Block) -> pa.Table:
-                keys, sums = partial_sums(block)
-                return block_sums.questions(block.number, keys, sums.astype(sum_type), shards)
+        for depth in range(settings.max_depth + 2):
+            asked = on_blocks(partial(_Block.questions, depth=depth, shards=shards), block_sums.QUESTION_SCHEMA)
+            answers.append(stored(block_sums.answer(asked, partial(_reply, settings), shards), interim))
+        owned = answers[1].mapInArrow(_count_owned_words, "words long")
+        train_words = owned.agg(F.sum("words")).first()[0]
+        return stored(on_blocks(lambda block: block.scores(train_words), _SCORE_SCHEMA))
 
-            totals = block_sums.answer(on_blocks(ask, block_sums.QUESTION_SCHEMA), sum_type, shards)
-            answers.append(stored(totals, interim).withColumn("step", F.lit(len(answers))))
 
-        for depth in range(1, settings.max_depth + 1):
-            exchange(lambda block: block.transition_counts(depth), np.int32)
-        exchange(_Block.context_sums, np.int64)
-        return stored(on_blocks(_Block.scores, _SCORE_SCHEMA))
-
-
-@dataclass(frozen=True)
-class _Tree:
-    settings: TreeSettings
-    all_tokens: int
-    train_tokens: int
-    train_words: int
+def _reply(settings: TreeSettings, topic: str, totals: np.ndarray, is_owner: np.ndarray) -> np.ndarray:
+    """For a sequence, twice its count plus one for its owner. For a context, its number of next words if retained."""
+    if topic.startswith(_COUNTS.format("")):
+        return totals[0] << 1 | is_owner & (totals[0] > 0)
+    count, next_words, divergence = totals
+    return np.where(divergence * _UNIT >= settings.min_divergence * count, next_words, 0)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The ``places`` of a block's tokens that follow a frequent context of one depth, and the counts at each."""
+    """The ``places`` of a block's tokens that follow a frequent context of one depth.
+
+    Each has the hash and the count of that context, the hash of the sequence that ends with the
+    token, and the position of the same place in the parent level.
+    """
 
     places: np.ndarray
-    contexts: np.ndarray
+    contexts: np.ndarray | None
     context_counts: np.ndarray
+    sequences: np.ndarray
+    in_parent: np.ndarray | None
+
+
+@dataclass(frozen=True)
+class _Counted:
+    """A level with the corpus ``counts`` of its sequences, and one position for each sequence that the block owns."""
+
+    level: _Level
     counts: np.ndarray
-    log_ratios: np.ndarray
+    owned: np.ndarray | None
+
+    def shares(self, positions: np.ndarray) -> np.ndarray:
+        """The chances of the tokens after their contexts, with their own occurrence left out."""
+        return (self.counts[positions] - 1) / (self.level.context_counts[positions] - 1)
 
 
 class _Block:
-    """A block's tokens, and what the shards have answered so far. Answers are numbered by depth."""
+    """A block's tokens, and what the shards have answered so far."""
 
-    def __init__(self, row: pa.Table, answers: pa.Table, tree: _Tree):
-        self.number = row["block"][0].as_py()
-        self._row, self._answers, self._tree, self._settings = row, answers, tree, tree.settings
+    def __init__(self, row: pa.Table, answers: pa.Table, settings: TreeSettings, train_tokens: int):
+        self._row, self._answers, self._settings, self._train_tokens = row, answers, settings, train_tokens
         self._lengths = list_values(row["lengths"])
         self._starts = bounds_of(self._lengths)[:-1]
         self._is_training = np.repeat(~list_values(row["held_out"]), self._lengths)
-        tokens = flat_bytes(row["tokens"])[0].reshape(4, -1).T.copy().view("<i4").ravel()
-        self._hashes = flat_bytes(row["hashes"])[0].view(np.uint64)[tokens]
-        self._counts = flat_bytes(row["counts"])[0].view(np.int64)[tokens]
-
-    def transition_counts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sequences of a frequent context of this depth and a next token, with their training counts here."""
-        _, places, sequences = self._descend(depth - 1)
-        keys, which = np.unique(sequences, return_inverse=True)
-        return keys, np.bincount(which[self._is_training[places]], minlength=len(keys))[:, None]
-
-    def context_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """All frequent contexts, with this block's part of their divergence and of their number of next words."""
-        levels, keys, which = self._contexts()
-        sums = np.zeros((len(keys), 2))
-        for level, context in zip(levels, which):
-            trains = self._is_training[level.places]
-            sums[:, 0] += np.bincount(context[trains], level.log_ratios[trains], len(keys))
-            # The occurrences of one next word, in all blocks, add up to 1.
-            sums[:, 1] += np.bincount(context[trains], 1 / level.counts[trains], len(keys))
-        return keys, np.rint(sums / _UNIT)
-
-    def scores(self) -> pa.Table:
-        settings, tree = self._settings, self._tree
-        levels, _, which = self._contexts()
-        totals = self._totals(settings.max_depth + 1, 2) * _UNIT
-        root_total = tree.train_tokens + settings.pseudo_count * (tree.train_words + 1)
-        base = (self._counts + settings.pseudo_count) / root_total
-        chances, depths = base.copy(), np.zeros(len(base), np.int64)
-        for depth, (level, context) in enumerate(zip(levels, which), start=1):
-            is_retained = totals[context, 0] >= settings.min_divergence * level.context_counts
-            places, next_words = level.places[is_retained], np.rint(totals[context[is_retained], 1])
-            own = np.maximum(level.counts[is_retained] - settings.discount, 0)
-            passed_down = settings.discount * next_words * chances[places]
-            chances[places], depths[places] = (own + passed_down) / level.context_counts[is_retained], depth
+        self._tokens = np.stack(flat_bytes(row["tokens"])[0].reshape(4, -1), axis=1).view("<i4").ravel()
+        self._words = flat_bytes(row["words"])[0]
+        self._word_hashes = _word_hashes(self._words)
+        self._has_next = np.ones(len(self._tokens), bool)
+        self._has_next[self._starts - 1] = False
+
+    def questions(self, depth: int, shards: int) -> pa.Table:
+        """Ask for the counts of the sequences at this depth, and for the verdicts on the contexts one level up."""
+        ask, asked = partial(block_sums.questions, self._row["block"][0].as_py(), shards=shards), []
+        if not depth:
+            own = np.bincount(self._tokens[self._is_training], minlength=len(self._word_hashes))
+            return ask(_COUNTS.format(0), self._word_hashes, own[:, None], words=self._words)
+        *parent, known = deque(self._counted_levels(depth - 1), maxlen=2)
+        if depth > 1:
+            asked.append(ask(_VERDICTS.format(depth - 1), *_evidence(known, *parent)))
+        if depth <= self._settings.max_depth:
+            level = self._level_below(known)
+            keys, which = block_sums.distinct_keys(level.sequences)
+            own = np.bincount(which[self._is_training[level.places]], minlength=len(keys))
+            asked.append(ask(_COUNTS.format(depth), keys, own[:, None]))
+        return pa.concat_tables(asked)
+
+    def scores(self, train_words: int) -> pa.Table:
+        settings, levels = self._settings, self._counted_levels(self._settings.max_depth)
+        counts = next(levels).counts
+        chances = (counts + settings.pseudo_count) / (self._train_tokens + settings.pseudo_count * (train_words + 1))
+        base_scores, depths = np.add.reduceat(np.log10(chances), self._starts), np.zeros(len(chances), np.int8)
+        for depth, counted in enumerate(levels, start=1):
+            level, verdicts = counted.level, block_sums.replies_on(self._answers, _VERDICTS.format(depth))
+            next_words = verdicts.take(block_sums.distinct_keys(level.contexts)[1])
+            retained = np.flatnonzero(next_words)
+            places, own = level.places[retained], np.maximum(counted.counts[retained] - settings.discount, 0)
+            passed_down = settings.discount * next_words[retained] * chances[places]
+            chances[places], depths[places] = (own + passed_down) / level.context_counts[retained], depth
         return pa.table(
             {
                 "doc_id": pc.list_flatten(self._row["doc_ids"]),
                 "held_out": pc.list_flatten(self._row["held_out"]),
                 "n_tokens": self._lengths,
-                "n_known": np.add.reduceat(self._counts > 0, self._starts, dtype=np.int64),
-                "train_tokens": np.full(len(self._starts), tree.train_tokens, np.int64),
-                "base_score": np.add.reduceat(np.log10(base), self._starts),
+                "n_known": np.add.reduceat(counts > 0, self._starts, dtype=np.int64),
+                "train_tokens": np.full(len(self._starts), self._train_tokens, np.int64),
+                "base_score": base_scores,
                 "score": np.add.reduceat(np.log10(chances), self._starts),
-                "mean_depth": np.add.reduceat(depths, self._starts) / self._lengths,
+                "mean_depth": np.add.reduceat(depths, self._starts, dtype=np.int64) / self._lengths,
             }
         )
 
-    def _descend(self, max_depth: int) -> tuple[list[_Level], np.ndarray, np.ndarray]:
-        """The levels down to this depth, and the places and sequences of the level below them."""
-        continues = np.ones(len(self._counts), bool)
-        continues[self._starts - 1] = False
-        places, sequences, counts = np.arange(len(continues)), self._hashes, self._counts
-        shares = (counts - 1) / max(self._tree.train_tokens - 1, 1)
-        levels = []
-        while True:
-            # A frequent sequence is the context of the token after it, which followed a frequent context too.
-            frequent = np.flatnonzero((counts >= self._settings.min_count) & continues[places])
-            places, contexts, context_counts = places[frequent] + 1, sequences[frequent], counts[frequent]
-            sequences = scrambled(contexts) + self._hashes[places]
-            if len(levels) == max_depth:
-                return levels, places, sequences
-            counts = self._totals(len(levels) + 1, 1).ravel()[np.unique(sequences, return_inverse=True)[1]]
-            parent_shares, shares = shares[frequent + 1], (counts - 1) / np.maximum(context_counts - 1, 1)
-            ratios = np.divide(shares, parent_shares, out=np.ones(len(counts)), where=counts > 1)
-            levels.append(_Level(places, contexts, context_counts, counts, np.log(ratios)))
-
-    def _contexts(self) -> tuple[list[_Level], np.ndarray, list[np.ndarray]]:
-        """All levels, their distinct contexts, and for each level which of those each place follows."""
-        levels, _, _ = self._descend(self._settings.max_depth)
-        keys, which = np.unique(np.concatenate([level.contexts for level in levels]), return_inverse=True)
-        return levels, keys, np.split(which, np.cumsum([len(level.places) for level in levels])[:-1])
-
-    def _totals(self, step: int, width: int) -> np.ndarray:
-        return block_sums.totals_of(self._answers.filter(pc.equal(self._answers["step"], step)), width)
-
-
-def _counted_blocks(texts: DataFrame, settings: TreeSettings, block_bytes: int, under: str) -> tuple[DataFrame, _Tree]:
-    """The blocks with the hash and the corpus count of each of their words, stored in buckets so that they stay put."""
-    schema = f"{_DOCUMENTS}, words array<struct<word: string, occurrences: long>>"
+    def _counted_levels(self, max_depth: int) -> Iterator[_Counted]:
+        """The root and the levels down to this depth."""
+        size = len(self._tokens)
+        hashes, everywhere = self._word_hashes.take(self._tokens), np.broadcast_to(self._train_tokens, size)
+        counts = block_sums.replies_on(self._answers, _COUNTS.format(0)) >> 1
+        counted = _Counted(_Level(np.arange(size), None, everywhere, hashes, None), counts.take(self._tokens), None)
+        yield counted
+        for depth in range(1, max_depth + 1):
+            level, replies = self._level_below(counted), block_sums.replies_on(self._answers, _COUNTS.format(depth))
+            which, positions = block_sums.distinct_keys(level.sequences)[1], np.empty(len(replies), np.int32)
+            positions[which] = np.arange(len(which), dtype=np.int32)
+            counted = _Counted(level, (replies >> 1).take(which), positions[replies & 1 == 1])
+            yield counted
+
+    def _level_below(self, above: _Counted) -> _Level:
+        """A frequent sequence is the context of the token after it, which followed a frequent context too."""
+        frequent = np.flatnonzero((above.counts >= self._settings.min_count) & self._has_next[above.level.places])
+        places, contexts = above.level.places[frequent] + 1, above.level.sequences[frequent]
+        sequences = scrambled(contexts) + self._word_hashes.take(self._tokens[places])
+        return _Level(places, contexts, above.counts[frequent], sequences, frequent + 1)
+
+
+def _evidence(counted: _Counted, parent: _Counted) -> tuple[np.ndarray, np.ndarray]:
+    """A level's contexts, with the occurrences, the next words and the divergence of the sequences owned here."""
+    keys, which = block_sums.distinct_keys(counted.level.contexts)
+    owned = counted.owned
+    repeated = owned[counted.counts[owned] > 1]
+    ratios = counted.shares(repeated) / parent.shares(counted.level.in_parent[repeated])
+    gains = counted.counts[repeated] * np.log(ratios)
+    sums = np.empty((len(keys), 3), np.int64)
+    sums[:, 0] = np.bincount(which[owned], counted.counts[owned], len(keys))
+    sums[:, 1] = np.bincount(which[owned], minlength=len(keys))
+    sums[:, 2] = np.bincount(which[repeated], np.rint(gains / _UNIT), len(keys))
+    return keys, sums
+
+
+def _count_owned_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"words": [(block_sums.replies_on(batch, _COUNTS.format(0)) & 1).sum()]})
+
+
+def _stored_blocks(texts: DataFrame, block_bytes: int, under: str) -> DataFrame:
+    """The blocks in buckets, so that only answers move. They are stored first, as a retry might cut other blocks."""
     with interim_folder(texts.sparkSession) as interim:
-        blocks = stored(texts.mapInArrow(lambda rows: _tokenized_blocks(rows, block_bytes), schema), interim)
-        uses = blocks.select("block", F.posexplode("words").alias("place", "use")).select("block", "place", "use.*")
-        # A word has one row for each block, whatever its count.
-        counted = uses.selectExpr(
-            "block",
-            "place",
-            "xxhash64(word) AS hash",
-            "sum(occurrences) OVER (PARTITION BY word) AS count",
-            "block = min(block) OVER (PARTITION BY word) AS is_first",
-        )
-        words = stored(counted, interim)
-        train_tokens, train_words = words.where("is_first AND count > 0").agg(F.sum("count"), F.count("*")).first()
-        all_tokens = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0]
-        pairs = blocks.drop("words").groupBy("block").cogroup(words.drop("is_first").groupBy("block"))
-        joined = pairs.applyInArrow(_with_word_counts, f"{_DOCUMENTS}, hashes binary, counts binary")
-        tree = _Tree(settings, all_tokens or 0, train_tokens or 0, train_words)
-        return stored(joined, under, bucket_by="block"), tree
+        blocks = texts.mapInArrow(lambda rows: _tokenized_blocks(rows, block_bytes), _BLOCK_SCHEMA)
+        return stored(stored(blocks, interim), under, bucket_by="block")
 
 
 def _tokenized_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A row for each block. ``tokens`` are places in its ``words``, split into byte planes to compress better."""
+    """A row for each block. ``words`` are in the order of their hashes, and ``tokens`` are places among them."""
     for number, batch in enumerate(rebatch(batches, "text", block_bytes)):
         split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
         is_word = pc.binary_length(split.flatten()).to_numpy() > 0
         bounds = bounds_of(is_word)[split.offsets.to_numpy()]
         coded = split.flatten().filter(is_word).dictionary_encode()
-        words = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_END])])
-        tokens, lengths = np.insert(coded.indices.to_numpy(), bounds[1:], len(words) - 1), np.diff(bounds) + 1
-        is_training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
-        occurrences = np.bincount(tokens[is_training], minlength=len(words))
+        distinct = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_END])])
+        words = pc.binary_join_element_wise(distinct, "", " ")
+        order = np.argsort(_word_hashes(flat_bytes(words)[0]))
+        tokens = np.argsort(order).astype("<i4").take(np.insert(coded.indices.to_numpy(), bounds[1:], len(words) - 1))
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
                 "doc_ids": list_column(batch["doc_id"]),
                 "held_out": list_column(batch["held_out"]),
-                "lengths": list_column(lengths),
-                "tokens": [tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()],
-                "words": list_column(pa.StructArray.from_arrays([words, occurrences], ["word", "occurrences"])),
+                "lengths": list_column(np.diff(bounds) + 1),
+                # In byte planes the numbers compress better.
+                "tokens": [tokens.view(np.uint8).reshape(-1, 4).T.tobytes()],
+                "words": [flat_bytes(words.take(order))[0].tobytes()],
             }
         )
 
 
-def _with_word_counts(block: pa.Table, words: pa.Table) -> pa.Table:
-    order = np.argsort(words["place"].to_numpy())
-    for column, name in (("hash", "hashes"), ("count", "counts")):
-        block = block.append_column(name, pa.array([words[column].to_numpy()[order].tobytes()]))
-    return block
+def _word_hashes(words: np.ndarray) -> np.ndarray:
+    """For words that each end with a space, the sum of a random number for each byte at its place."""
+    bounds = block_sums.word_bounds(words)
+    places = ranges(np.ones(len(bounds) - 1, np.int64), np.diff(bounds)).view(np.uint64)
+    return np.add.reduceat(scrambled(places << 8 | words), bounds[:-1])
