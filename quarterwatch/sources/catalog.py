@@ -46,12 +46,12 @@ def write_bucketed(rows: DataFrame, path: str, bucketing: Bucketing, options: Ma
 
 
 def read_folder(spark: SparkSession, folder: ParquetFolder) -> DataFrame:
-    """Read a folder so that Spark knows of its buckets, whichever session wrote them."""
+    """Read a folder so that Spark knows of its buckets, whichever session wrote them and in however many parts."""
     if not folder.bucketing:
         return spark.read.schema(folder.schema).parquet(folder.path)
     with _passing_table_name(spark) as name:
         spark.sql(
-            f"""CREATE TABLE {name} ({folder.schema.toDDL()}) USING parquet
+            f"""CREATE TABLE {name} ({folder.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)
                 CLUSTERED BY ({quoted(folder.bucketing.column)}) INTO {folder.bucketing.count} BUCKETS
                 LOCATION {sql_text(Location(spark, folder.path).qualified)}"""
         )
