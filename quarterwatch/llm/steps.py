@@ -1,11 +1,13 @@
 """Building blocks of multi-step corpus jobs: stored intermediates and joins on hot keys."""
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.session import changed_setting, materialize
+from quarterwatch.sources import catalog
 
 # Rows can hold megabytes. Parquet must weigh its buffers after each row to keep row groups small.
 PARQUET_OPTIONS = {
@@ -14,16 +16,25 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(32 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Keys beyond this many hot ones each hold less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_SALT = 256
 
 
-def stored(rows: DataFrame, under: str | None = None, bucket_by: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, under: str | None = None) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them."""
-    with changed_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(rows, bucket_by=bucket_by, options=PARQUET_OPTIONS, under=under)
+    with changed_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        return materialize(rows, options=PARQUET_OPTIONS, under=under)
+
+
+def add_to_buckets(rows: DataFrame, folder: str, column: str, count: int) -> DataFrame:
+    """Like ``stored``, but into the buckets of a scratch folder. Returns all the rows that it then holds."""
+    spark, bucketing = rows.sparkSession, catalog.Bucketing(column, count, [column])
+    with changed_setting(spark, _FREE_SHUFFLES, "true"):
+        catalog.write_bucketed(rows, f"{folder}/{uuid.uuid4().hex}", bucketing, PARQUET_OPTIONS)
+    return catalog.read_folder(spark, catalog.ParquetFolder(folder, rows.schema.toNullable(), bucketing))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -14,7 +14,7 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from quarterwatch.llm import block_sums
 from quarterwatch.llm.arrays import bounds_of, flat_bytes, list_column, list_values, ranges, rebatch, scrambled
 from quarterwatch.llm.corpus import text_of
-from quarterwatch.llm.steps import stored
-from quarterwatch.session import interim_folder, spread
+from quarterwatch.llm.steps import add_to_buckets, stored
+from quarterwatch.session import interim_folder, spread, task_count
 
 BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 500_000
@@ -78,23 +78,29 @@ def score_with_suffix_tree(
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.make_valid_utf8(text_of()).alias("text"),
     )
-    spark = docs.sparkSession
+    spark, buckets = docs.sparkSession, task_count(docs)
     with interim_folder(spark) as interim:
-        blocks = _stored_blocks(spread(texts), block_bytes, interim)
+        blocks, answers = _stored_blocks(spread(texts), block_bytes, interim, buckets), None
         documents = blocks.select(F.inline(F.arrays_zip("lengths", "held_out")))
         all_tokens, train_tokens = documents.selectExpr("sum(lengths)", "sum(IF(held_out, 0, lengths))").first()
         shards = max(spark.sparkContext.defaultParallelism, math.ceil((all_tokens or 0) / TOKENS_PER_SHARD))
-        answers = [spark.createDataFrame([], block_sums.ANSWER_SCHEMA).where("false")]
 
         def on_blocks(work: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-            pairs = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
-            return pairs.applyInArrow(lambda row, answered: work(_Block(row, answered, settings, train_tokens)), schema)
+            """Blocks and answers lie in the same buckets, so they meet without a shuffle."""
+
+            def on_block(row: pa.Table, answered: pa.Table | None) -> pa.Table:
+                return work(_Block(row, answered, settings, train_tokens))
+
+            if answers is None:
+                return blocks.groupBy("block").applyInArrow(lambda row: on_block(row, None), schema)
+            return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(on_block, schema)
 
         for depth in range(settings.max_depth + 2):
             asked = on_blocks(partial(_Block.questions, depth=depth, shards=shards), block_sums.QUESTION_SCHEMA)
-            answers.append(stored(block_sums.answer(asked, partial(_reply, settings), shards), interim))
-        owned = answers[1].mapInArrow(_count_owned_words, "words long")
-        train_words = owned.agg(F.sum("words")).first()[0]
+            answered = block_sums.answer(asked, partial(_reply, settings), shards)
+            answers = add_to_buckets(answered, f"{interim}/answers", "block", buckets)
+        words = answers.where(F.col("topic") == _COUNTS.format(0)).mapInArrow(_count_owned_words, "words long")
+        train_words = words.agg(F.sum("words")).first()[0]
         return stored(on_blocks(lambda block: block.scores(train_words), _SCORE_SCHEMA))
 
 
@@ -137,7 +143,7 @@ class _Counted:
 class _Block:
     """A block's tokens, and what the shards have answered so far."""
 
-    def __init__(self, row: pa.Table, answers: pa.Table, settings: TreeSettings, train_tokens: int):
+    def __init__(self, row: pa.Table, answers: pa.Table | None, settings: TreeSettings, train_tokens: int):
         self._row, self._answers, self._settings, self._train_tokens = row, answers, settings, train_tokens
         self._lengths = list_values(row["lengths"])
         self._starts = bounds_of(self._lengths)[:-1]
@@ -230,11 +236,11 @@ def _count_owned_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"words": [(block_sums.replies_on(batch, _COUNTS.format(0)) & 1).sum()]})
 
 
-def _stored_blocks(texts: DataFrame, block_bytes: int, under: str) -> DataFrame:
+def _stored_blocks(texts: DataFrame, block_bytes: int, under: str, buckets: int) -> DataFrame:
     """The blocks in buckets, so that only answers move. They are stored first, as a retry might cut other blocks."""
     with interim_folder(texts.sparkSession) as interim:
         blocks = texts.mapInArrow(lambda rows: _tokenized_blocks(rows, block_bytes), _BLOCK_SCHEMA)
-        return stored(stored(blocks, interim), under, bucket_by="block")
+        return add_to_buckets(stored(blocks, interim), f"{under}/blocks", "block", buckets)
 
 
 def _tokenized_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from quarterwatch.llm import suffix_tree
 from quarterwatch.llm.queries import language_model_scores
+from quarterwatch.llm.steps import stored
 from quarterwatch.llm.suffix_tree import TreeSettings, score_with_suffix_tree
 from tests.llm.corpora import ODD_IDS, documents, in_order, is_held_out, lower_words, numbered, prose
-from tests.rows import tuples
+from tests.rows import plan_of, tuples
 
 END = None
 
@@ -82,12 +84,16 @@ def test_chances_add_up_to_one_in_every_state():
         assert sum(tree.chance(history, token) for token in [*tree.after[()], "unknown"]) == pytest.approx(1)
 
 
-def test_a_longer_context_is_retained_only_where_it_tells_more(spark):
+def test_a_longer_context_is_retained_only_where_it_tells_more(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(suffix_tree, "stored", lambda rows, *place: plans.append(plan_of(rows)) or stored(rows, *place))
     texts = ["a x b", "c x d", "e y f", "g y f"] * 10 + ["a x b", "a x d", "e y f"]
     found = score_with_suffix_tree(documents(spark, numbered(texts)), F.expr("doc_id >= 40"))
     usual, crossed, shallow = found.where("held_out").orderBy("doc_id").collect()
     assert usual.base_score == crossed.base_score and usual.score > crossed.score + 1
     assert (usual.mean_depth, shallow.mean_depth) == ((0 + 1 + 2 + 1) / 4, (0 + 1 + 1 + 1) / 4)
+    # Scoring finds the answers beside their blocks.
+    assert "CoGroup" in plans[-1] and "Exchange" not in plans[-1]
 
 
 @pytest.mark.parametrize("rows", [[], ODD_IDS])
