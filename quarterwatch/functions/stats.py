@@ -57,8 +57,9 @@ def scale_of(values: Sequence[str]) -> Column:
 
 def stddev_of(values: Sequence[str], count: str, scale: str) -> Column:
     """The sample standard deviation; null for fewer than two values. ``scale`` is a column made by ``scale_of``."""
-    offsets = [f"({offset} * {scale})" for offset in _offsets(values)]
-    total, squares = " + ".join(offsets), " + ".join(f"{offset} * {offset}" for offset in offsets)
+    offsets = _offsets(values)
+    total = f"({' + '.join(offsets)}) * {scale}"
+    squares = " + ".join(f"power({offset} * {scale}, 2)" for offset in offsets)
     spread = f"abs({squares} - power({total}, 2) / greatest({count}, 1))"
     return F.expr(f"sqrt(try_divide({spread}, greatest({count} - 1, 0))) / {scale}")
 
