@@ -30,12 +30,13 @@ def test_raw_observations_are_read_once(spark, data_dir, monkeypatch, name):
     plans, write = [], DataFrameWriter.__init__
 
     def noting(writer, rows):
-        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        plans.append(plan_of(rows))
         write(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting)
-    DataFrameWriter(available_queries()[name](spark, data_dir))
-    assert len(re.findall(r"Relation \[.*loaded_at", "".join(plans))) == 1
+    result = available_queries()[name](spark, data_dir)
+    result.collect()
+    assert len(re.findall("FileScan .*value:string", "".join(plans) + plan_of(result))) == 1
 
 
 def test_rebuilding_one_day_leaves_the_others_untouched(spark, data_dir, sql, tmp_path):
