@@ -1,5 +1,7 @@
 """Writing the warehouse, stopping and resuming it, and checking what was written."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -89,10 +91,17 @@ def test_sql_names_follow_a_refresh_that_does_not_know_of_them(spark, warehouse,
     assert described.description == DEFINITIONS["anomaly_events"].comment
 
 
-def test_third_question_reads_one_bucket_of_the_fact_table(warehouse):
-    answer = Questions(series_id="GAPS", period="Q02").answers(warehouse)[3]
-    assert [(row.year, row.value) for row in answer.collect()] == [(2003, 90.0), (2001, 6.0), (2000, 2.0)]
-    assert "SelectedBucketsCount: 1 out of" in plan_of(answer)
+def test_third_question_reads_one_bucket_of_the_fact_table(spark, warehouse, tmp_path):
+    copy = Warehouse(spark, str(tmp_path))
+    for name in ("fact_observations", "annual_metrics", "population_context"):
+        shutil.copytree(warehouse.table(name).path, copy.table(name).path)
+    ((needed,),) = set(tuples(copy["fact_observations"].where("series_id = 'GAPS'"), "_metadata.file_name"))
+    # Every other bucket is corrupted on purpose, so that opening one would fail the query.
+    others = [path for path in (tmp_path / "gold/fact_observations").rglob("*.parquet") if path.name != needed]
+    for path in others:
+        path.write_text("not Parquet")
+    answer = Questions(series_id="GAPS", period="Q02").answers(copy)[3].collect()
+    assert others and [(row.year, row.value) for row in answer] == [(2003, 90.0), (2001, 6.0), (2000, 2.0)]
 
 
 def test_suite_reports_on_the_written_tables(spark, warehouse, sql, tmp_path):
