@@ -41,7 +41,9 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     spark, id_type = docs.sparkSession, vocabulary.id_type(end_id)
     id_count = max(vocabulary.size, end_id + 1)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
-    ordered = texts.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
+    # A task tokenizes each of its distinct words once, so larger shards mean less work in all.
+    shards = max(spark.sparkContext.defaultParallelism, task_count(docs) // 2)
+    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with interim_folder(spark) as interim:
         tokenized = ordered.mapInArrow(lambda rows: _plain_frames(rows, vocabulary, end_id), _PLAIN_SCHEMA)
         plain = stored(tokenized, interim)
