@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from quarterwatch.analysis import queries, sketches
+from quarterwatch.analysis import queries, questions, sketches
 from quarterwatch.cli import available_queries
 from quarterwatch.plans import queries as layers
 from quarterwatch.sources.tables import SnapshotTable, tables_under
@@ -113,8 +113,8 @@ def test_scoring_takes_one_window_after_a_partial_aggregation(spark, data_dir):
 def test_one_series_is_chosen_in_the_scan_and_before_any_cell_is_parsed(spark, data_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(queries.series_period_population(spark, data_dir))
-    assert queries.HEADLINE_SERIES in plan.partition("Generate")[2].partition("FileScan")[0]
-    assert f"StringContains(series_id,{queries.HEADLINE_SERIES})" in plan
+    assert questions.HEADLINE_SERIES in plan.partition("Generate")[2].partition("FileScan")[0]
+    assert f"StringContains(series_id,{questions.HEADLINE_SERIES})" in plan
 
 
 def test_top_movers_are_limited_before_their_shuffle(spark, data_dir):
