@@ -120,9 +120,9 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one stays as it is."""
+    """Deal a few small files out to all cores ahead of costly per-row work. Any other input stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if task_count(rows) == cores else rows
+    return rows.repartition(cores) if task_count(rows) == cores and len(rows.inputFiles()) < cores else rows
 
 
 def submit(pool: Executor, spark: SparkSession, work: Callable, *arguments) -> Future:

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from quarterwatch import session
+from quarterwatch.sources.filesystem import Location
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -23,3 +24,15 @@ def test_task_count_grows_with_the_input(spark, data_dir, monkeypatch):
     monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
     assert session.task_count(rows) > 20
     assert session.spread(rows) is rows
+
+
+def test_input_with_a_file_for_each_core_is_not_dealt_out_again(spark):
+    few, many = (session.materialize(spark.range(99, numPartitions=files)) for files in (1, 9))
+    assert session.spread(few) is not few and session.spread(many) is many
+
+
+def test_interim_tables_go_when_their_block_ends_even_by_an_error(spark):
+    with pytest.raises(InterruptedError), session.interim_folder(spark) as folder:
+        assert session.materialize(spark.range(3), under=folder).count() == 3
+        raise InterruptedError
+    assert not Location(spark, folder).exists()
