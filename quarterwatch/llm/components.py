@@ -30,10 +30,11 @@ def connected_components(links: DataFrame, under: str | None = None) -> DataFram
         jumped = salted_join(parents, above, "parent", "node", "left")
         if jumped.where("size(parents) > 1 OR grandparent IS NOT NULL").isEmpty():
             return parents.selectExpr("node", "parent AS root")
+        # Many nodes can tie the same two parents together, and each task sends that link once.
         links = jumped.selectExpr(
             "explode(array_append(array_remove(parents, parent), node)) AS node",
             "coalesce(grandparent, parent) AS parent",
-        )
+        ).distinct()
 
 
 def star_forests(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
