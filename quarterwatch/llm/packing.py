@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, rebatch
 from quarterwatch.llm.corpus import text_of
+from quarterwatch.llm.steps import for_python_tasks
 from quarterwatch.llm.tokens import Vocabulary, tokenize
-from quarterwatch.session import spread, task_count
+from quarterwatch.session import task_count
 
 # A transformer layer of width d spends 24 d^2 operations on a token and 4 d on a pair; here d is 1,024.
 QUADRATIC_WEIGHT = 1 / (6 * 1024)
@@ -65,7 +66,7 @@ def pack_documents(
             for first in range(0, len(placed), _PIECES_PER_BATCH):
                 yield _pieces(pool, ids, bounds, placed[first : first + _PIECES_PER_BATCH])
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text")))
+    texts = for_python_tasks(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text")))
     dealt = texts.mapInArrow(cut, _CUT_SCHEMA).repartition(tasks).sortWithinPartitions("doc_id", "start", "ids")
     return dealt.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECE_SCHEMA)
 

@@ -16,7 +16,7 @@ from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes
 from quarterwatch.llm.attention import AttentionModel, fit_attention_model
 from quarterwatch.llm.corpus import text_of
 from quarterwatch.llm.passages import FEATURES, PASSAGE_BYTES, encode_passages
-from quarterwatch.session import spread
+from quarterwatch.llm.steps import for_python_tasks
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +55,12 @@ def with_quality_score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     A null text is scored as an empty one, which is a single empty passage. Every row is scored on
     its own, so ids may be null or repeated, and equal texts get equal scores up to rounding.
     """
-    return spread(docs).withColumn("score", _scorer(model)(text_of()))
+    return for_python_tasks(docs).withColumn("score", _scorer(model)(text_of()))
 
 
 def drop_low_quality(docs: DataFrame, model: AttentionModel, min_score: float) -> DataFrame:
     """The rows that score ``min_score`` or more, with their columns unchanged."""
-    return spread(docs).where(_scorer(model)(text_of()) >= min_score)
+    return for_python_tasks(docs).where(_scorer(model)(text_of()) >= min_score)
 
 
 def _scorer(model: AttentionModel):

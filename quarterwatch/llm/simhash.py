@@ -27,7 +27,7 @@ from quarterwatch.llm import golay
 from quarterwatch.llm.arrays import bounds_of, list_values, run_bounds, scrambled
 from quarterwatch.llm.components import LINK_SCHEMA, connected_components, star_forests
 from quarterwatch.llm.corpus import ascii_lower, identified, text_of, without_ids, words_of
-from quarterwatch.llm.steps import salted_join, stored
+from quarterwatch.llm.steps import for_python_tasks, salted_join, stored
 from quarterwatch.session import interim_folder, spread
 
 MAX_DISTANCE = 3
@@ -86,7 +86,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingle = ", ".join(f"get(words, start + {step})" for step in range(shingle_words))
     hashes = f"""IF(size(words) = 0, array(), transform(
         sequence(0, greatest(size(words) - {shingle_words}, 0)), start -> xxhash64(concat_ws(' ', {shingle}))))"""
-    worded = spread(docs.select("doc_id", "text")).select("doc_id", words_of(ascii_lower(text_of())).alias("words"))
+    texts = for_python_tasks(docs.select("doc_id", "text"))
+    worded = texts.select("doc_id", words_of(ascii_lower(text_of())).alias("words"))
     return worded.select("doc_id", F.arrow_udf(_majority_bits, "long")(F.expr(hashes)).alias("fingerprint"))
 
 

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatch.session import changed_setting, materialize
+from quarterwatch.session import changed_setting, materialize, spread
 from quarterwatch.sources import catalog
 
 # Rows can hold megabytes. Parquet must weigh its buffers after each row to keep row groups small.
@@ -17,6 +17,7 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Keys beyond this many hot ones each hold less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -37,6 +38,17 @@ def add_to_buckets(rows: DataFrame, folder: str, column: str, count: int) -> Dat
     return catalog.read_folder(spark, catalog.ParquetFolder(folder, rows.schema.toNullable(), bucketing))
 
 
+def for_python_tasks(texts: DataFrame) -> DataFrame:
+    """Ready texts for costly work in Python: on all cores, and in Arrow batches of a few megabytes.
+
+    Tasks make arrays many times the size of a batch. Spark reads the batch size when the result is
+    computed, so it stays set in the session. A size that the user has chosen is left alone.
+    """
+    if texts.sparkSession.conf.get(_ARROW_BATCH, None) is None:
+        texts.sparkSession.conf.set(_ARROW_BATCH, "4m")
+    return spread(texts)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -25,8 +25,7 @@ from quarterwatch.llm.anchored_suffixes import SPAN, Anchoring
 from quarterwatch.llm.arrays import run_bounds
 from quarterwatch.llm.corpus import identified, text_of
 from quarterwatch.llm.sorted_runs import Run, front_code, merge_front_coded, select, sort_run
-from quarterwatch.llm.steps import shuffle_partitions, stored
-from quarterwatch.session import spread
+from quarterwatch.llm.steps import for_python_tasks, shuffle_partitions, stored
 
 RUN_STRINGS = 200_000
 FAN_OUT = 256
@@ -136,7 +135,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, run_strings: int, fan_out:
         return runs.repartition(tasks, "target", "source").groupBy("target", "source")
 
     # In a fixed order, a task that runs again after the loss of an executor sends the very same runs.
-    runs = spread(texts).sortWithinPartitions("doc_id").mapInArrow(sort, _RUN_SCHEMA)
+    runs = for_python_tasks(texts).sortWithinPartitions("doc_id").mapInArrow(sort, _RUN_SCHEMA)
     for level in further:
         runs = merges(runs).applyInArrow(_splitter(level), _RUN_SCHEMA)
     return merges(runs).applyInArrow(resolve, _SPAN_SCHEMA)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarterwatch.llm import tokens
+from quarterwatch.llm.steps import for_python_tasks
 
 FRAGMENTS = [*" \n\t\r \u0085 　᠎.,'|<>-09aZéà漢😀", "  ", "the", "'s", "'ll", "<|endoftext|>"]
 
@@ -38,3 +39,12 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     [(_, ids, _)] = tokens.tokenize([batch], vocabulary, end_id=70_000)
     expected = Tokenizer.from_str(vocabulary.definition).encode("Some  Words, twice.", add_special_tokens=False)
     assert not vocabulary.is_byte_level and ids.tolist() == [*expected.ids, 70_000]
+
+
+def test_arrow_batches_are_made_small_unless_the_user_chose_a_size(spark, settings):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for_python_tasks(spark.range(1))
+    assert spark.conf.get(name) == "4m"
+    settings({name: "9m"})
+    for_python_tasks(spark.range(1))
+    assert spark.conf.get(name) == "9m"
