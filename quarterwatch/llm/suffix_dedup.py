@@ -34,7 +34,7 @@ MAX_CROWDED_ANCHORS = 1_000_000
 
 # An anchor is crowded if its different strings fill a tenth of a run, and so this many in the sample.
 _SAMPLED_STRINGS = 50
-_RUN_SCHEMA = "target long, source long, run binary, spans binary"
+_RUN_SCHEMA = "merge int, run binary, spans binary"
 _SPAN_SCHEMA = "doc_id long, start int, end int"
 
 
@@ -72,7 +72,10 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Level:
-    """One exchange. Each run goes to the merge for its range of ``span`` buckets and its group of sources."""
+    """One exchange. Each run goes to the merge for its range of ``span`` buckets and its group of sources.
+
+    A range has as many merges as buckets. They are numbered consecutively, so tasks get equal shares.
+    """
 
     layout: Anchoring
     span: int
@@ -89,7 +92,7 @@ class _Level:
         run, spans = _merged(rows, self.layout)
         targets = self._rows_by_target(run.origins)
         parts = zip((select(run, chosen) for chosen in targets), np.array_split(spans, len(targets)))
-        return pa.Table.from_batches([self._rows(parts, rows["source"][0].as_py())])
+        return pa.Table.from_batches([self._rows(parts, rows["merge"][0].as_py())])
 
     def _rows_by_target(self, origins: np.ndarray) -> list[np.ndarray]:
         targets = origins["bucket"] // self.span
@@ -103,8 +106,7 @@ class _Level:
         shares = np.array_split(suffixes.merge_spans(np.concatenate(spans)), len(runs))
         return pa.record_batch(
             {
-                "target": np.array(targets, np.int64),
-                "source": np.full(len(runs), source % self.span, np.int64),
+                "merge": (np.array(targets) * self.span + source % self.span).astype(np.int32),
                 "run": pa.array(runs, pa.binary()),
                 "spans": pa.array([share.tobytes() for share in shares], pa.binary()),
             }
@@ -132,7 +134,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, run_strings: int, fan_out:
 
     def merges(runs: DataFrame):
         tasks = min(layout.buckets, max(shuffle_partitions(runs), layout.buckets // 2))
-        return runs.repartition(tasks, "target", "source").groupBy("target", "source")
+        return runs.repartitionById(tasks, "merge").groupBy("merge")
 
     # In a fixed order, a task that runs again after the loss of an executor sends the very same runs.
     runs = for_python_tasks(texts).sortWithinPartitions("doc_id").mapInArrow(sort, _RUN_SCHEMA)
