@@ -8,15 +8,19 @@ only choose anchors and buckets.
 A run is split ``fan_out`` ways at most. With more buckets than that, runs are merged and split again
 in several levels, so that a merge holds about one run's worth of strings at any corpus size. Equal
 strings shrink to their earliest at every step, which keeps a passage with millions of copies small.
+
+Every level leaves a copy of the strings in shuffle files until its job ends. The buckets are therefore
+merged in as many waves as there are levels, and the disks hold about one copy at any corpus size.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +57,7 @@ def remove_repeated_passages(
     """
     documents = identified(docs.select("doc_id", "text"))
     texts = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-    found = stored(_repeated_spans(texts, min_bytes, run_strings, fan_out))
+    found = _repeated_spans(texts, min_bytes, run_strings, fan_out)
     # With starts and ends sorted apart, a run of removed bytes ends wherever the next start lies beyond an end.
     spans = (
         found.groupBy("doc_id")
@@ -70,6 +74,21 @@ def remove_repeated_passages(
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """One of ``count`` equal shares of the suffixes, with buckets of its own. Equal windows are in the same wave."""
+
+    layout: Anchoring
+    number: int
+    count: int
+
+    def suffixes(self, batches: Iterable[pa.RecordBatch], crowded: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        all_waves = replace(self.layout, buckets=self.layout.buckets * self.count)
+        for strings, origins in suffixes.anchored_suffixes(batches, all_waves, crowded):
+            waves, origins["bucket"] = np.divmod(origins["bucket"], self.layout.buckets)
+            yield strings[waves == self.number], origins[waves == self.number]
+
+
 @dataclass(frozen=True)
 class _Level:
     """One exchange. Each run goes to the merge for its range of ``span`` buckets and its group of sources.
@@ -120,12 +139,21 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, run_strings: int, fan_out:
     context = texts.sparkSession.sparkContext
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     strings = text_bytes * 2 / (Anchoring(min_bytes).reach + 2)
-    layout = Anchoring(min_bytes, max(context.defaultParallelism, math.ceil(strings / run_strings)))
-    first, *further = (_Level(layout, span) for span in _bucket_spans(layout.buckets, fan_out))
+    buckets = max(context.defaultParallelism, math.ceil(strings / run_strings))
+    count = len(_bucket_spans(buckets, fan_out))
+    layout = Anchoring(min_bytes, max(context.defaultParallelism, math.ceil(buckets / count)))
     crowded = context.broadcast(_crowded_anchors(texts, layout, run_strings))
+    waves = (_Wave(layout, number, count) for number in range(count))
+    found = [stored(_spans_of_wave(texts, wave, crowded, run_strings, fan_out)) for wave in waves]
+    return reduce(DataFrame.union, found)
+
+
+def _spans_of_wave(texts: DataFrame, wave: _Wave, crowded: Broadcast, run_strings: int, fan_out: int) -> DataFrame:
+    layout = wave.layout
+    first, *further = (_Level(layout, span) for span in _bucket_spans(layout.buckets, fan_out))
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return first.sort(suffixes.anchored_suffixes(batches, layout, crowded.value), run_strings)
+        return first.sort(wave.suffixes(batches, crowded.value), run_strings)
 
     def resolve(rows: pa.Table) -> pa.Table:
         run, spans = _merged(rows, layout)

@@ -91,6 +91,20 @@ def test_levels_and_crowded_anchors_change_no_result(spark, window, run_strings,
     assert tuples(found) == by_remembering_every_window(rows, window)
 
 
+def test_waves_take_equal_shares_and_every_suffix_once():
+    batch = pa.record_batch({"doc_id": np.arange(50), "text": [prose(seed, 2000) for seed in range(50)]})
+    layout, none_crowded = Anchoring(100, buckets=4), np.empty(0, np.uint64)
+
+    def origins(parts) -> np.ndarray:
+        return np.concatenate([found for _, found in parts])
+
+    whole = origins(anchored_suffixes([batch], layout, none_crowded))
+    waves = [origins(suffix_dedup._Wave(layout, number, 3).suffixes([batch], none_crowded)) for number in range(3)]
+    places = ["doc_id", "position"]
+    assert sorted(np.concatenate(waves)[places].tolist()) == sorted(whole[places].tolist())
+    assert all(len(wave) < 0.36 * len(whole) and set(wave["bucket"]) == {0, 1, 2, 3} for wave in waves)
+
+
 def test_a_common_line_in_many_settings_is_spread_over_the_buckets(spark):
     line = prose(0, 20)[:90]
     texts = [f"{doc_id * 7919:08}{line}{doc_id:08}" for doc_id in range(2000)]
