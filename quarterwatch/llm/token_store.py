@@ -29,6 +29,7 @@ _DOCUMENTS = "shard int, start long, n_tokens long, doc_ids array<long>, lengths
 _PLAIN_SCHEMA = f"{_DOCUMENTS}, ids binary, counts array<long>"
 _FRAME_SCHEMA = f"{_DOCUMENTS}, states binary, word_starts array<long>, checksums array<long>, words binary"
 _FREQUENCY_SCHEMA = "token_id long, frequency long"
+_SHARD_BOUND_CHARS = 64
 
 
 def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int) -> None:
@@ -43,7 +44,9 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
     # A task tokenizes each of its distinct words once, so larger shards mean less work in all.
     shards = max(spark.sparkContext.defaultParallelism, task_count(docs) // 2)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    # Shards can also end within an id, so that the rows with a missing or a common one are shared out.
+    dealt = texts.repartitionByRange(shards, "doc_id", F.substring("text", 1, _SHARD_BOUND_CHARS))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     with interim_folder(spark) as interim:
         tokenized = ordered.mapInArrow(lambda rows: _plain_frames(rows, vocabulary, end_id), _PLAIN_SCHEMA)
         plain = stored(tokenized, interim)

@@ -68,6 +68,14 @@ def test_empty_tables_and_missing_and_repeated_ids(spark, vocabulary, encode, tm
     assert [row[1:] for row in found] == [(doc_id, id_bytes([*encode(text), 0])) for doc_id, text, _ in in_order(rows)]
 
 
+def test_rows_without_ids_are_shared_out_among_the_shards(spark, vocabulary, encode, tmp_path):
+    texts = sorted(f"text {number}" for number in range(300))
+    write_token_store(documents(spark, [(None, text, "a") for text in texts]), str(tmp_path), vocabulary, end_id=0)
+    found = tuples(read_token_store(spark, str(tmp_path)), "start", "ids")
+    assert [ids for _, ids in found] == [id_bytes([*encode(text), 0]) for text in texts]
+    assert len(list(tmp_path.glob("frames/shard=*"))) > 1
+
+
 def test_an_unfinished_store_cannot_be_read(spark, tmp_path):
     (tmp_path / "frames").mkdir()
     with pytest.raises(AnalysisException, match="frequencies"):
