@@ -1,4 +1,4 @@
-"""What the corpus operators agree on: texts, words, document ids and held-out folds."""
+"""What the corpus operators agree on: texts, words, row keys and held-out folds."""
 
 import logging
 from string import ascii_lowercase, ascii_uppercase
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatch.functions.cells import quoted
+from quarterwatch.llm.steps import stored
+from quarterwatch.session import task_count
 
 log = logging.getLogger(__name__)
 
@@ -35,20 +37,33 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row for each ``doc_id``, for operators whose results refer to documents by their ids.
+def keyed(docs: DataFrame, missing_first: bool = False) -> DataFrame:
+    """Every whole ``row`` with its ``doc_id``, its ``text`` and a ``key`` of its own that ascends with the id.
 
-    A row without an id cannot be referred to and is left out. Of rows that share an id, the one
-    with the greatest text counts. Sound ids cost one pass over that column, and no text moves.
+    Distinct ids are their own keys, which costs one pass over that column. If any is missing or
+    repeated, the rows are sorted, numbered and stored. Rows without an id then come last, or first,
+    and rows that share one follow the order of their texts' SHA-256.
     """
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs
-    log.warning("Some rows have no doc_id or repeat one; using one row for each id")
-    whole_row = F.struct(*map(quoted, docs.columns))
-    chosen = F.max_by(whole_row, F.struct(text_of(), F.to_json(whole_row)))
-    return docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
-
-
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the dropped, with their columns in order."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    if not rows.groupBy("key").count().where("count > 1 OR key IS NULL").isEmpty():
+        log.warning("Some rows have no doc_id or repeat one; sorting the corpus to tell them apart")
+        rows = stored(_renumbered(rows, missing_first))
+    return rows.select("key", "row.doc_id", "row.text", "row")
+
+
+def without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``keyed`` rows whose ``key`` is not among the dropped, with their original columns."""
+    return rows.select("key", "row").join(dropped, "key", "left_anti").select("row.*")
+
+
+def _renumbered(rows: DataFrame, missing_first: bool) -> DataFrame:
+    """The partition that a row was read from settles ties, so many copies of one row are shared out too."""
+    place = F.struct(
+        F.isnull("key") != missing_first,
+        "key",
+        F.sha2(text_of("row.text"), 256),
+        F.xxhash64(F.to_json("row")),
+        F.spark_partition_id(),
+    )
+    dealt = rows.withColumn("place", place).repartitionByRange(task_count(rows), "place")
+    return dealt.sortWithinPartitions("place").select(F.monotonically_increasing_id().alias("key"), "row")

@@ -5,10 +5,12 @@ against their bytes. Two texts are equal exactly if their recipes, the ordered l
 are. A task sends each distinct chunk once; after that only recipes move, at 12 bytes a chunk.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatch.llm.corpus import identified, text_of, without_ids
+from quarterwatch.llm.corpus import keyed, text_of, without_keys
 from quarterwatch.llm.steps import salted_join, stored
 from quarterwatch.session import interim_folder, spread
 
@@ -17,25 +19,29 @@ _CLAUSE = r"[^.\n]{1,512}+[.\n]?|[.\n]"
 MAX_CHUNK_CLAUSES = 256
 
 
-def exact_groups(docs: DataFrame, chunk_bytes: int = 2048, digest_bits: int = 64) -> DataFrame:
-    """``doc_id``, ``keep_id`` (the greatest id with the same text), ``group_size`` and ``kept``.
+def exact_groups(
+    docs: DataFrame, chunk_bytes: int = 2048, digest_bits: int = 64, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``doc_id``, the ``keep`` columns, ``keep_id`` (the greatest id with the same text), ``group_size`` and ``kept``.
 
     Texts are compared whole and unchanged, with null as empty. Neither ``chunk_bytes``, the mean size
-    of a chunk, nor ``digest_bits`` can change the result. Rows without an id are left out, and of
-    rows that share one only the greatest text counts. Other columns are ignored, and an empty table
-    gives no rows.
+    of a chunk, nor ``digest_bits`` can change the result. Every row counts, also if it is repeated or
+    has no id, and exactly one row of each text is kept: one without an id only if none has one. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    return _groups(identified(docs.select("doc_id", "text")), chunk_bytes, digest_bits)
+    rows = keyed(docs.select("doc_id", "text", *keep), missing_first=True)
+    groups = _groups(rows.withColumn("row", F.col("row").dropFields("text")), chunk_bytes, digest_bits)
+    return groups.select("row.*", "keep_id", "group_size", "kept")
 
 
 def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = 2048) -> DataFrame:
-    """The documents that ``exact_groups`` keeps, with all their columns."""
-    docs = identified(docs)
-    return without_ids(docs, stored(_groups(docs, chunk_bytes).where("NOT kept").select("doc_id")))
+    """The rows that ``exact_groups`` keeps, with all their columns."""
+    rows = keyed(docs, missing_first=True)
+    return without_keys(rows, stored(_groups(rows.drop("row"), chunk_bytes).where("NOT kept").select("key")))
 
 
-def content_defined_chunks(docs: DataFrame, chunk_bytes: int = 2048) -> DataFrame:
-    """``doc_id``, ``place`` and ``chunk``. A document's chunks make up its text; an empty one has one.
+def content_defined_chunks(docs: DataFrame, chunk_bytes: int = 2048, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, ``place`` and ``chunk``. A document's chunks make up its text; an empty one has one.
 
     A clause ends a chunk if its hash falls below its length, so cuts come about every ``chunk_bytes``
     and a shared passage is cut in the same way wherever it stands.
@@ -47,32 +53,34 @@ def content_defined_chunks(docs: DataFrame, chunk_bytes: int = 2048) -> DataFram
         sequence(cuts[cut - 1], greatest(cuts[cut] - 1, 0), {MAX_CHUNK_CLAUSES}),
         at -> array_join(slice(clauses, at + 1, least({MAX_CHUNK_CLAUSES}, cuts[cut] - at)), ''))))"""
     return (
-        docs.select("doc_id", F.regexp_extract_all(text_of(), F.lit(_CLAUSE), 0).alias("clauses"))
+        docs.select(*keep, F.regexp_extract_all(text_of(), F.lit(_CLAUSE), 0).alias("clauses"))
         .withColumn("cuts", F.expr(cuts))
-        .select("doc_id", F.posexplode_outer(F.expr(chunks)).alias("place", "chunk"))
+        .select(*keep, F.posexplode_outer(F.expr(chunks)).alias("place", "chunk"))
     )
 
 
-def _groups(docs: DataFrame, chunk_bytes: int, digest_bits: int = 64) -> DataFrame:
-    recipes = _recipes(spread(docs.select("doc_id", "text")), chunk_bytes, digest_bits)
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    joined = salted_join(recipes, groups, "recipe", "doc_id")
-    return joined.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
+def _groups(rows: DataFrame, chunk_bytes: int, digest_bits: int = 64) -> DataFrame:
+    """Keyed rows with ``keep_id``, ``group_size`` and ``kept`` in place of their texts."""
+    recipes = _recipes(spread(rows), chunk_bytes, digest_bits)
+    groups = recipes.groupBy("recipe").agg(
+        F.max("key").alias("keep_key"), F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    return salted_join(recipes, groups, "recipe", "key").withColumn("kept", F.col("key") == F.col("keep_key"))
 
 
-def _recipes(docs: DataFrame, chunk_bytes: int, digest_bits: int) -> DataFrame:
-    """Each document's identifiers: a chunk's digest, and its number among the different chunks with that digest."""
-    digest = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits)
-    chunks = content_defined_chunks(docs, chunk_bytes).withColumn("digest", digest)
+def _recipes(rows: DataFrame, chunk_bytes: int, digest_bits: int) -> DataFrame:
+    """Each row's identifiers: a chunk's digest, and its number among the different chunks with that digest."""
+    digest, others = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits), rows.drop("text").columns
+    chunks = content_defined_chunks(rows, chunk_bytes, others).withColumn("digest", digest)
     collisions = (
         chunks.groupBy("digest")
         .agg(F.collect_set("chunk").alias("contents"))
         .where("size(contents) > 1")
         .select("digest", F.posexplode(F.sort_array("contents")).alias("variant", "chunk"))
     )
-    with interim_folder(docs.sparkSession) as interim:
+    with interim_folder(rows.sparkSession) as interim:
         # Stored, the few collisions have a known size, and Spark brings them to the chunks if they are small.
         verified = chunks.join(stored(collisions, interim), ["digest", "chunk"], "left")
         identifier = F.expr("unhex(lpad(hex(digest), 16, '0') || lpad(hex(coalesce(variant, 0)), 8, '0'))")
         in_order = F.sort_array(F.collect_list(F.struct("place", identifier.alias("identifier"))))
-        return stored(verified.groupBy("doc_id").agg(in_order["identifier"].alias("recipe")))
+        return stored(verified.groupBy(*others).agg(in_order["identifier"].alias("recipe")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatch.llm import recipe
-from quarterwatch.llm.corpus import identified, is_held_out, text_of, word_count
+from quarterwatch.llm.corpus import is_held_out, text_of, word_count
 from quarterwatch.llm.exact_dedup import exact_groups
 from quarterwatch.llm.html_text import with_main_text
 from quarterwatch.llm.mixing import plan_mix
@@ -82,9 +82,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
-    documents = identified(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    checksums = documents.select("doc_id", F.sha2(text_of(), 256).alias("text_sha256"))
-    return exact_groups(documents).join(checksums, "doc_id")
+    documents = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_of(), 256))
+    groups = exact_groups(documents, keep=["text_sha256"])
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

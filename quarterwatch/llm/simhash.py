@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quarterwatch.llm import golay
 from quarterwatch.llm.arrays import bounds_of, list_values, run_bounds, scrambled
 from quarterwatch.llm.components import LINK_SCHEMA, connected_components, star_forests
-from quarterwatch.llm.corpus import ascii_lower, identified, text_of, without_ids, words_of
+from quarterwatch.llm.corpus import ascii_lower, keyed, text_of, without_keys, words_of
 from quarterwatch.llm.steps import for_python_tasks, salted_join, stored
 from quarterwatch.session import interim_folder, spread
 
@@ -68,13 +68,13 @@ def fingerprint_groups(marked: DataFrame, max_distance: int = MAX_DISTANCE, max_
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The document with the least id of each component, with all its columns.
+    """The row with the least id of each component, with all its columns.
 
-    Rows without an id are left out, and of rows that share one only the greatest text counts.
+    Exactly one row of a component stays, also if rows are repeated: one without an id only if none has one.
     """
-    docs = identified(docs)
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    return without_ids(docs, stored(groups.where("doc_id != component_id").select("doc_id")))
+    rows = keyed(docs)
+    groups = simhash_groups(rows.selectExpr("key AS doc_id", "text"), shingle_words, max_distance)
+    return without_keys(rows, stored(groups.where("doc_id != component_id").selectExpr("doc_id AS key")))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarterwatch.llm import anchored_suffixes as suffixes
 from quarterwatch.llm.anchored_suffixes import SPAN, Anchoring
 from quarterwatch.llm.arrays import run_bounds
-from quarterwatch.llm.corpus import identified, text_of
+from quarterwatch.llm.corpus import keyed, text_of
 from quarterwatch.llm.sorted_runs import Run, front_code, merge_front_coded, select, sort_run
 from quarterwatch.llm.steps import for_python_tasks, shuffle_partitions, stored
 
@@ -51,13 +51,12 @@ def remove_repeated_passages(
     starts earlier: in a document with a smaller id, or before it in the same one. Cuts can fall
     within a character. ``run_strings`` and ``fan_out`` size the work and cannot change the result.
 
-    A null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows without an id are left
-    out, and of rows that share one only the greatest text counts. Other columns are ignored, and an
-    empty table gives no rows.
+    A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is a document:
+    rows that share an id follow the order of their texts' SHA-256, and rows without one come last.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    documents = identified(docs.select("doc_id", "text"))
-    texts = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-    found = _repeated_spans(texts, min_bytes, run_strings, fan_out)
+    texts = keyed(docs.select("doc_id", "text")).select("key", "doc_id", text_of().cast("binary").alias("text"))
+    found = _repeated_spans(texts.selectExpr("key AS doc_id", "text"), min_bytes, run_strings, fan_out)
     # With starts and ends sorted apart, a run of removed bytes ends wherever the next start lies beyond an end.
     spans = (
         found.groupBy("doc_id")
@@ -67,9 +66,9 @@ def remove_repeated_passages(
             "filter(starts, (start, at) -> at = 0 OR start > get(ends, at - 1)) AS start",
             "filter(ends, (end, at) -> at = size(ends) - 1 OR end < get(starts, at + 1)) AS end",
         )
-        .select("doc_id", F.arrays_zip("start", "end").alias("spans"))
+        .select(F.col("doc_id").alias("key"), F.arrays_zip("start", "end").alias("spans"))
     )
-    marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_remaining_bytes, "binary")("text", "spans")
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 

@@ -1,5 +1,6 @@
 """Small corpora. All texts here are made up for the tests."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -11,7 +12,7 @@ from tests.rows import frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "score size copies kept count words fingerprint chunk block row spans start held_out _salt a.b".split()
+CLASHING = "score size copies kept count words fingerprint chunk block key row spans start held_out _salt a.b".split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -79,6 +80,10 @@ def is_held_out(doc_id: int | None, folds: int) -> bool:
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % folds == 0
 
 
+def sha256(text: str | None) -> str:
+    return hashlib.sha256((text or "").encode()).hexdigest()
+
+
 def id_bytes(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 

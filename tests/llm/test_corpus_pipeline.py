@@ -36,7 +36,9 @@ def test_each_filter_takes_effect_in_its_own_stage(results):
 def test_every_copy_of_the_mix_is_packed(results, encode):
     mixed = tuples(results[4], "doc_id", "text")
     assert set(Counter(mixed).values()) == {1, 2} and set(mixed) <= set(tuples(results[3], "doc_id", "text"))
-    expected = {doc_id: copies * (len(encode(text)) + 1) for (doc_id, text), copies in Counter(mixed).items()}
+    expected = Counter()
+    for doc_id, text in mixed:
+        expected[doc_id] += len(encode(text)) + 1
     assert dict(tuples(results[5].groupBy("doc_id").sum("length"))) == expected
 
 

@@ -5,7 +5,7 @@ import pytest
 from quarterwatch.llm.exact_dedup import content_defined_chunks, drop_exact_duplicates, exact_groups
 from quarterwatch.llm.queries import exact_duplicate_groups
 from tests.compare import Sql, assert_same_rows
-from tests.llm.corpora import LONG_TEXT, ODD_IDS, ODD_TEXTS, documents, numbered, prose
+from tests.llm.corpora import LONG_TEXT, ODD_IDS, ODD_TEXTS, documents, in_order, numbered, prose
 from tests.rows import tuples
 
 
@@ -41,11 +41,25 @@ def test_colliding_digests_and_reordered_chunks_do_not_merge_texts(spark, digest
     assert tuples(found) == [(at, last[text], texts.count(text), at == last[text]) for at, text in enumerate(texts)]
 
 
-def test_one_row_stays_for_each_id_with_all_its_columns(spark):
+def test_rows_with_missing_and_repeated_ids_all_count(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (1, "b"), (2, "b"), (None, None), (None, "")]
+    found = exact_groups(documents(spark, [(*row, "a") for row in rows]))
+    assert tuples(found, "doc_id", "keep_id", "group_size", "kept") == [
+        (None, None, 2, False),
+        (None, None, 2, True),
+        (None, 1, 3, False),
+        (1, 1, 3, False),
+        (1, 1, 3, True),
+        (1, 2, 2, False),
+        (2, 2, 2, True),
+    ]
+
+
+def test_one_row_stays_for_each_text_with_all_its_columns(spark):
     docs = documents(spark, ODD_IDS)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text", "source", "kept") == [(*ODD_IDS[0], "extra"), (*ODD_IDS[3], "extra")]
+    assert tuples(kept, "doc_id", "text", "source", "kept") == in_order((*row, "extra") for row in ODD_IDS[1:])
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -91,6 +91,12 @@ def test_missing_and_repeated_ids_keep_their_rows(spark):
     assert tuples(simhash.simhash_groups(docs), "doc_id", "component_id") == in_order((row[0],) * 2 for row in ODD_IDS)
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    docs = documents(spark, [*ODD_IDS, (None, ODD_IDS[0][1], "a")])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and tuples(kept, "doc_id", "text", "source") == in_order(ODD_IDS[1:])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.simhash_groups(documents(spark, [])).isEmpty()
 

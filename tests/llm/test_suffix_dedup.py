@@ -12,7 +12,7 @@ from quarterwatch.llm import sorted_runs, suffix_dedup
 from quarterwatch.llm.anchored_suffixes import Anchoring, anchored_suffixes
 from quarterwatch.llm.queries import repeated_passages
 from quarterwatch.llm.suffix_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_IDS, documents, numbered, prose
+from tests.llm.corpora import ODD_IDS, documents, numbered, prose, sha256
 from tests.rows import tuples
 
 
@@ -121,9 +121,11 @@ def test_a_common_line_in_many_settings_is_spread_over_the_buckets(spark):
     assert largest_share(np.empty(0, np.uint64)) > 0.3
 
 
-def test_one_row_counts_for_each_id(spark):
-    found = remove_repeated_passages(documents(spark, ODD_IDS))
-    assert tuples(found) == by_remembering_every_window([ODD_IDS[0], ODD_IDS[3]], 100)
+def test_rows_with_missing_and_repeated_ids_are_documents_of_their_own(spark):
+    rows = [*ODD_IDS, (None, prose(1, 80), "a"), (2, prose(3, 70), "a")]
+    rows.sort(key=lambda row: (row[0] is None, row[0], sha256(row[1])))
+    found = remove_repeated_passages(documents(spark, rows)).toArrow().to_pydict().values()
+    assert sorted(zip(*found), key=repr) == sorted(by_remembering_every_window(rows, 100), key=repr)
 
 
 def test_an_empty_table_gives_no_rows(spark):
