@@ -25,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the greatest id of each text. Rows without an id go, and a repeated id stays once at most."""
+    """Keep one row of each text, that with the greatest id. Ids may repeat, and a missing one loses to any other."""
     return drop_exact_duplicates(docs)
 
 
