@@ -165,3 +165,13 @@ def test_daily_update_equals_a_refresh_over_the_extended_history(spark, data_dir
     )
     assert_same_rows(jobs.daily_update(spark, data_dir, str(tmp_path / "lake")), expected)
     assert SnapshotTable(spark, f"{tmp_path}/lake/warehouse/quality/quality_report").read().count() == 54
+
+
+def test_layer_job_frees_replaced_contents_but_not_those_of_another_process(spark, data_dir, sql, tmp_path):
+    jobs.silver_refresh(spark, data_dir, str(tmp_path), "expiring")
+    foreign = tmp_path / "silver/silver_observations/data-000000-foreign"
+    foreign.mkdir()
+    jobs.silver_refresh(spark, data_dir, str(tmp_path), expire=True)
+    tables = map(Warehouse(spark, str(tmp_path)).table, tables_of("silver"))
+    assert [folder for table in tables for folder in table.unused_folders()] == [str(foreign)]
+    assert_same_rows(spark.table("expiring_silver.silver_observations"), sql["silver_observations"])

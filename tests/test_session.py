@@ -36,3 +36,12 @@ def test_interim_tables_go_when_their_block_ends_even_by_an_error(spark):
         assert session.materialize(spark.range(3), under=folder).count() == 3
         raise InterruptedError
     assert not Location(spark, folder).exists()
+
+
+def test_setting_is_held_until_the_last_of_two_overlapping_jobs_ends(spark):
+    first, second = (session.held_setting(spark, "quarterwatch.example", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("quarterwatch.example") == "on"
+    assert spark.conf.get("quarterwatch.example", None) is None
