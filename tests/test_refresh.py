@@ -165,6 +165,8 @@ def test_daily_update_equals_a_refresh_over_the_extended_history(spark, data_dir
     )
     assert_same_rows(jobs.daily_update(spark, data_dir, str(tmp_path / "lake")), expected)
     assert SnapshotTable(spark, f"{tmp_path}/lake/warehouse/quality/quality_report").read().count() == 54
+    updated = Warehouse(spark, f"{tmp_path}/lake/warehouse")
+    assert [name for name in DEFINITIONS if updated.table(name).unused_folders()] == []
 
 
 def test_layer_job_frees_replaced_contents_but_not_those_of_another_process(spark, data_dir, sql, tmp_path):
