@@ -177,3 +177,9 @@ def test_layer_job_frees_replaced_contents_but_not_those_of_another_process(spar
     tables = map(Warehouse(spark, str(tmp_path)).table, tables_of("silver"))
     assert [folder for table in tables for folder in table.unused_folders()] == [str(foreign)]
     assert_same_rows(spark.table("expiring_silver.silver_observations"), sql["silver_observations"])
+
+
+def test_wide_tables_are_stored_with_zstandard(warehouse):
+    for name in ("quarterly_metrics", "anomaly_scores", "dashboard_series_trend"):
+        stored = pq.read_metadata(warehouse[name].inputFiles()[0].removeprefix("file://"))
+        assert stored.row_group(0).column(0).compression == "ZSTD", name
