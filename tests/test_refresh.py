@@ -183,3 +183,15 @@ def test_wide_tables_are_stored_with_zstandard(warehouse):
     for name in ("quarterly_metrics", "anomaly_scores", "dashboard_series_trend"):
         stored = pq.read_metadata(warehouse[name].inputFiles()[0].removeprefix("file://"))
         assert stored.row_group(0).column(0).compression == "ZSTD", name
+
+
+def test_table_that_only_adds_columns_is_built_bucket_by_bucket(spark, data_dir, tmp_path, monkeypatch):
+    plans, replace, session = [], SnapshotTable.replace, spark.newSession()
+
+    def noting(table, rows, *arguments):
+        plans.append(plan_of(rows))
+        replace(table, rows, *arguments)
+
+    monkeypatch.setattr(SnapshotTable, "replace", noting)
+    refresh_tables(Warehouse(session, str(tmp_path), RawTables(session, data_dir)), ["silver_series", "dim_series"])
+    assert "Bucketed: true" in plans[-1]
