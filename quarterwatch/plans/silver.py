@@ -7,6 +7,7 @@ from quarterwatch.functions.cells import is_finite, to_double, to_int, to_whole_
 from quarterwatch.functions.periods import period_type
 from quarterwatch.operators.groups import join_lookup, keep_greatest
 from quarterwatch.operators.projection import with_columns_once
+from quarterwatch.session import keep_tasks_small
 from quarterwatch.sources.raw_tables import COLUMNS
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -45,7 +46,8 @@ def is_readable() -> Column:
 
 
 def readable_observations(raw: DataFrame) -> DataFrame:
-    """Every usable row, typed, with reprints and revisions still in place."""
+    """Every usable row, typed, with reprints and revisions still in place. Large input gets more tasks."""
+    keep_tasks_small(raw)
     return parse_observations(raw).where(is_readable())
 
 

@@ -29,6 +29,9 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTES_PER_TASK = 16 * 2**20
 # An observation takes about 4 bytes in a raw file, and over a hundred times that as a scored row being sorted.
 BYTES_PER_BUCKET = 2 * 2**20
+# Compressed bytes of a file, and of a shuffle, that hold about a million observations.
+BYTES_PER_SPLIT = 4 * 2**20
+BYTES_PER_SHUFFLE_PARTITION = 16 * 2**20
 # Spark's default limit on the buckets of a table.
 MAX_TASKS = 100_000
 
@@ -156,6 +159,28 @@ def bucket_count(rows: DataFrame) -> int:
     return task_count(rows, BYTES_PER_BUCKET)
 
 
+def keep_tasks_small(rows: DataFrame) -> None:
+    """Have Spark scan and shuffle large, densely compressed input in tasks of about a million rows.
+
+    Spark sizes tasks by compressed bytes, which would give one some thirty million observations to sort.
+    It reads these settings when a result is computed, so they stay set in the session. Counts are only
+    ever raised, a size that the user has chosen is left alone, and small input changes nothing.
+    """
+    settings, tasks = rows.sparkSession.conf, task_count(rows, BYTES_PER_SPLIT)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return
+    counts = {
+        "spark.sql.files.minPartitionNum": settings.get("spark.sql.leafNodeDefaultParallelism", "1"),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": settings.get("spark.sql.shuffle.partitions"),
+    }
+    for name, default in counts.items():
+        if int(settings.get(name, default)) < tasks:
+            settings.set(name, tasks)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if settings.get(size, None) is None:
+        settings.set(size, BYTES_PER_SHUFFLE_PARTITION)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files out to all cores ahead of costly per-row work. Any other input stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

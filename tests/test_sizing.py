@@ -5,9 +5,11 @@ import math
 import pytest
 
 from quarterwatch import session
+from quarterwatch.plans import silver
 from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
 from quarterwatch.sources.raw_tables import RawTables
+from tests.rows import plan_of
 
 CLAIMED_BYTES = 40 * 2**20
 
@@ -24,3 +26,25 @@ def test_a_bucket_stands_for_two_megabytes_of_raw_observations(large, data_dir,
     refresh_tables(warehouse, ["silver_observations"])
     assert warehouse.table("silver_observations").bucketing().count == math.ceil(CLAIMED_BYTES / 2**21)
     assert warehouse["silver_observations"].count() == sql["silver_observations"].num_rows
+
+
+def test_large_input_is_scanned_and_shuffled_in_more_tasks(large, data_dir):
+    large.conf.set("spark.sql.files.openCostInBytes", "1")
+    cleaned = silver.clean_observations(RawTables(large, data_dir)["observations_raw"])
+    assert ", 10), ENSURE_REQUIREMENTS" in plan_of(cleaned)
+    assert RawTables(large, data_dir)["observations_raw"].rdd.getNumPartitions() >= 10
+
+
+def test_chosen_sizes_and_higher_counts_are_left_alone(large, data_dir):
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    large.conf.set("spark.sql.files.minPartitionNum", "500")
+    large.conf.set("spark.sql.shuffle.partitions", "500")
+    before = large.conf.getAll
+    silver.clean_observations(RawTables(large, data_dir)["observations_raw"])
+    assert large.conf.getAll == before
+
+
+def test_small_input_changes_no_setting(spark, data_dir):
+    before = spark.conf.getAll
+    silver.clean_observations(RawTables(spark, data_dir)["observations_raw"])
+    assert spark.conf.getAll == before
