@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 A revision can arrive years late and must still count, so no watermark ever releases state. Spark's
-RocksDB state store holds it on disk. A batch looks up only the keys that it names, and appends the
-rows that it changed to a plain Parquet table, so its cost does not depend on what came before.
+RocksDB state store holds it on disk. A batch looks up only the keys, or the shards of series, that it
+names, and appends the rows that it changed to a plain Parquet table. It never reads earlier output.
 """
 
 import threading
@@ -39,6 +39,8 @@ _STATE_SETTINGS = {
     # A batch then saves its own changes, and not the store's files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The groups of series that each state partition holds, on average.
+_SHARDS_PER_PARTITION = 128
 # Streams that start at the same time must not restore each other's settings.
 _STARTING = threading.Lock()
 
@@ -161,6 +163,14 @@ class TableStream(StreamJob):
     def _schema(self) -> str:
         return schema_of(self.source)
 
+    def _shards(self) -> int:
+        """The number of shards that series are hashed into. The state depends on it, so the first start fixes it."""
+        saved = Location(self.spark, f"{self.root}/checkpoint/shards")
+        if not saved.exists():
+            name = "spark.sql.shuffle.partitions"
+            saved.replace_text(str(_SHARDS_PER_PARTITION * int(self._settings.get(name) or self.spark.conf.get(name))))
+        return int(saved.read_text())
+
     def _writer(self, inbox: str, options: dict[str, str]) -> DataStreamWriter:
         rows = self.spark.readStream.schema(self._schema()).options(**options).parquet(inbox)
         return self._updates(rows).writeStream.outputMode("update").foreachBatch(self._store)
@@ -195,7 +205,7 @@ class SeriesViewStream(TableStream):
         return latest.where("after IS NOT NULL").select(*self.keys, "after.*")
 
     def _updates(self, rows: DataFrame) -> DataFrame:
-        return changed_series(rows)
+        return changed_series(rows, self._shards())
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         with interim_folder(self.spark) as interim:

@@ -1,4 +1,8 @@
-"""Each series' current quarters in Spark's state store, and the series that a batch changes."""
+"""Each series' current quarters in Spark's state store, and the series that a batch changes.
+
+Handing Python a group of state costs milliseconds and several frames of memory however little it holds,
+so series are hashed into shards and each shard is one group.
+"""
 
 from collections.abc import Iterable, Iterator
 from itertools import batched
@@ -6,7 +10,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -15,14 +19,26 @@ from quarterwatch.plans import silver
 
 # Of the records of one quarter the latest release wins, and then the greatest value.
 _QUARTER = np.dtype([("index", "<i8"), ("released", "<i8"), ("value", "<f8")])
-_NEVER_RELEASED = -(2**63)
+NEVER_RELEASED = -(2**63)
 # A task picks the winners of this many Arrow batches together, so a much reprinted series shrinks before the shuffle.
-_BATCHES_PER_STEP = 100
-_CHANGE_SCHEMA = """series_id string, loaded long,
-    old_indexes array<long>, old_values array<double>, new_indexes array<long>, new_values array<double>"""
+BATCHES_PER_STEP = 20
+_STATE_SCHEMA = "series_ids array<string>, quarters array<binary>"
+_CHANGE_COLUMNS = {
+    "series_id": "string",
+    "loaded": "long",
+    "old_indexes": "array<long>",
+    "old_values": "array<double>",
+    "new_indexes": "array<long>",
+    "new_values": "array<double>",
+}
+_CHANGE_SCHEMA = ", ".join(map(" ".join, _CHANGE_COLUMNS.items()))
+
+
+def shard_of_series(shards: int) -> Column:
+    return F.pmod(F.xxhash64("series_id"), F.lit(shards))
 
 
-def changed_series(raw: DataFrame) -> DataFrame:
+def changed_series(raw: DataFrame, shards: int) -> DataFrame:
     """For a stream of raw lines, one row whenever a series' values change, with its quarters before and after.
 
     ``loaded_at`` is the latest load time among the series' lines in that batch.
@@ -33,15 +49,16 @@ def changed_series(raw: DataFrame) -> DataFrame:
         .select(
             "series_id",
             periods.quarter_index().alias("index"),
-            F.coalesce(F.unix_micros("released_at"), F.lit(_NEVER_RELEASED)).alias("released"),
+            F.coalesce(F.unix_micros("released_at"), F.lit(NEVER_RELEASED)).alias("released"),
             "value",
             F.unix_micros("loaded_at").alias("loaded"),
         )
     )
     return (
         records.mapInArrow(_pack_winners, "series_id string, loaded long, quarters binary")
-        .groupBy("series_id")
-        .applyInPandasWithState(_update, _CHANGE_SCHEMA, "quarters binary", "update", GroupStateTimeout.NoTimeout)
+        .withColumn("shard", shard_of_series(shards))
+        .groupBy("shard")
+        .applyInPandasWithState(_update, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
         .where("size(new_values) > 0")
         .withColumn("loaded_at", F.timestamp_micros("loaded"))
     )
@@ -56,7 +73,7 @@ def quarters_of(changes: DataFrame, side: str) -> DataFrame:
 
 
 def _pack_winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for step in batched(batches, _BATCHES_PER_STEP):
+    for step in batched(batches, BATCHES_PER_STEP):
         rows = pa.concat_batches(step)
         names = rows["series_id"].dictionary_encode()
         series = names.indices.to_numpy()
@@ -69,21 +86,26 @@ def _pack_winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"series_id": names.dictionary, "loaded": loaded, "quarters": packed})
 
 
-def _update(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = new = np.frombuffer(state.get[0] if state.exists else b"", _QUARTER)
-    loaded = 0
+def _update(shard: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    stored = dict(zip(*state.get)) if state.exists else {}
+    merged, loaded = {}, {}
     for rows in arrivals:
-        records = np.frombuffer(b"".join([new.tobytes(), *rows["quarters"]]), _QUARTER)
-        new, loaded = records[_winners(records, np.zeros(len(records)))], max(loaded, *rows["loaded"])
-    if new.tobytes() != old.tobytes():
-        state.update((new.tobytes(),))
+        for series, time, quarters in zip(rows["series_id"], rows["loaded"], rows["quarters"]):
+            records = np.frombuffer(merged.get(series, stored.get(series, b"")) + quarters, _QUARTER)
+            merged[series] = records[_winners(records, np.zeros(len(records), np.int8))].tobytes()
+            loaded[series] = max(loaded.get(series, 0), time)
+    if (current := stored | merged) != stored:
+        state.update((list(current), list(current.values())))
     # PySpark fills up missing rows with NaN, which it cannot turn into arrays, so every series gives one.
-    is_changed = not np.array_equal(new["value"], old["value"])
-    change = {"series_id": key[0], "loaded": loaded}
-    for side, records in (("old", old), ("new", new)):
-        shown = records if is_changed else records[:0]
-        change |= {f"{side}_indexes": shown["index"].tolist(), f"{side}_values": shown["value"].tolist()}
-    yield pd.DataFrame([change], dtype=object)
+    changes = [(series, loaded[series], *_sides(stored.get(series, b""), merged[series])) for series in merged]
+    yield pd.DataFrame(changes, columns=list(_CHANGE_COLUMNS), dtype=object)
+
+
+def _sides(*packed: bytes) -> list[np.ndarray]:
+    """The indexes and values of the old and then the new quarters; all empty if no value has changed."""
+    old, new = (np.frombuffer(quarters, _QUARTER) for quarters in packed)
+    shown = 0 if np.array_equal(new["value"], old["value"]) else None
+    return [records[field][:shown].copy() for records in (old, new) for field in ("index", "value")]
 
 
 def _winners(records: np.ndarray, series: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterwatch.plans import silver, statistical
+from quarterwatch.session import changed_setting
 from quarterwatch.sources import landing
 from quarterwatch.streaming import jobs
 from tests.compare import assert_same_rows
@@ -121,3 +122,19 @@ def test_running_stream_loads_each_file_once_in_splits(spark, tmp_path, monkeypa
     arrive("c", "series_id\nC")
     job.start(str(inbox)).awaitTermination()
     assert tuples(job.result(), "series_id", "value") == [("A", "1"), ("A", "1"), ("B", "2"), ("C", None)]
+
+
+def state_groups(job) -> int:
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with changed_setting(job.spark, provider, jobs._STATE_SETTINGS[provider]):
+        return job.spark.read.format("statestore").load(f"{job.root}/checkpoint").count()
+
+
+def test_series_share_groups_of_state_and_keep_them_when_resumed_with_other_partitions(spark, deliver, tmp_path):
+    first, resumed = (jobs.BestYearStream(spark, str(tmp_path / "state"), partitions) for partitions in (1, 3))
+    deliver(first, [row for series in range(1000) for row in lines(f"S{series}", [series, 1])])
+    best = deliver(resumed, [line(f"S{series}", 2000, "Q03", 5) for series in range(0, 1000, 2)])
+    assert tuples(best) == sorted(
+        (f"S{series}", 2000, *((series + 1.0, 2) if series % 2 else (series + 6.0, 3))) for series in range(1000)
+    )
+    assert state_groups(resumed) <= 128
