@@ -38,6 +38,8 @@ _STATE_SETTINGS = {
     ),
     # A batch then saves its own changes, and not the store's files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Rows that lie together by series are then joined on (series, year, period) without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 # The groups of series that each state partition holds, on average.
 _SHARDS_PER_PARTITION = 128
@@ -209,14 +211,16 @@ class SeriesViewStream(TableStream):
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         with interim_folder(self.spark) as interim:
-            changes = materialize(updates, under=interim)
+            # Series are shuffled while each is still one row, and their quarters never are.
+            changes = materialize(updates, under=interim).repartition("series_id")
             before, after = self._derived(changes, "old", "before"), self._derived(changes, "new", "after")
-            differing = before.join(after, list(self.keys), "full").where("before IS DISTINCT FROM after")
-            self.log.append(differing.join(changes.select("series_id", "loaded_at"), "series_id"), batch)
+            differing = before.join(after, [*self.keys, "loaded_at"], "full").where("before IS DISTINCT FROM after")
+            self.log.append(differing.select(*self.keys, "before", "after", "loaded_at"), batch)
 
     def _derived(self, changes: DataFrame, side: str, name: str) -> DataFrame:
         rows = self.derive(quarters_of(changes, side))
-        return rows.select(*self.keys, F.struct(*rows.drop(*self.keys).columns).alias(name))
+        keyed = rows.select(*self.keys, F.struct(*rows.drop(*self.keys).columns).alias(name))
+        return keyed.join(changes.select("series_id", "loaded_at").hint("shuffle_hash"), "series_id")
 
 
 class ScoreStream(SeriesViewStream):

@@ -1,5 +1,7 @@
 """Revisions, replays and crashes. Whole backfills are compared with their statements elsewhere."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from quarterwatch.session import changed_setting
 from quarterwatch.sources import landing
 from quarterwatch.streaming import jobs
 from tests.compare import assert_same_rows
-from tests.rows import SITE, arrow_table, at, frame, line, lines, tuples
+from tests.rows import SITE, arrow_table, at, frame, line, lines, plan_of, tuples
 
 
 @pytest.fixture
@@ -138,3 +140,17 @@ def test_series_share_groups_of_state_and_keep_them_when_resumed_with_other_part
         (f"S{series}", 2000, *((series + 1.0, 2) if series % 2 else (series + 6.0, 3))) for series in range(1000)
     )
     assert state_groups(resumed) <= 128
+
+
+@pytest.mark.parametrize("job_type", [jobs.AlertStream, jobs.ScoreStream])
+def test_changed_series_are_compared_without_shuffling_their_quarters(spark, deliver, tmp_path, monkeypatch, job_type):
+    plans, append = [], jobs.ChangeLog.append
+
+    def noting(log, rows, batch):
+        plans.append(plan_of(rows))
+        append(log, rows, batch)
+
+    monkeypatch.setattr(jobs.ChangeLog, "append", noting)
+    found = deliver(job_type(spark, str(tmp_path / "state"), 2), lines("A", [100, 101, 100, 101, 900]))
+    assert tuples(found.where("severity = 'CRITICAL'"), "value") == [(900.0,)]
+    assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plans[0])) == {"REPARTITION_BY_COL"}
