@@ -30,6 +30,7 @@ from quarterwatch.sources.filesystem import Location
 from quarterwatch.sources.landing import land, watch_folder
 from quarterwatch.sources.raw_tables import OBSERVATION_CELLS, is_good_response, schema_of
 from quarterwatch.sources.tables import deliver
+from quarterwatch.streaming.observation_state import changed_observations
 from quarterwatch.streaming.series_state import changed_series, quarters_of
 
 _STATE_SETTINGS = {
@@ -187,7 +188,7 @@ class ObservationStream(TableStream):
         return silver.classify_periods(self.log.latest(), "released_at")
 
     def _updates(self, rows: DataFrame) -> DataFrame:
-        return silver.current_observations(silver.readable_observations(rows))
+        return changed_observations(rows, self._shards())
 
 
 class SeriesViewStream(TableStream):

@@ -154,3 +154,17 @@ def test_changed_series_are_compared_without_shuffling_their_quarters(spark, del
     found = deliver(job_type(spark, str(tmp_path / "state"), 2), lines("A", [100, 101, 100, 101, 900]))
     assert tuples(found.where("severity = 'CRITICAL'"), "value") == [(900.0,)]
     assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plans[0])) == {"REPARTITION_BY_COL"}
+
+
+def test_observations_share_groups_of_state_and_only_changed_rows_are_logged(spark, deliver, tmp_path):
+    job = jobs.ObservationStream(spark, str(tmp_path / "state"), state_partitions=1)
+    history = [row for series in range(300) for row in lines(f"S{series}", [1, 2])] + lines("", [7], released=None)
+    deliver(job, history)
+    winning = [line("S1", 2000, "Q01", 1, ""), line("S2", 2000, "Q01", 0, released="2024-03-01"), *lines("", [-1])]
+    winning += [line("S3", 2000, "Q01", 1, "\U0001f600"), line("new", -5, "", 3, released=None)]
+    losing = [line("S3", 2000, "Q01", 1, "\uffff"), line("S4", 2000, "Q01", 9, released=None), *history]
+    found = deliver(job, winning + losing)
+    rebuilt = silver.current_observations(silver.readable_observations(frame(spark, job.source, winning + losing)))
+    assert_same_rows(found, silver.classify_periods(rebuilt, "released_at"))
+    assert job.log.history().where("batch = 1").count() == len(winning)
+    assert state_groups(job) <= 128
