@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterwatch.session import materialize, task_count
+from quarterwatch.session import bucket_count, materialize
 from quarterwatch.sources.catalog import Bucketing
 from quarterwatch.sources.tables import SnapshotTable
 
@@ -13,7 +13,7 @@ from quarterwatch.sources.tables import SnapshotTable
 def create_keyed(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Write a table's first contents, in buckets of its first key, unless it exists."""
     if not table.exists():
-        table.replace(rows, Bucketing(keys[0], task_count(rows), keys))
+        table.replace(rows, Bucketing(keys[0], bucket_count(rows), keys))
 
 
 def upsert(table: SnapshotTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,33 +24,41 @@ def upsert(table: SnapshotTable, incoming: DataFrame, keys: Sequence[str]) -> Da
     repeated merge writes nothing. That suits whole releases; a trickle of rows belongs in a stream.
     """
     stored = table.read()
-    columns, key = stored.columns, F.struct(*keys).alias("_key")
+    columns, bucketing = stored.columns, table.bucketing()
     action = (
         F.when(F.col("previous").isNull(), "INSERTED")
         .when(F.col("previous") == F.struct(*columns), "UNCHANGED")
         .otherwise("UPDATED")
     )
-    changes = materialize(
-        incoming.select("*", key)
-        .join(stored.select(key, F.struct(*columns).alias("previous")), "_key", "left")
-        .select(*columns, action.alias("action"), "previous")
-    )
+    matched = _with_match(incoming, stored, keys, "previous")
+    changes = materialize(matched.select(*columns, action.alias("action"), "previous"))
     changed = changes.where("action != 'UNCHANGED'").select(*columns)
     if not changed.isEmpty():
-        others = stored.select("*", key).join(changed.select(key), "_key", "left_anti").drop("_key")
-        table.replace(others.unionByName(changed), table.bucketing())
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(changed.withColumn("_is_new", F.lit(True)))
+        # The shuffle that fills the buckets also brings the rows of each key together.
+        dealt = both.repartition(bucketing.count, bucketing.column) if bucketing else both
+        marked = dealt.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*keys)))
+        table.replace(marked.where("_is_new = _has_new").select(*columns), bucketing)
     return changes
 
 
 def with_actions(merged: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a merged table with its ``action`` and ``previous`` row. Untouched rows are KEPT."""
-    key = F.struct(*keys).alias("_key")
     return (
-        merged.select("*", key)
-        .join(changes.select(key, "action", "previous"), "_key", "left")
+        _with_match(merged, changes.select(*keys, "action", "previous"), keys, "_change")
+        .select(*merged.columns, "_change.action", "_change.previous")
         .select(
             *merged.columns,
             F.coalesce("action", F.lit("KEPT")).alias("action"),
             F.when(F.col("action").isNull(), F.struct(*merged.columns)).otherwise(F.col("previous")).alias("previous"),
         )
     )
+
+
+def _with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the other row with the same key as a struct, or null. It is built last, so each cell is shuffled once."""
+    renamed = {column: f"_other_{place}" for place, column in enumerate(others.columns)}
+    candidates = others.toDF(*renamed.values()).withColumn("_is_found", F.lit(True))
+    joined = rows.join(candidates, [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys], "left")
+    match = F.struct(*(F.col(other).alias(column) for column, other in renamed.items()))
+    return joined.select(*rows.columns, F.when(F.col("_is_found"), match).alias(name))

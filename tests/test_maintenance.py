@@ -9,7 +9,7 @@ from quarterwatch.sources.raw_tables import read_table
 from quarterwatch.sources.tables import SnapshotTable
 from quarterwatch.streaming.jobs import ScoreStream
 from tests.compare import Sql, assert_same_rows
-from tests.rows import frame, tuples
+from tests.rows import frame, plan_of, tuples
 
 
 def test_upsert_matches_null_keys_and_writes_nothing_when_repeated(spark, tmp_path):
@@ -116,3 +116,20 @@ def test_compaction_that_would_change_rows_is_not_published(archive, monkeypatch
     with pytest.raises(compaction.CompactionError):
         archive.compact()
     assert set(archive.read().inputFiles()) == files
+
+
+def test_stored_rows_are_merged_in_the_shuffle_that_fills_the_buckets(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    layout, keys, plans = "key string, part int, text string", ["key", "part"], []
+    table = SnapshotTable(spark, str(tmp_path))
+    create_keyed(table, frame(spark, layout, [("a", 1, "kept"), ("a", None, "old")]), keys)
+    replace = table.replace
+
+    def noting(rows, bucketing):
+        plans.append(plan_of(rows))
+        replace(rows, bucketing)
+
+    monkeypatch.setattr(table, "replace", noting)
+    upsert(table, frame(spark, layout, [("a", None, "new")]), keys)
+    assert tuples(table.read()) == [("a", None, "new"), ("a", 1, "kept")]
+    assert plans[0].count("Exchange ") == 1
