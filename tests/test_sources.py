@@ -134,3 +134,15 @@ def test_pointer_can_be_swapped_where_a_plain_rename_refuses(spark, tmp_path):
         (tmp_path / name).write_text(name)
     Location(spark, f"{tmp_path}/old")._rename_over(Location(spark, f"{tmp_path}/new")._path)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"old": "new"}
+
+
+@pytest.mark.parametrize("folders_per_walk", [2, 1000])
+def test_tasks_list_the_same_files_as_a_scan_of_the_folder(spark, tmp_path, monkeypatch, folders_per_walk):
+    monkeypatch.setattr(landing, "FOLDERS_PER_WALK", folders_per_walk)
+    for folder in ("", "a", "a/b/c", "d%2Fe!", "f g", "_draft", ".hidden/a", "empty"):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        for name in ("wanted", "other"):
+            (tmp_path / folder / name).write_text("" if folder == "empty" else name)
+    listed = tuples(landing.list_files(spark, str(tmp_path), ["wanted"]))
+    assert len(listed) == 5 and listed == tuples(landing.scan_folder(spark, str(tmp_path), "wanted").drop("body"))
+    assert landing.list_files(spark, str(tmp_path / "absent"), ["wanted"]).isEmpty()
