@@ -1,5 +1,7 @@
 """Separating what is ordinary or lasting in a series from what is passing."""
 
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from quarterwatch.functions import periods
 from quarterwatch.functions.stats import ZERO_SPREAD
 from quarterwatch.models.paths import plausible_quarters, series_paths
 
+# Series that are solved side by side are all padded to the longest, so only this many go together.
+_SERIES_PER_SOLVE = 500
+
 
 def split_trend_and_cycle(observations: DataFrame, smoothness: float = 1600.0) -> DataFrame:
     """Each quarter's Hodrick-Prescott trend and the cycle around it. Missing quarters are passed over."""
@@ -67,7 +72,11 @@ def find_regimes(metrics: DataFrame, min_quarters: int = 8, min_gain: float = 0.
 
 
 def _cycles(paths: list[np.ndarray], smoothness: float) -> list[np.ndarray]:
-    """The cycles of a batch of series, solved side by side in time linear in their length.
+    return [cycle for some in batched(paths, _SERIES_PER_SOLVE) for cycle in _solve(some, smoothness)]
+
+
+def _solve(paths: tuple[np.ndarray, ...], smoothness: float) -> list[np.ndarray]:
+    """The cycles of a few series, solved side by side in time linear in their length.
 
     With D the second difference, cycle = D' (D D' + I / smoothness)^-1 D values. That matrix has
     the same five diagonals for every length, so one Cholesky recursion serves all series.
@@ -89,8 +98,8 @@ def _cycles(paths: list[np.ndarray], smoothness: float) -> list[np.ndarray]:
         later = near[row + 1] * solved[row + 1] + far[row + 2] * solved[row + 2]
         solved[row] = np.where(row < lengths, (solved[row] - later) / diagonal[row], 0)
 
-    cycles = np.diff(solved, 2, axis=0).T.copy()
-    return [cycle[:length] for cycle, length in zip(cycles, lengths)]
+    cycles = np.diff(solved, 2, axis=0).T
+    return [cycle[:length].copy() for cycle, length in zip(cycles, lengths)]
 
 
 def _clip(changes: np.ndarray, deviations: float) -> tuple[int, int, int, float, float | None]:

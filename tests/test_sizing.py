@@ -1,10 +1,13 @@
 """What one task holds, and what is shuffled and stored, stays in proportion as the input grows."""
 
 import math
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from quarterwatch import session
+from quarterwatch.models import decomposition
 from quarterwatch.plans import silver
 from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
@@ -48,3 +51,15 @@ def test_small_input_changes_no_setting(spark, data_dir):
     before = spark.conf.getAll
     silver.clean_observations(RawTables(spark, data_dir)["observations_raw"])
     assert spark.conf.getAll == before
+
+
+def test_one_long_series_does_not_pad_a_whole_batch_of_trends():
+    paths = [np.arange(800.0) ** 2, *[np.array([1.0, 4.0, 2.0, 8.0])] * 10_000]
+    tracemalloc.start()
+    try:
+        cycles = decomposition._cycles(paths, 1600.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * 2**20
+    assert len(cycles) == len(paths) and np.array_equal(cycles[1], cycles[-1])
