@@ -24,7 +24,7 @@ from quarterwatch.operators import scoring
 from quarterwatch.operators.groups import keep_greatest, with_group_totals
 from quarterwatch.plans import bronze, gold, silver, statistical
 from quarterwatch.plans.silver import OBSERVATION_KEY
-from quarterwatch.session import changed_setting, interim_folder, materialize, new_run_id
+from quarterwatch.session import bucket_count, changed_setting, interim_folder, materialize, new_run_id
 from quarterwatch.sources.delimited import landed_sheets, select_cells
 from quarterwatch.sources.filesystem import Location
 from quarterwatch.sources.landing import land, watch_folder
@@ -212,8 +212,9 @@ class SeriesViewStream(TableStream):
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         with interim_folder(self.spark) as interim:
+            stored = materialize(updates, under=interim)
             # Series are shuffled while each is still one row, and their quarters never are.
-            changes = materialize(updates, under=interim).repartition("series_id")
+            changes = stored.repartition(bucket_count(stored), "series_id")
             before, after = self._derived(changes, "old", "before"), self._derived(changes, "new", "after")
             differing = before.join(after, [*self.keys, "loaded_at"], "full").where("before IS DISTINCT FROM after")
             self.log.append(differing.select(*self.keys, "before", "after", "loaded_at"), batch)

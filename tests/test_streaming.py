@@ -153,7 +153,7 @@ def test_changed_series_are_compared_without_shuffling_their_quarters(spark, del
     monkeypatch.setattr(jobs.ChangeLog, "append", noting)
     found = deliver(job_type(spark, str(tmp_path / "state"), 2), lines("A", [100, 101, 100, 101, 900]))
     assert tuples(found.where("severity = 'CRITICAL'"), "value") == [(900.0,)]
-    assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plans[0])) == {"REPARTITION_BY_COL"}
+    assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plans[0])) == {"REPARTITION_BY_NUM"}
 
 
 def test_observations_share_groups_of_state_and_only_changed_rows_are_logged(spark, deliver, tmp_path):
