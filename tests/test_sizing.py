@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from quarterwatch import session
+from quarterwatch.cli import available_queries
 from quarterwatch.models import decomposition
 from quarterwatch.plans import silver
 from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
 from quarterwatch.sources.raw_tables import RawTables
+from tests.compare import assert_same_rows
 from tests.rows import plan_of
 
 CLAIMED_BYTES = 40 * 2**20
@@ -63,3 +65,8 @@ def test_one_long_series_does_not_pad_a_whole_batch_of_trends():
         tracemalloc.stop()
     assert peak < 20 * 2**20
     assert len(cycles) == len(paths) and np.array_equal(cycles[1], cycles[-1])
+
+
+def test_gold_layer_of_large_input_keeps_the_small_buckets(large, data_dir, sql, tmp_path):
+    assert_same_rows(available_queries()["gold_refresh"](large, data_dir, str(tmp_path)), sql["gold_refresh"])
+    assert Warehouse(large, str(tmp_path)).table("series_movement").bucketing().count == 20
