@@ -70,3 +70,4 @@ def test_one_long_series_does_not_pad_a_whole_batch_of_trends():
 def test_gold_layer_of_large_input_keeps_the_small_buckets(large, data_dir, sql, tmp_path):
     assert_same_rows(available_queries()["gold_refresh"](large, data_dir, str(tmp_path)), sql["gold_refresh"])
     assert Warehouse(large, str(tmp_path)).table("series_movement").bucketing().count == 20
+    assert_same_rows(available_queries()["gold_questions"](large, data_dir, str(tmp_path)), sql["gold_questions"])
