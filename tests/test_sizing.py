@@ -1,6 +1,7 @@
 """What one task holds, and what is shuffled and stored, stays in proportion as the input grows."""
 
 import math
+import re
 import tracemalloc
 
 import numpy as np
@@ -71,3 +72,14 @@ def test_gold_layer_of_large_input_keeps_the_small_buckets(large, data_dir, sql,
     assert_same_rows(available_queries()["gold_refresh"](large, data_dir, str(tmp_path)), sql["gold_refresh"])
     assert Warehouse(large, str(tmp_path)).table("series_movement").bucketing().count == 20
     assert_same_rows(available_queries()["gold_questions"](large, data_dir, str(tmp_path)), sql["gold_questions"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "anomaly_episodes",
+    ],
+)
+def test_every_shuffle_by_series_grows_with_the_input(large, data_dir, name):
+    plan = plan_of(available_queries()[name](large, data_dir))
+    assert set(re.findall(r"Exchange hashpartitioning\(series_id.*, (\d+)\), ", plan)) == {"10"}
