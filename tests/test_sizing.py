@@ -80,6 +80,7 @@ def test_gold_layer_of_large_input_keeps_the_small_buckets(large, data_dir, sql,
         "anomaly_episodes",
         "silver_observations",
         "seasonal_anomalies",
+        "annual_reconciliation",
     ],
 )
 def test_every_shuffle_by_series_grows_with_the_input(large, data_dir, name):
