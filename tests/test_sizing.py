@@ -89,7 +89,7 @@ def test_every_shuffle_by_series_grows_with_the_input(large, data_dir, name):
     assert set(re.findall(r"Exchange hashpartitioning\(series_id.*, (\d+)\), ", plan)) == {"10"}
 
 
-@pytest.mark.parametrize("name", ["revision_history"])
+@pytest.mark.parametrize("name", ["revision_history", "volume_summary"])
 def test_stored_steps_of_large_input_are_computed_in_more_tasks(large, data_dir, sql, name):
     assert_same_rows(available_queries()[name](large, data_dir), sql[name])
     assert large.conf.get("spark.sql.files.minPartitionNum") == "10"
