@@ -1,5 +1,7 @@
 """Moving between Arrow columns and flat NumPy arrays inside tasks, without a copy where possible."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -78,7 +80,21 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
             room -= bounds[end] - bounds[start]
             start = end
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], size
+                yield _drained(held)
+                room = size
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its Python workers, whose allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that its rows are not kept twice while they are worked on."""
+    whole = pa.concat_batches(held)
+    held.clear()
+    return whole

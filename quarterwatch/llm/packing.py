@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, rebatch
+from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, rebatch, release_freed_memory
 from quarterwatch.llm.corpus import text_of
 from quarterwatch.llm.steps import for_python_tasks
 from quarterwatch.llm.tokens import Vocabulary, tokenize
@@ -28,6 +28,8 @@ POOL_BYTES = 32 * 2**20
 _CUT_SCHEMA = "doc_id long, start long, doc_tokens long, ids binary"
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _PIECES_PER_BATCH = 1024
+# Tokenizing takes about fifteen times the size of the text in work arrays.
+_TEXT_BYTES_PER_BATCH = 2 * 2**20
 
 
 def pack_documents(
@@ -51,12 +53,13 @@ def pack_documents(
     id_type, tasks = vocabulary.id_type(end_id), task_count(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in tokenize(batches, vocabulary, end_id):
+        for doc_ids, ids, bounds in tokenize(batches, vocabulary, end_id, _TEXT_BYTES_PER_BATCH):
             yield _cut_to_length(doc_ids, ids, bounds, sequence_tokens)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
         for pool in rebatch(batches, "ids", POOL_BYTES):
+            release_freed_memory()
             data, bounds = flat_bytes(pool["ids"])
             ids, bounds = data.view(id_type), bounds // id_type.itemsize
             placed = np.array(place_by_cost(np.diff(bounds).tolist(), sequence_tokens, quadratic_weight))
@@ -65,6 +68,8 @@ def pack_documents(
             placed[:, 0] = sequences * tasks + pool["task"][0].as_py()
             for first in range(0, len(placed), _PIECES_PER_BATCH):
                 yield _pieces(pool, ids, bounds, placed[first : first + _PIECES_PER_BATCH])
+            del pool, data, ids
+        release_freed_memory()
 
     texts = for_python_tasks(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text")))
     dealt = texts.mapInArrow(cut, _CUT_SCHEMA).repartition(tasks).sortWithinPartitions("doc_id", "start", "ids")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, rebatch
+from quarterwatch.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, rebatch, release_freed_memory
 
 # The text that a task tokenizes at a time, and the most pieces whose ids it remembers.
 BATCH_BYTES = 4 * 2**20
@@ -57,13 +57,16 @@ class Vocabulary:
 
 
 def tokenize(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, batch_bytes: int | None = None
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For batches of ``doc_id`` and ``text``: document ids, their token ids with ``end_id`` after each, and bounds."""
     encoder = _Encoder(vocabulary, vocabulary.id_type(end_id))
-    for batch in rebatch(batches, "text", BATCH_BYTES):
+    for batch in rebatch(batches, "text", batch_bytes or BATCH_BYTES):
+        release_freed_memory()
         ids, bounds = encoder.by_pieces(batch["text"]) if vocabulary.is_byte_level else encoder.whole(batch["text"])
         yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    del encoder
+    release_freed_memory()
 
 
 class _Encoder:
