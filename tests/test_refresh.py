@@ -10,6 +10,7 @@ from quarterwatch.plans import bronze, jobs
 from quarterwatch.plans.refresh import refresh_layers, refresh_tables
 from quarterwatch.plans.warehouse import DEFINITIONS, Warehouse, tables_of, with_upstream
 from quarterwatch.quality import suite
+from quarterwatch.sources.catalog import Bucketing, write_bucketed
 from quarterwatch.sources.raw_tables import RawTables
 from quarterwatch.sources.tables import SnapshotTable
 from tests.compare import Sql, assert_same_rows
@@ -195,3 +196,18 @@ def test_table_that_only_adds_columns_is_built_bucket_by_bucket(spark, data_dir,
     monkeypatch.setattr(SnapshotTable, "replace", noting)
     refresh_tables(Warehouse(session, str(tmp_path), RawTables(session, data_dir)), ["silver_series", "dim_series"])
     assert "Bucketed: true" in plans[-1]
+
+
+def test_published_measures_take_less_room_than_scratch_ones(spark, tmp_path):
+    change = "round(100 + 3 * randn(1), 3) - round(100 + 3 * randn(2), 3)"
+    rows = spark.range(200_000).selectExpr("id", f"{change} AS measure")
+    bucketing, table = Bucketing("id", 1, ["id"]), SnapshotTable(spark, str(tmp_path / "published"))
+    write_bucketed(rows, str(tmp_path / "scratch"), bucketing)
+    table.replace(rows, bucketing)
+
+    def size(folder):
+        (file,) = (tmp_path / folder).rglob("*.parquet")
+        return pq.read_metadata(file).row_group(0).column(1).total_compressed_size
+
+    assert size("published") < 0.95 * size("scratch")
+    assert table.read().toArrow().sort_by("id").columns == rows.toArrow().columns
