@@ -7,7 +7,7 @@ from quarterwatch.functions.cells import is_finite, to_double, to_int, to_whole_
 from quarterwatch.functions.periods import period_type
 from quarterwatch.operators.groups import join_lookup, keep_greatest
 from quarterwatch.operators.projection import with_columns_once
-from quarterwatch.session import keep_tasks_small
+from quarterwatch.session import bucket_count, keep_tasks_small
 from quarterwatch.sources.raw_tables import COLUMNS
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -27,6 +27,9 @@ SERIES_DESCRIPTION = (
 )
 SERIES_SPAN = ("begin_year", "begin_period", "end_year", "end_period")
 
+# The most raw rows that one task sorts. A bucket usually has a quarter as many.
+MAX_BUCKET_ROWS = 2_000_000
+
 
 def parse_observations(raw: DataFrame) -> DataFrame:
     """Trim and type the cells of every raw row. Columns that describe the delivery pass through."""
@@ -69,6 +72,19 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return classify_periods(current_observations(readable_observations(raw)))
 
 
+def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
+    """``clean_observations`` for storing by series: the shuffle that fills the buckets also gathers each key.
+
+    One pass over the ids sizes the buckets first. If reprints would crowd one, they are dropped ahead of it
+    in a shuffle of their own.
+    """
+    count = bucket_count(raw)
+    sizes = raw.where("series_id IS NOT NULL").groupBy(F.pmod(F.hash(F.trim("series_id")), F.lit(count))).count()
+    if (sizes.agg(F.max("count")).first()[0] or 0) > MAX_BUCKET_ROWS:
+        return clean_observations(raw)
+    return classify_periods(current_observations(readable_observations(raw).repartition(count, "series_id")))
+
+
 def clean_series(raw: DataFrame) -> DataFrame:
     """One row of trimmed metadata per series: the one whose declared span ends last."""
     columns = COLUMNS["series_raw"]

@@ -38,7 +38,10 @@ _CONTEXT = ("silver_series", "silver_population")
 # Every table comes after the tables it is built from.
 DEFINITIONS = {
     "silver_observations": Definition(
-        "silver", silver.clean_observations, ("observations_raw",), "The current value of each series and period"
+        "silver",
+        silver.clean_observations_in_buckets,
+        ("observations_raw",),
+        "The current value of each series and period",
     ),
     "silver_series": Definition("silver", silver.name_series, _SERIES_SOURCES, "Clean metadata of each series"),
     "silver_population": Definition(
