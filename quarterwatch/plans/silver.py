@@ -7,7 +7,7 @@ from quarterwatch.functions.cells import is_finite, to_double, to_int, to_whole_
 from quarterwatch.functions.periods import period_type
 from quarterwatch.operators.groups import join_lookup, keep_greatest
 from quarterwatch.operators.projection import with_columns_once
-from quarterwatch.session import bucket_count, keep_tasks_small
+from quarterwatch.session import bucket_count, fits_one_task, keep_tasks_small
 from quarterwatch.sources.raw_tables import COLUMNS
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -79,10 +79,10 @@ def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
     in a shuffle of their own.
     """
     count = bucket_count(raw)
-    sizes = raw.where("series_id IS NOT NULL").groupBy(F.pmod(F.hash(F.trim("series_id")), F.lit(count))).count()
-    if (sizes.agg(F.max("count")).first()[0] or 0) > MAX_BUCKET_ROWS:
+    crowded = _crowded_rows(raw, count)
+    if crowded is not None and fits_one_task(raw):
         return clean_observations(raw)
-    return classify_periods(current_observations(readable_observations(raw).repartition(count, "series_id")))
+    return _clean_in_tasks(raw, count, crowded)
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
@@ -131,3 +131,19 @@ def enrich_observations(observations: DataFrame, series: DataFrame, population:
     return with_population(described, population).select(
         *OBSERVATION_KEY, "value", "footnote_codes", *SERIES_DESCRIPTION, "population"
     )
+
+
+def _crowded_rows(raw: DataFrame, count: int) -> Column | None:
+    """Marks the rows of those among ``count`` tasks that a shuffle by series would overfill, if there are any."""
+    task = F.pmod(F.hash(F.trim("series_id")), F.lit(count))
+    sizes = raw.where("series_id IS NOT NULL").groupBy(task.alias("task")).count()
+    crowded = [row.task for row in sizes.where(F.col("count") > MAX_BUCKET_ROWS).collect()]
+    return task.isin(crowded) if crowded else None
+
+
+def _clean_in_tasks(raw: DataFrame, count: int, crowded: Column | None) -> DataFrame:
+    """Clean in one shuffle by series. Only the ``crowded`` rows lose their reprints ahead of it."""
+    rows = readable_observations(raw).select(*OBSERVATION_KEY, *OBSERVATION_RANKING)
+    if crowded is not None:
+        rows = rows.where(~crowded).unionByName(current_observations(rows.where(crowded)))
+    return classify_periods(current_observations(rows.repartition(count, "series_id")))

@@ -159,6 +159,11 @@ def bucket_count(rows: DataFrame) -> int:
     return task_count(rows, BYTES_PER_BUCKET)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of the input is no more than one task may sort."""
+    return input_bytes(rows) <= BYTES_PER_SPLIT
+
+
 def keep_tasks_small(rows: DataFrame) -> None:
     """Have Spark scan and shuffle large, densely compressed input in tasks of about a million rows.
 

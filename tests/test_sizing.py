@@ -15,7 +15,8 @@ from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
 from quarterwatch.sources.raw_tables import RawTables
 from tests.compare import assert_same_rows
-from tests.rows import plan_of
+from tests.rows import frame, line, lines, plan_of, tuples
+from tests.test_bucketed_cleaning import shuffle_keys
 
 CLAIMED_BYTES = 40 * 2**20
 
@@ -93,3 +94,12 @@ def test_every_shuffle_by_series_grows_with_the_input(large, data_dir, name):
 def test_stored_steps_of_large_input_are_computed_in_more_tasks(large, data_dir, sql, name):
     assert_same_rows(available_queries()[name](large, data_dir), sql[name])
     assert large.conf.get("spark.sql.files.minPartitionNum") == "10"
+
+
+def test_only_the_crowded_bucket_of_large_input_is_shuffled_twice(large, monkeypatch):
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", 100)
+    reprints = [line("hot" + " " * (value % 5), 2020, "Q01", value) for value in range(101)]
+    others = [*lines("quiet", [1, 2]) * 2, line(None, 2020, "Q01", 3), line("", 2020, "Q01", 4, released=None)]
+    cleaned = silver.clean_observations_in_buckets(frame(large, "observations_raw", reprints + others))
+    assert shuffle_keys(cleaned) == [["series_id"], list(silver.OBSERVATION_KEY)]
+    assert tuples(cleaned, "series_id", "value") == [("", 4.0), ("hot", 100.0), ("quiet", 1.0), ("quiet", 2.0)]
