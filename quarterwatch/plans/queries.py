@@ -40,7 +40,7 @@ def bronze_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, typed value of each series, year and period."""
-    return silver.clean_observations(read_table(spark, data_dir, "observations_raw"))
+    return silver.clean_observations_by_series(read_table(spark, data_dir, "observations_raw"))
 
 
 def silver_series(spark: SparkSession, data_dir: str) -> DataFrame:

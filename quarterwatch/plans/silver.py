@@ -7,7 +7,7 @@ from quarterwatch.functions.cells import is_finite, to_double, to_int, to_whole_
 from quarterwatch.functions.periods import period_type
 from quarterwatch.operators.groups import join_lookup, keep_greatest
 from quarterwatch.operators.projection import with_columns_once
-from quarterwatch.session import bucket_count, fits_one_task, keep_tasks_small
+from quarterwatch.session import BYTES_PER_SPLIT, bucket_count, fits_one_task, keep_tasks_small, task_count
 from quarterwatch.sources.raw_tables import COLUMNS
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -72,6 +72,18 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return classify_periods(current_observations(readable_observations(raw)))
 
 
+def clean_observations_by_series(raw: DataFrame) -> DataFrame:
+    """``clean_observations`` that deals large input out to small tasks by series before it sorts anything.
+
+    Spark cannot split a Parquet row group, so an aggregate that began in the scan would sort a whole one,
+    which can be tens of millions of rows. Later steps by series need no shuffle of their own.
+    """
+    if fits_one_task(raw):
+        return clean_observations(raw)
+    count = task_count(raw, BYTES_PER_SPLIT)
+    return _clean_in_tasks(raw, count, _crowded_rows(raw, count))
+
+
 def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
     """``clean_observations`` for storing by series: the shuffle that fills the buckets also gathers each key.
 

@@ -19,6 +19,9 @@ from tests.rows import frame, line, lines, plan_of, tuples
 from tests.test_bucketed_cleaning import shuffle_keys
 
 CLAIMED_BYTES = 40 * 2**20
+BY_SERIES = [
+    "anomaly_episodes",
+]
 
 
 @pytest.fixture
@@ -103,3 +106,15 @@ def test_only_the_crowded_bucket_of_large_input_is_shuffled_twice(large, monkeyp
     cleaned = silver.clean_observations_in_buckets(frame(large, "observations_raw", reprints + others))
     assert shuffle_keys(cleaned) == [["series_id"], list(silver.OBSERVATION_KEY)]
     assert tuples(cleaned, "series_id", "value") == [("", 4.0), ("hot", 100.0), ("quiet", 1.0), ("quiet", 2.0)]
+
+
+def holds_rows_in_scan(rows):
+    """Whether the tasks that read the first table also sort or aggregate it."""
+    return bool(re.search("Sort|Aggregate", plan_of(rows).split("FileScan")[0].rpartition("Exchange")[2]))
+
+
+@pytest.mark.parametrize("name", BY_SERIES)
+def test_large_input_is_dealt_out_before_it_is_sorted(large, data_dir, sql, name):
+    rows = available_queries()[name](large, data_dir)
+    assert not holds_rows_in_scan(rows)
+    assert_same_rows(rows, sql[name])
