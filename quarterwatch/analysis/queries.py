@@ -138,7 +138,7 @@ def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of distinct series and observation keys loaded per month and to date."""
-    return sketches.monthly_coverage(_readable(spark, data_dir))
+    return sketches.monthly_coverage(silver.readable_observations(read_table(spark, data_dir, "observations_raw")))
 
 
 def keyed_series_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def long_series_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.readable_observations(read_table(spark, data_dir, "observations_raw"))
+    return silver.readable_by_series(read_table(spark, data_dir, "observations_raw"))
 
 
 def _series_codes(spark: SparkSession, data_dir: str) -> DataFrame:

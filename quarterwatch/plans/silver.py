@@ -54,6 +54,19 @@ def readable_observations(raw: DataFrame) -> DataFrame:
     return parse_observations(raw).where(is_readable())
 
 
+def readable_by_series(raw: DataFrame) -> DataFrame:
+    """``readable_observations`` for aggregating: large input is first dealt out to small tasks by series.
+
+    The rows that would crowd a task stay where they are read, for the aggregate to thin them out there.
+    """
+    readable, count = readable_observations(raw), task_count(raw, BYTES_PER_SPLIT)
+    if fits_one_task(raw):
+        return readable
+    if (crowded := _crowded_rows(raw, count)) is None:
+        return readable.repartition(count, "series_id")
+    return readable.where(~crowded).repartition(count, "series_id").unionByName(readable.where(crowded))
+
+
 def current_observations(readable: DataFrame) -> DataFrame:
     """The row that holds for each key, with its ``released_at``.
 

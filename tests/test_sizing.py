@@ -3,11 +3,13 @@
 import math
 import re
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from quarterwatch import session
+from quarterwatch.analysis import vintages
 from quarterwatch.cli import available_queries
 from quarterwatch.models import decomposition
 from quarterwatch.plans import silver
@@ -118,3 +120,11 @@ def test_large_input_is_dealt_out_before_it_is_sorted(large, data_dir, sql, name
     rows = available_queries()[name](large, data_dir)
     assert not holds_rows_in_scan(rows)
     assert_same_rows(rows, sql[name])
+
+
+@pytest.mark.parametrize("most_rows", [1_000, silver.MAX_BUCKET_ROWS])
+def test_releases_of_large_input_are_gathered_after_the_scan(large, data_dir, sql, monkeypatch, most_rows):
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", most_rows)
+    monkeypatch.setattr(vintages, "materialize", store := Mock(wraps=session.materialize))
+    assert_same_rows(available_queries()["revision_history"](large, data_dir), sql["revision_history"])
+    assert not holds_rows_in_scan(store.call_args_list[0].args[0])
