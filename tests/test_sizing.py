@@ -131,3 +131,10 @@ def test_releases_of_large_input_are_gathered_after_the_scan(large, data_dir, sq
     monkeypatch.setattr(vintages, "materialize", store := Mock(wraps=session.materialize))
     assert_same_rows(available_queries()["revision_history"](large, data_dir), sql["revision_history"])
     assert not holds_rows_in_scan(store.call_args_list[0].args[0])
+
+
+def test_counted_tables_are_filled_in_one_shuffle_despite_reprints(large, data_dir, sql, monkeypatch):
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", 500)
+    monkeypatch.setattr("quarterwatch.plans.warehouse.materialize", store := Mock(wraps=session.materialize))
+    assert_same_rows(available_queries()["volume_summary"](large, data_dir), sql["volume_summary"])
+    assert not holds_rows_in_scan(store.call_args.args[0])
