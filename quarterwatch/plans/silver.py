@@ -1,5 +1,7 @@
 """Silver: typed rows with one row per key. Which duplicate survives never depends on row order."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from quarterwatch.functions.cells import is_finite, to_double, to_int, to_whole_
 from quarterwatch.functions.periods import period_type
 from quarterwatch.operators.groups import join_lookup, keep_greatest
 from quarterwatch.operators.projection import with_columns_once
-from quarterwatch.session import BYTES_PER_SPLIT, bucket_count, fits_one_task, keep_tasks_small, task_count
+from quarterwatch.session import BYTES_PER_SPLIT, bucket_count, fits_one_task, keep_tasks_small, task_count, tasks_for
 from quarterwatch.sources.raw_tables import COLUMNS
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -31,6 +33,15 @@ SERIES_SPAN = ("begin_year", "begin_period", "end_year", "end_period")
 MAX_BUCKET_ROWS = 2_000_000
 
 
+@dataclass(frozen=True)
+class _Crowd:
+    """The rows of the tasks that a shuffle by series would overfill. No scan task reads over ``most_per_scan``."""
+
+    is_member: Column
+    size: int
+    most_per_scan: int
+
+
 def parse_observations(raw: DataFrame) -> DataFrame:
     """Trim and type the cells of every raw row. Columns that describe the delivery pass through."""
     trimmed = raw.withColumns(
@@ -62,9 +73,10 @@ def readable_by_series(raw: DataFrame) -> DataFrame:
     readable, count = readable_observations(raw), task_count(raw, BYTES_PER_SPLIT)
     if fits_one_task(raw):
         return readable
-    if (crowded := _crowded_rows(raw, count)) is None:
+    if (crowd := _find_crowd(raw, count)) is None:
         return readable.repartition(count, "series_id")
-    return readable.where(~crowded).repartition(count, "series_id").unionByName(readable.where(crowded))
+    crowded = readable.where(crowd.is_member)
+    return readable.where(~crowd.is_member).repartition(count, "series_id").unionByName(crowded)
 
 
 def current_observations(readable: DataFrame) -> DataFrame:
@@ -94,7 +106,7 @@ def clean_observations_by_series(raw: DataFrame) -> DataFrame:
     if fits_one_task(raw):
         return clean_observations(raw)
     count = task_count(raw, BYTES_PER_SPLIT)
-    return _clean_in_tasks(raw, count, _crowded_rows(raw, count))
+    return _clean_in_tasks(raw, count, _find_crowd(raw, count))
 
 
 def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
@@ -104,10 +116,10 @@ def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
     in a shuffle of their own.
     """
     count = bucket_count(raw)
-    crowded = _crowded_rows(raw, count)
-    if crowded is not None and fits_one_task(raw):
+    crowd = _find_crowd(raw, count)
+    if crowd is not None and fits_one_task(raw):
         return clean_observations(raw)
-    return _clean_in_tasks(raw, count, crowded)
+    return _clean_in_tasks(raw, count, crowd)
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
@@ -158,17 +170,41 @@ def enrich_observations(observations: DataFrame, series: DataFrame, population:
     )
 
 
-def _crowded_rows(raw: DataFrame, count: int) -> Column | None:
-    """Marks the rows of those among ``count`` tasks that a shuffle by series would overfill, if there are any."""
+def _find_crowd(raw: DataFrame, count: int) -> _Crowd | None:
+    """The rows of those among ``count`` tasks that a shuffle by series would overfill, if there are any."""
+    # The ids are counted in the same splits in which the rows will be read.
+    keep_tasks_small(raw)
     task = F.pmod(F.hash(F.trim("series_id")), F.lit(count))
-    sizes = raw.where("series_id IS NOT NULL").groupBy(task.alias("task")).count()
-    crowded = [row.task for row in sizes.where(F.col("count") > MAX_BUCKET_ROWS).collect()]
-    return task.isin(crowded) if crowded else None
+    # In a plain projection of local rows, Spark would fold the partition id to zero.
+    routes = with_columns_once(raw.where("series_id IS NOT NULL"), {"task": task, "scan": F.spark_partition_id()})
+    loads = routes.groupBy("task", "scan").count().groupBy("task").agg(F.sum("count").alias("size"), F.max("count"))
+    if not (crowded := loads.where(F.col("size") > MAX_BUCKET_ROWS).collect()):
+        return None
+    tasks, sizes, most_per_scan = zip(*crowded)
+    return _Crowd(task.isin(*tasks), sum(sizes), sum(most_per_scan))
+
 
+def _deal_out(rows: DataFrame, size: int) -> DataFrame:
+    """Spread ``size`` rows over small tasks whatever their keys, by an added ``_share``.
 
-def _clean_in_tasks(raw: DataFrame, count: int, crowded: Column | None) -> DataFrame:
-    """Clean in one shuffle by series. Only the ``crowded`` rows lose their reprints ahead of it."""
+    Only exact copies that were read together must stay together. Round robin would sort in the scan,
+    and a share drawn by chance or by position could change when a task is retried.
+    """
+    count = tasks_for(rows.sparkSession, size, MAX_BUCKET_ROWS // 4)
+    return rows.withColumn("_share", F.expr("hash(*, spark_partition_id())")).repartition(count, "_share")
+
+
+def _clean_in_tasks(raw: DataFrame, count: int, crowd: _Crowd | None) -> DataFrame:
+    """Clean in one shuffle by series. Only the ``crowd`` loses its reprints ahead of it.
+
+    That begins where the rows are read, unless a row group holds more of them than one task may sort.
+    """
     rows = readable_observations(raw).select(*OBSERVATION_KEY, *OBSERVATION_RANKING)
-    if crowded is not None:
-        rows = rows.where(~crowded).unionByName(current_observations(rows.where(crowded)))
+    if crowd is not None:
+        crowded = rows.where(crowd.is_member)
+        if crowd.most_per_scan > MAX_BUCKET_ROWS:
+            # The greatest of a number needs no sort, so any number of exact copies takes the room of one.
+            copies = _deal_out(crowded, crowd.size).groupBy("_share", *crowded.drop("value").columns)
+            crowded = copies.agg(F.max("value").alias("value"))
+        rows = rows.where(~crowd.is_member).unionByName(current_observations(crowded))
     return classify_periods(current_observations(rows.repartition(count, "series_id")))

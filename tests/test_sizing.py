@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarterwatch import session
 from quarterwatch.analysis import vintages
@@ -16,8 +17,8 @@ from quarterwatch.plans import silver
 from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
 from quarterwatch.sources.raw_tables import RawTables
-from tests.compare import assert_same_rows
-from tests.rows import frame, line, lines, plan_of, tuples
+from tests.compare import Sql, assert_same_rows
+from tests.rows import frame, line, lines, plan_of, tuples, write_tables
 from tests.test_bucketed_cleaning import shuffle_keys
 
 CLAIMED_BYTES = 40 * 2**20
@@ -139,3 +140,32 @@ def test_counted_tables_are_filled_in_one_shuffle_despite_reprints(large, data_d
     monkeypatch.setattr("quarterwatch.plans.warehouse.materialize", store := Mock(wraps=session.materialize))
     assert_same_rows(available_queries()["volume_summary"](large, data_dir), sql["volume_summary"])
     assert not holds_rows_in_scan(store.call_args.args[0])
+
+
+@pytest.fixture
+def reprinted(tmp_path, monkeypatch):
+    """Tables with one row group, which holds more releases, and more exact copies, than a task may sort."""
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", 400)
+    # Made up for the test, with missing, padded and unreadable cells on purpose.
+    rows = [*lines("quiet", [1, 2]) * 2, line(None, 2020, "Q01", 3), line("hot", 2020, "Q01", "n/a")]
+    rows += [line("hot ", 2000, "Q05", 4, released=None)] * 500
+    rows += [line("hot", 2001, "Q05", value, note) for value, note in [(5, None), (5, "P"), (5, "R"), (4, "X")]]
+    for day in range(1, 29):
+        rows += lines("hot", [(step * step + day) % 23 for step in range(32)], released=f"2024-02-{day:02d}")
+    return write_tables(tmp_path / "tables", {"observations_raw": rows})
+
+
+def most_in_a_task(rows):
+    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "seasonal_anomalies",
+    ],
+)
+def test_no_task_sorts_all_reprints_of_a_row_group(large, reprinted, monkeypatch, name):
+    monkeypatch.setattr(silver, "keep_greatest", sorting := Mock(wraps=silver.keep_greatest))
+    assert_same_rows(available_queries()[name](large, reprinted), Sql(reprinted)[name])
+    assert max(most_in_a_task(call.args[0]) for call in sorting.call_args_list if "value" in call.args[2]) <= 400
