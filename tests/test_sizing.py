@@ -165,6 +165,7 @@ def most_in_a_task(rows):
         "seasonal_anomalies",
         "annual_reconciliation",
         "dashboard_overview",
+        "volume_summary",
     ],
 )
 def test_no_task_sorts_all_reprints_of_a_row_group(large, reprinted, monkeypatch, name):
