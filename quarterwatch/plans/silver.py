@@ -69,6 +69,7 @@ def readable_by_series(raw: DataFrame) -> DataFrame:
     """``readable_observations`` for aggregating: large input is first dealt out to small tasks by series.
 
     The rows that would crowd a task stay where they are read, for the aggregate to thin them out there.
+    If a row group holds too many of them, they are dealt out regardless of their series.
     """
     readable, count = readable_observations(raw), task_count(raw, BYTES_PER_SPLIT)
     if fits_one_task(raw):
@@ -76,6 +77,8 @@ def readable_by_series(raw: DataFrame) -> DataFrame:
     if (crowd := _find_crowd(raw, count)) is None:
         return readable.repartition(count, "series_id")
     crowded = readable.where(crowd.is_member)
+    if crowd.most_per_scan > MAX_BUCKET_ROWS:
+        crowded = _deal_out(crowded, crowd.size).drop("_share")
     return readable.where(~crowd.is_member).repartition(count, "series_id").unionByName(crowded)
 
 

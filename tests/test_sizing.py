@@ -166,9 +166,18 @@ def most_in_a_task(rows):
         "annual_reconciliation",
         "dashboard_overview",
         "volume_summary",
+        "silver_observations",
     ],
 )
 def test_no_task_sorts_all_reprints_of_a_row_group(large, reprinted, monkeypatch, name):
     monkeypatch.setattr(silver, "keep_greatest", sorting := Mock(wraps=silver.keep_greatest))
     assert_same_rows(available_queries()[name](large, reprinted), Sql(reprinted)[name])
     assert max(most_in_a_task(call.args[0]) for call in sorting.call_args_list if "value" in call.args[2]) <= 400
+
+
+def test_reprints_of_a_row_group_are_dealt_out_whole_for_their_revisions(large, reprinted):
+    raw = RawTables(large, reprinted)["observations_raw"]
+    dealt = silver.readable_by_series(raw)
+    assert most_in_a_task(dealt.where("released_at IS NOT NULL")) <= 400
+    assert tuples(dealt) == tuples(silver.readable_observations(raw))
+    assert_same_rows(available_queries()["revision_history"](large, reprinted), Sql(reprinted)["revision_history"])
