@@ -126,11 +126,18 @@ def clean_observations_in_buckets(raw: DataFrame) -> DataFrame:
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
-    """One row of trimmed metadata per series: the one whose declared span ends last."""
+    """One row of trimmed metadata per series: the one whose declared span ends last.
+
+    If a row group holds more rows than one task may sort, they are first dealt out to small tasks.
+    """
     columns = COLUMNS["series_raw"]
     typed = raw.selectExpr(*(f"trim({name}) AS {name}" for name in columns)).withColumns(
         {"begin_year": to_int("begin_year"), "end_year": to_int("end_year")}
     )
+    if not fits_one_task(raw):
+        size, most_per_scan = _count_scans(raw)
+        if most_per_scan > MAX_BUCKET_ROWS:
+            typed = _deal_out_thinned(typed, size, "end_year")
     ending = ("end_year", "end_period")
     others = [name for name in columns if name not in ("series_id", *ending)]
     return keep_greatest(typed, ["series_id"], [*ending, *others])
@@ -187,6 +194,14 @@ def _find_crowd(raw: DataFrame, count: int) -> _Crowd | None:
     return _Crowd(task.isin(*tasks), sum(sizes), sum(most_per_scan))
 
 
+def _count_scans(raw: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the most that one scan task reads. Large input gets more tasks."""
+    keep_tasks_small(raw)
+    scans = with_columns_once(raw, {"scan": F.spark_partition_id()}).groupBy("scan").count()
+    size, most_per_scan = scans.agg(F.sum("count"), F.max("count")).first()
+    return size or 0, most_per_scan or 0
+
+
 def _deal_out(rows: DataFrame, size: int) -> DataFrame:
     """Spread ``size`` rows over small tasks whatever their keys, by an added ``_share``.
 
@@ -197,6 +212,15 @@ def _deal_out(rows: DataFrame, size: int) -> DataFrame:
     return rows.withColumn("_share", F.expr("hash(*, spark_partition_id())")).repartition(count, "_share")
 
 
+def _deal_out_thinned(rows: DataFrame, size: int, number: str) -> DataFrame:
+    """``_deal_out`` ahead of ``keep_greatest``, among whose ranking columns ``number`` must be.
+
+    The greatest of a number needs no sort, so any number of exact copies takes the room of one.
+    """
+    copies = _deal_out(rows, size).groupBy("_share", *rows.drop(number).columns)
+    return copies.agg(F.max(number).alias(number))
+
+
 def _clean_in_tasks(raw: DataFrame, count: int, crowd: _Crowd | None) -> DataFrame:
     """Clean in one shuffle by series. Only the ``crowd`` loses its reprints ahead of it.
 
@@ -206,8 +230,6 @@ def _clean_in_tasks(raw: DataFrame, count: int, crowd: _Crowd | None) -> DataFra
     if crowd is not None:
         crowded = rows.where(crowd.is_member)
         if crowd.most_per_scan > MAX_BUCKET_ROWS:
-            # The greatest of a number needs no sort, so any number of exact copies takes the room of one.
-            copies = _deal_out(crowded, crowd.size).groupBy("_share", *crowded.drop("value").columns)
-            crowded = copies.agg(F.max("value").alias("value"))
+            crowded = _deal_out_thinned(crowded, crowd.size, "value")
         rows = rows.where(~crowd.is_member).unionByName(current_observations(crowded))
     return classify_periods(current_observations(rows.repartition(count, "series_id")))

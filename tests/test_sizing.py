@@ -181,3 +181,28 @@ def test_reprints_of_a_row_group_are_dealt_out_whole_for_their_revisions(large,
     assert most_in_a_task(dealt.where("released_at IS NOT NULL")) <= 400
     assert tuples(dealt) == tuples(silver.readable_observations(raw))
     assert_same_rows(available_queries()["revision_history"](large, reprinted), Sql(reprinted)["revision_history"])
+
+
+@pytest.fixture
+def many_series(tmp_path, monkeypatch):
+    """Tables with one row group of series, which holds more ids, versions and exact copies than a task may sort."""
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", 400)
+    # Made up for the test, with missing, padded and unreadable cells on purpose.
+    spans = [(f"S{number}", "2020", "Q04") for number in range(900)]
+    spans += [(series, str(year), "Q01") for series in ("hot ", None) for year in range(1500, 2001)]
+    spans += [("copied", "2020", "Q01")] * 500
+    spans += [("hot", "2000", "Q02"), ("S1", None, "Q04"), ("S2", "2019", "Q05"), ("", "FY21", None)]
+    rows = [(series, "10", "1", None, "3", "S", "-", "1990", "Q01", *end) for series, *end in spans]
+    return write_tables(tmp_path / "tables", {"series_raw": rows, "observations_raw": lines("hot", [1, 2])})
+
+
+@pytest.mark.parametrize("name", ["dashboard_overview", "volume_summary", "silver_series"])
+def test_no_task_holds_all_series_of_a_row_group(large, many_series, monkeypatch, name):
+    monkeypatch.setattr(silver, "keep_greatest", sorting := Mock(wraps=silver.keep_greatest))
+    assert_same_rows(available_queries()[name](large, many_series), Sql(many_series)[name])
+    assert max(most_in_a_task(call.args[0]) for call in sorting.call_args_list if "end_year" in call.args[2]) <= 400
+
+
+def test_series_of_a_row_group_are_not_counted_in_the_scan(large, many_series):
+    series = silver.clean_series(RawTables(large, many_series)["series_raw"])
+    assert not holds_rows_in_scan(series.selectExpr("count(DISTINCT series_id)"))
