@@ -16,6 +16,7 @@ from quarterwatch.models import decomposition
 from quarterwatch.plans import silver
 from quarterwatch.plans.refresh import refresh_tables
 from quarterwatch.plans.warehouse import Warehouse
+from quarterwatch.sources import catalog
 from quarterwatch.sources.raw_tables import RawTables
 from tests.compare import Sql, assert_same_rows
 from tests.rows import frame, line, lines, plan_of, tuples, write_tables
@@ -142,6 +143,19 @@ def test_counted_tables_are_filled_in_one_shuffle_despite_reprints(large, data_d
     assert not holds_rows_in_scan(store.call_args.args[0])
 
 
+def test_counted_tables_are_stored_in_the_buckets_that_cleaning_filled(spark, data_dir, sql, monkeypatch):
+    own = spark.newSession()
+    size = session.input_bytes(RawTables(own, data_dir)["observations_raw"])
+    for name in ("BYTES_PER_SPLIT", "BYTES_PER_BUCKET"):
+        monkeypatch.setattr(session, name, math.ceil(size / 5))
+    monkeypatch.setattr(silver, "MAX_BUCKET_ROWS", 500)
+    monkeypatch.setattr(catalog, "write_bucketed", write := Mock(wraps=catalog.write_bucketed))
+    assert_same_rows(available_queries()["volume_summary"](own, data_dir), sql["volume_summary"])
+    cleaned, _, bucketing, _ = write.call_args.args
+    assert re.findall(r"Exchange hashpartitioning\(series_id#\d+, (\d+)\)", plan_of(cleaned)) == ["5"]
+    assert bucketing.count == 5
+
+
 @pytest.fixture
 def reprinted(tmp_path, monkeypatch):
     """Tables with one row group, which holds more releases, and more exact copies, than a task may sort."""
